@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def _number_text(c: Column | str) -> Column:
     """The text with surrounding white space removed, or NULL if it is not a number."""
-    text = F.trim(_col(c))
+    text = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
     return F.when(text.rlike(NUMBER_PATTERN), text)
 
 

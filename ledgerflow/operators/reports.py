@@ -20,7 +20,9 @@ from ledgerflow.operators.ledger import credit_prefix, debit_prefix
 from ledgerflow.operators.ordering import chunked_running_sum
 from ledgerflow.schemas import ACCOUNT, TOTAL
 
-ZERO = F.lit(0).cast(TOTAL)
+
+def _zero() -> Column:
+    return F.lit(0).cast(TOTAL)
 
 
 def _day(c: str = "posted_at") -> Column:
@@ -80,7 +82,7 @@ def daily_account_balances(ledger: DataFrame) -> DataFrame:
     entries = _dated(ledger, *ACCOUNT)
     last_day = entries.select(F.max(_day())).scalar()
     daily = entries.groupBy(*ACCOUNT, _day().alias("day")).agg(
-        F.sum(F.coalesce(F.col("net_change"), ZERO)).alias("_net"),
+        F.sum(F.coalesce(F.col("net_change"), _zero())).alias("_net"),
         F.count(F.lit(1)).alias("entries"))
     out = _fill_days(daily, ACCOUNT, last_day, {"balance": F.col("_net")}, ["entries"])
     return out.select(*ACCOUNT, "day", F.col("balance").cast(TOTAL).alias("balance"),
@@ -92,10 +94,10 @@ def institution_daily_liquidity(ledger: DataFrame) -> DataFrame:
     every day from its first entry to the ledger's last day."""
     entries = _dated(ledger, "institution_id")
     last_day = entries.select(F.max(_day())).scalar()
-    amount = F.coalesce(F.col("net_change"), ZERO)
+    amount = F.coalesce(F.col("net_change"), _zero())
     daily = entries.groupBy("institution_id", _day().alias("day")).agg(
-        F.sum(F.when(amount > 0, amount).otherwise(ZERO)).alias("inflow"),
-        F.sum(F.when(amount < 0, -amount).otherwise(ZERO)).alias("outflow"),
+        F.sum(F.when(amount > 0, amount).otherwise(_zero())).alias("inflow"),
+        F.sum(F.when(amount < 0, -amount).otherwise(_zero())).alias("outflow"),
         F.sum(amount).alias("_net"),
         F.count(F.lit(1)).alias("entries"))
     out = _fill_days(daily, ["institution_id"], last_day, {"closing_balance": F.col("_net")},
@@ -115,7 +117,7 @@ def _per_second_running(entries: DataFrame, keys: list[str]) -> DataFrame:
     86,400 rows whatever the volume.
     """
     seconds = entries.groupBy(*keys, F.date_trunc("second", "posted_at").alias("second")).agg(
-        F.sum(F.coalesce(F.col("net_change"), ZERO)).alias("_net"))
+        F.sum(F.coalesce(F.col("net_change"), _zero())).alias("_net"))
     return chunked_running_sum(seconds, keys, F.to_date("second"), [F.col("second")],
                                {"running": F.col("_net")})
 
@@ -171,8 +173,8 @@ def net_settlement_positions(ledger: DataFrame, network: str = "HUB") -> DataFra
     hub = ledger.filter((is_debit | is_credit) & F.col("institution_id").isNotNull()
                         & F.col("net_change").isNotNull() & F.col("posted_at").isNotNull())
     daily = hub.groupBy("institution_id", _day().alias("day")).agg(
-        F.sum(F.when(is_debit, -F.col("net_change")).otherwise(ZERO)).alias("sent"),
-        F.sum(F.when(is_credit, F.col("net_change")).otherwise(ZERO)).alias("received"))
+        F.sum(F.when(is_debit, -F.col("net_change")).otherwise(_zero())).alias("sent"),
+        F.sum(F.when(is_credit, F.col("net_change")).otherwise(_zero())).alias("received"))
     return daily.select("institution_id", "day", F.col("sent").cast(TOTAL).alias("sent"),
                         F.col("received").cast(TOTAL).alias("received"),
                         (F.col("received") - F.col("sent")).cast(TOTAL).alias("net"))

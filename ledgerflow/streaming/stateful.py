@@ -1,0 +1,145 @@
+"""Stateful streaming operators built on ``applyInPandasWithState``.
+
+* ``admit_stream``: ordered admission with each sender's running balance
+  kept as streaming state across micro-batches and restarts.
+* ``dedup_credits``: the receiver's credits with each (topic, payload) credited
+  once, however much later a copy arrives.
+
+State is one small row per key (a sender, a payload), checkpointed with the
+query; only the current micro-batch's rows of a key are ever in memory.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from ledgerflow.operators import ledger, messages, payments
+from ledgerflow.operators.admission import (ACCEPTED, INSUFFICIENT, NO_BALANCE,
+                                            sender_balances)
+from ledgerflow.schemas import MONEY, SENDER, TOTAL
+from ledgerflow.udf import ship_by_value
+
+ship_by_value(__name__)
+
+_ADMIT_OUT = T.StructType([
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("sender_institution_id", T.StringType()),
+    T.StructField("sender_user_id", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("amount_cents", T.LongType()),
+    T.StructField("balance_cents", T.StringType()),
+    T.StructField("status", T.StringType()),
+])
+# balance_cents is exact whole cents as text (NULL: no balance); seq counts admitted payments.
+_ADMIT_STATE = T.StructType([
+    T.StructField("balance_cents", T.StringType()),
+    T.StructField("seq", T.LongType()),
+])
+
+
+def _admit_group(key: tuple, frames: Iterator[pd.DataFrame],
+                 state: GroupState) -> Iterator[pd.DataFrame]:
+    pdf = pd.concat(list(frames), ignore_index=True)
+    pdf = pdf.sort_values(["sent_at", "payment_id"], kind="mergesort")
+    if state.exists:
+        bal_text, seq = state.get
+        balance = None if bal_text is None else int(bal_text)
+    else:
+        first = pdf["balance_cents"].iloc[0]
+        balance = None if first is None or first != first else int(first)
+        seq = 0
+    amounts = pdf["amount_cents"].tolist()
+    seqs, met, status = [], [], []
+    for a in amounts:
+        seq += 1
+        seqs.append(seq)
+        met.append(None if balance is None else str(balance))
+        if balance is None:
+            status.append(NO_BALANCE)
+        elif balance >= a:
+            status.append(ACCEPTED)
+            balance -= a
+        else:
+            status.append(INSUFFICIENT)
+    state.update((None if balance is None else str(balance), seq))
+    yield pd.DataFrame({"payment_id": pdf["payment_id"].tolist(),
+                        "sender_institution_id": [key[0]] * len(pdf),
+                        "sender_user_id": [key[1]] * len(pdf),
+                        "seq": seqs, "amount_cents": amounts, "balance_cents": met,
+                        "status": status})
+
+
+def admit_stream(requests: DataFrame, cancellations: DataFrame, ledger_snapshot: DataFrame,
+                 watermark: str | None = None) -> DataFrame:
+    """Ordered admission of a request stream.
+
+    Copies of a request arriving in later batches are dropped (the ids seen
+    are streaming state; pass ``watermark`` on ``sent_at`` to bound it when
+    retries are known to arrive within that delay).  Valid, uncancelled
+    requests meet the sender's balance from a fixed ledger snapshot, then
+    their running balance carried in state.  Within a micro-batch a sender's
+    requests go in (sent_at, payment_id) order.
+    """
+    stream = requests
+    if watermark:
+        stream = stream.withWatermark("sent_at", watermark).dropDuplicatesWithinWatermark(
+            ["payment_id"])
+    else:
+        stream = stream.dropDuplicates(["payment_id"])
+    pending = payments.drop_cancelled(payments.valid_payments(stream), cancellations)
+    start = sender_balances(ledger_snapshot).select(
+        *SENDER, (F.col("balance") * 100).cast("decimal(38,0)").cast("string")
+        .alias("balance_cents"))
+    joined = pending.join(start, SENDER, "left").select(
+        "payment_id", *SENDER, "sent_at", (F.col("amount") * 100).cast("bigint")
+        .alias("amount_cents"), "balance_cents")
+    walked = joined.groupBy(*SENDER).applyInPandasWithState(
+        _admit_group, _ADMIT_OUT, _ADMIT_STATE, "append", GroupStateTimeout.NoTimeout)
+    return walked.select(
+        "payment_id", *SENDER, "seq", (F.col("amount_cents") / 100).cast(MONEY).alias("amount"),
+        (F.col("balance_cents").cast("decimal(38,0)") / 100).cast(TOTAL).alias("balance"),
+        "status")
+
+
+_DEDUP_OUT = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("record_time", T.TimestampType()),
+])
+_DEDUP_STATE = T.StructType([T.StructField("credited", T.BooleanType())])
+
+
+def _first_copy(key: tuple, frames: Iterator[pd.DataFrame],
+                state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        return
+    pdf = pd.concat(list(frames), ignore_index=True)
+    state.update((True,))
+    yield pd.DataFrame({"topic": [key[0]], "value": [key[1]],
+                        "record_time": [pdf["record_time"].min()]})
+
+
+def dedup_credits(records: DataFrame, network: str = ledger.NETWORK) -> DataFrame:
+    """Credits from bank-topic records, one per distinct (topic, payload).
+
+    Only well-formed records count.  A payload is credited the first time it
+    is seen, dated by its earliest copy in that micro-batch; the set of
+    credited payloads is streaming state, so a copy arriving after a restart
+    is still ignored.
+    """
+    decoded = messages.decode(records).filter(
+        F.col("reject_reason").isNull() & F.col("topic").startswith(messages.BANK_TOPIC_PREFIX))
+    firsts = decoded.select("topic", F.col("_value").alias("value"),
+                            F.col("_record_time_full").alias("record_time")) \
+        .groupBy("topic", "value").applyInPandasWithState(
+            _first_copy, _DEDUP_OUT, _DEDUP_STATE, "append", GroupStateTimeout.NoTimeout)
+    return ledger.credit_entries(messages.decode(firsts.select(
+        "topic", F.lit(None).cast("int").alias("record_partition"),
+        F.lit(None).cast("bigint").alias("record_offset"), "record_time", "value")),
+        network, keep_position=False)

@@ -190,6 +190,25 @@ def stream_funds_check(spark: SparkSession, data_dir: str) -> DataFrame:
     (out.writeStream.format("parquet").option("path", f"{work}/out")
      .option("checkpointLocation", f"{work}/checkpoint").trigger(**ONCE).start()
      .awaitTermination())
-    return spark.read.schema(out.schema).parquet(f"{work}/out")
+    return spark.read.schema(out.schema).parquet(f"{work}/out").select(
+        "payment_id", "sender_institution_id", "sender_user_id", "seq", "amount", "balance",
+        "status")
 
 
+
+
+def end_to_end_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain over the tables: requests arrive as a stream, the ledger
+    store starts with the typed ledger; returns the live liquidity once every
+    stage has drained."""
+    from ledgerflow.streaming.pipeline import HubLayout, drain, start_pipeline
+    layout = HubLayout(work_dir(spark, "hub"))
+    load_ledger(spark, data_dir, layout.ledger)
+    requests = payments.build_payments(tables.stream_table(spark, data_dir, "payment_requests"))
+    job, stages = start_pipeline(spark, requests, tables.read_cancellations(spark, data_dir),
+                                 layout)
+    try:
+        drain(stages)
+    finally:
+        job.stop()
+    return versioned.read_latest(spark, layout.liquidity)

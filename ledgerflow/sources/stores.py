@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerflow.schemas import LEDGER, RAW_LEDGER, TOPIC_RECORD
 
@@ -39,6 +40,14 @@ def _list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (any Hadoop file system) so a stream can watch it before
+    its writer has started."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -58,10 +67,16 @@ class TopicStore:
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     dump_glob: str | None = None
+    single: bool = False
 
     @classmethod
     def dump(cls, folder: str, file_name: str) -> TopicStore:
-        return cls(location=folder.rstrip("/"), dump_glob=file_name)
+        """A raw broker dump: one flat Parquet dataset with a ``topic`` column."""
+        return cls(location=folder.rstrip("/"), dump_glob=file_name, single=True)
+
+    def of_writer(self, writer: str) -> TopicStore:
+        """Only what one writer appended (one dataset, partitioned by topic)."""
+        return TopicStore(self.writer_path(writer), self.format, self.options, single=True)
 
     def writer_path(self, writer: str) -> str:
         return f"{self.location.rstrip('/')}/{writer}"
@@ -75,18 +90,29 @@ def _topic_filter(df: DataFrame, topics: list[str] | None, prefix: str | None) -
     if prefix is not None:
         p = F.col("topic").startswith(prefix)
         cond = p if cond is None else (cond | p)
-    return df if cond is None else df.filter(F.coalesce(cond, F.lit(False)))
+    return df if cond is None else df.filter(cond)
+
+
+# Topic-partitioned folders are read with the partition column last, where the
+# file source places it.
+_PARTITIONED_TOPIC_RECORD = StructType([f for f in TOPIC_RECORD.fields if f.name != "topic"]
+                                       + [TOPIC_RECORD["topic"]])
 
 
 def _file_readers(spark: SparkSession, store: TopicStore, streaming: bool,
                   max_files_per_trigger: int | None):
+    schema = TOPIC_RECORD if store.dump_glob else _PARTITIONED_TOPIC_RECORD
+
     def reader():
-        r = (spark.readStream if streaming else spark.read).schema(TOPIC_RECORD)
+        r = (spark.readStream if streaming else spark.read).schema(schema)
         if streaming and max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return r
-    if store.dump_glob:
-        return [reader().option("pathGlobFilter", store.dump_glob).parquet(store.location)]
+    if store.single:
+        r = reader()
+        if store.dump_glob:
+            r = r.option("pathGlobFilter", store.dump_glob)
+        return [r.parquet(store.location)]
     return [reader().parquet(p) for p in _list_subfolders(spark, store.location)]
 
 
@@ -188,7 +214,7 @@ def _bank_filter(df: DataFrame, institution: str | None) -> DataFrame:
                      & (F.col("institution_id") == F.lit(institution)))
 
 
-_STORED = LEDGER.add(BANK_PART, "string")
+_STORED = StructType(LEDGER.fields + [StructField(BANK_PART, StringType())])
 
 
 def read_ledger(spark: SparkSession, store: LedgerStore, institution: str | None = None,
@@ -205,6 +231,7 @@ def read_ledger(spark: SparkSession, store: LedgerStore, institution: str | None
         if streaming and max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
         frames.append(_bank_filter(r.parquet(path), institution).select(*LEDGER_COLUMNS))
+
     if not frames:
         raise FileNotFoundError(f"no ledger data under {store.location}")
     return _union(frames)

@@ -22,15 +22,18 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ledgerflow.operators import ledger, messages, payments
 from ledgerflow.operators.admission import (ACCEPTED, INSUFFICIENT, NO_BALANCE,
                                             sender_balances)
-from ledgerflow.schemas import MONEY, SENDER, TOTAL
+from ledgerflow.schemas import MONEY, RECIPIENT, SENDER, TOTAL
 from ledgerflow.udf import ship_by_value
 
 ship_by_value(__name__)
 
 _ADMIT_OUT = T.StructType([
     T.StructField("payment_id", T.LongType()),
+    T.StructField("sent_at", T.TimestampType()),
     T.StructField("sender_institution_id", T.StringType()),
     T.StructField("sender_user_id", T.StringType()),
+    T.StructField("recipient_institution_id", T.StringType()),
+    T.StructField("recipient_user_id", T.StringType()),
     T.StructField("seq", T.LongType()),
     T.StructField("amount_cents", T.LongType()),
     T.StructField("balance_cents", T.StringType()),
@@ -68,9 +71,14 @@ def _admit_group(key: tuple, frames: Iterator[pd.DataFrame],
         else:
             status.append(INSUFFICIENT)
     state.update((None if balance is None else str(balance), seq))
+    pdf["sent_at"] = pdf["sent_at"].dt.tz_localize(None) if getattr(
+        pdf["sent_at"].dt, "tz", None) is not None else pdf["sent_at"]
     yield pd.DataFrame({"payment_id": pdf["payment_id"].tolist(),
+                        "sent_at": pdf["sent_at"].tolist(),
                         "sender_institution_id": [key[0]] * len(pdf),
                         "sender_user_id": [key[1]] * len(pdf),
+                        "recipient_institution_id": pdf["recipient_institution_id"].tolist(),
+                        "recipient_user_id": pdf["recipient_user_id"].tolist(),
                         "seq": seqs, "amount_cents": amounts, "balance_cents": met,
                         "status": status})
 
@@ -97,12 +105,13 @@ def admit_stream(requests: DataFrame, cancellations: DataFrame, ledger_snapshot:
         *SENDER, (F.col("balance") * 100).cast("decimal(38,0)").cast("string")
         .alias("balance_cents"))
     joined = pending.join(start, SENDER, "left").select(
-        "payment_id", *SENDER, "sent_at", (F.col("amount") * 100).cast("bigint")
+        "payment_id", "sent_at", *SENDER, *RECIPIENT, (F.col("amount") * 100).cast("bigint")
         .alias("amount_cents"), "balance_cents")
     walked = joined.groupBy(*SENDER).applyInPandasWithState(
         _admit_group, _ADMIT_OUT, _ADMIT_STATE, "append", GroupStateTimeout.NoTimeout)
     return walked.select(
-        "payment_id", *SENDER, "seq", (F.col("amount_cents") / 100).cast(MONEY).alias("amount"),
+        "payment_id", "sent_at", *SENDER, *RECIPIENT, "seq",
+        (F.col("amount_cents") / 100).cast(MONEY).alias("amount"),
         (F.col("balance_cents").cast("decimal(38,0)") / 100).cast(TOTAL).alias("balance"),
         "status")
 

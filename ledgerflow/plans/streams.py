@@ -205,8 +205,10 @@ def end_to_end_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = HubLayout(work_dir(spark, "hub"))
     load_ledger(spark, data_dir, layout.ledger)
     requests = payments.build_payments(tables.stream_table(spark, data_dir, "payment_requests"))
+    # The live monitor refreshes every second here instead of every 30 seconds, so
+    # draining does not wait on the display interval.
     job, stages = start_pipeline(spark, requests, tables.read_cancellations(spark, data_dir),
-                                 layout)
+                                 layout, monitor_trigger={"processingTime": "1 second"})
     try:
         drain(stages)
     finally:

@@ -4,14 +4,21 @@
 takes each sender's payments in (sent_at, payment_id) order, and an accepted
 payment lowers the balance the next one meets, while a refused one does not:
 with 100 available, 80, 50 and 20 give accepted, refused, accepted.  That is
-not a running sum (a window sum would refuse the third), so the walk is a
-sequential fold per sender.
-
-The fold is run Spark-side as: hash-partition by sender, sort within
-partitions (Spark's external sorter, which spills), then ``mapInPandas`` over
-the sorted stream of Arrow batches, carrying the sender's state from batch to
-batch.  Memory per task is one Arrow batch, however many payments a hot
-sender has; no group is ever collected whole.
+not a running sum (a window sum would refuse the third), so in general it is
+a sequential fold per sender.  Most of it is decided in parallel, exactly:
+
+1. Amounts are never negative, so a sender's running total P only grows.
+   Every payment with P <= opening balance is accepted (nothing before it was
+   refused), and the first one past it is the first refusal.  P is computed
+   as a running sum split by hour of ``sent_at`` (``chunked_running_sum``),
+   so a hot sender is spread over many tasks.
+2. After the first refusal the balance r can only fall.  If r is below every
+   remaining amount of the sender, all of them are refused at r.
+3. Only the remaining senders' remaining payments go through the fold:
+   hash-partitioned by sender, sorted within partitions (Spark's external
+   sorter, which spills), and folded by ``mapInPandas`` over the sorted Arrow
+   batches with the sender's state carried from batch to batch, so memory
+   per task is one batch however many payments a sender has.
 """
 
 from __future__ import annotations
@@ -23,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.operators.ordering import chunked_running_sum
 from ledgerflow.operators.payments import distinct_requests, reject_reason
 from ledgerflow.schemas import ACCOUNT, SENDER, TOTAL
 from ledgerflow.udf import ship_by_value
@@ -35,7 +43,6 @@ NO_BALANCE = "no_balance"
 CANCELLED = "cancelled"
 
 _WALK_FIELDS = [
-    T.StructField("seq", T.LongType()),
     T.StructField("consumed_cents", T.LongType()),
     T.StructField("status", T.StringType()),
 ]
@@ -73,14 +80,14 @@ def check_funds(pending: DataFrame, ledger: DataFrame) -> DataFrame:
 def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Fold over one partition's rows, sorted by sender then (sent_at, payment_id).
 
-    State carried across batches: the current sender, its starting balance in
-    whole cents (a Python int read from exact text, so it cannot overflow),
-    the cents consumed by acceptances so far, and seq.
+    ``balance_cents`` of a sender's first row is its starting balance in whole
+    cents (exact text, read into a Python int, so it cannot overflow).  State
+    carried across batches: the current sender, its starting balance and the
+    cents consumed by acceptances so far.
     """
     key = None
     start = None
     consumed = 0
-    seq = 0
     for pdf in batches:
         n = len(pdf)
         if n == 0:
@@ -89,7 +96,6 @@ def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         user = pdf["sender_user_id"].tolist()
         amounts = pdf["amount_cents"].tolist()
         balances = pdf["balance_cents"].tolist()
-        seqs = [0] * n
         used = [0] * n
         status = [None] * n
         for i in range(n):
@@ -99,9 +105,6 @@ def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 b = balances[i]
                 start = None if b is None else int(b)
                 consumed = 0
-                seq = 0
-            seq += 1
-            seqs[i] = seq
             used[i] = consumed
             if start is None:
                 status[i] = NO_BALANCE
@@ -110,36 +113,72 @@ def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 consumed += amounts[i]
             else:
                 status[i] = INSUFFICIENT
-        yield pdf.assign(seq=seqs, consumed_cents=used, status=status)
+        yield pdf.assign(consumed_cents=used, status=status)
+
+
+def _fold(rows: DataFrame, partitions: int) -> DataFrame:
+    """The sequential fold over ``rows`` (sender keys, sent_at, payment_id,
+    amount_cents, balance_cents as the sender's starting balance, ...)."""
+    schema = T.StructType(rows.schema.fields + _WALK_FIELDS)
+    return (rows.repartition(partitions, *SENDER)
+            .sortWithinPartitions(*SENDER, "sent_at", "payment_id")
+            .mapInPandas(_walk, schema))
 
 
 def admit(pending: DataFrame, ledger: DataFrame | None, partitions: int | None = None,
-          balances: DataFrame | None = None) -> DataFrame:
+          balances: DataFrame | None = None,
+          chunk: F.Column | None = None) -> DataFrame:
     """Ordered admission of ``pending`` (distinct, valid, not cancelled) payments.
 
     Returns the pending columns plus ``seq``, ``balance`` (the running balance
     the payment met, NULL for ``no_balance``) and ``status``.  Credits of the
     same batch are not spendable.  ``balances`` (sender keys and ``balance``)
-    may be given instead of a ledger.
+    may be given instead of a ledger; ``chunk`` (default: the hour of
+    ``sent_at``) splits each sender's running totals across tasks.
     """
     spark = pending.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    carry = [c for c in pending.columns if c != "amount"]
-    prepared = _with_balance(pending, ledger, balances).select(
-        *carry,
+    if chunk is None:
+        chunk = F.date_trunc("hour", F.col("sent_at"))
+    cols = pending.columns
+    joined = _with_balance(pending, ledger, balances)
+    ranked = chunked_running_sum(
+        joined, SENDER, chunk, [F.col("sent_at"), F.col("payment_id")],
+        {"seq": F.lit(1), "_total": F.col("amount")})
+    before = F.col("_total") - F.col("amount")
+    ranked = ranked.withColumn("_before", before)
+
+    no_balance = ranked.filter(F.col("balance").isNull()).select(
+        *cols, "seq", F.lit(None).cast(TOTAL).alias("balance"),
+        F.lit(NO_BALANCE).alias("status"))
+    covered = F.col("_total") <= F.col("balance")
+    prefix = ranked.filter(F.col("balance").isNotNull() & covered).select(
+        *cols, "seq", (F.col("balance") - F.col("_before")).cast(TOTAL).alias("balance"),
+        F.lit(ACCEPTED).alias("status"))
+
+    # The tail: from each sender's first refusal on.  r is the balance left then.
+    tail = ranked.filter(F.col("balance").isNotNull() & ~covered)
+    reach = tail.groupBy(*SENDER).agg(
+        (F.max("balance") - F.min("_before")).alias("_r"), F.min("amount").alias("_min"))
+    tail = tail.join(reach, SENDER)
+    stuck = F.col("_r") < F.col("_min")
+    refused = tail.filter(stuck).select(
+        *cols, "seq", F.col("_r").cast(TOTAL).alias("balance"),
+        F.lit(INSUFFICIENT).alias("status"))
+    carry = [c for c in cols if c != "amount"]
+    rest = tail.filter(~stuck).select(
+        *carry, "seq",
         (F.col("amount") * 100).cast("bigint").alias("amount_cents"),
-        (F.col("balance") * 100).cast("decimal(38,0)").cast("string").alias("balance_cents"))
-    schema = T.StructType(prepared.schema.fields + _WALK_FIELDS)
-    walked = (prepared.repartition(partitions, *SENDER)
-              .sortWithinPartitions(*SENDER, "sent_at", "payment_id")
-              .mapInPandas(_walk, schema))
-    start = F.col("balance_cents").cast("decimal(38,0)")
-    met = ((start - F.col("consumed_cents")) / 100).cast(TOTAL)
-    return walked.select(
+        (F.col("_r") * 100).cast("decimal(38,0)").cast("string").alias("balance_cents"))
+    folded = _fold(rest, partitions)
+    met = ((F.col("balance_cents").cast("decimal(38,0)") - F.col("consumed_cents")) / 100)
+    walked = folded.select(
         *carry, (F.col("amount_cents") / 100).cast("decimal(18,2)").alias("amount"),
-        F.col("seq"), F.when(F.col("balance_cents").isNotNull(), met).alias("balance"),
-        F.col("status"))
+        "seq", met.cast(TOTAL).alias("balance"), "status").select(
+        *cols, "seq", "balance", "status")
+    return (no_balance.unionByName(prefix).unionByName(refused).unionByName(walked)
+            .withColumn("seq", F.col("seq").cast("bigint")))
 
 
 def decide(requests: DataFrame, cancellations: DataFrame, ledger: DataFrame,

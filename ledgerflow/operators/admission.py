@@ -146,39 +146,37 @@ def admit(pending: DataFrame, ledger: DataFrame | None, partitions: int | None =
     ranked = chunked_running_sum(
         joined, SENDER, chunk, [F.col("sent_at"), F.col("payment_id")],
         {"seq": F.lit(1), "_total": F.col("amount")})
-    before = F.col("_total") - F.col("amount")
-    ranked = ranked.withColumn("_before", before)
-
-    no_balance = ranked.filter(F.col("balance").isNull()).select(
-        *cols, "seq", F.lit(None).cast(TOTAL).alias("balance"),
-        F.lit(NO_BALANCE).alias("status"))
+    ranked = ranked.withColumn("_before", F.col("_total") - F.col("amount"))
     covered = F.col("_total") <= F.col("balance")
-    prefix = ranked.filter(F.col("balance").isNotNull() & covered).select(
-        *cols, "seq", (F.col("balance") - F.col("_before")).cast(TOTAL).alias("balance"),
-        F.lit(ACCEPTED).alias("status"))
+    in_tail = F.col("balance").isNotNull() & ~covered
 
-    # The tail: from each sender's first refusal on.  r is the balance left then.
-    tail = ranked.filter(F.col("balance").isNotNull() & ~covered)
-    reach = tail.groupBy(*SENDER).agg(
+    # The tail: from each sender's first refusal on.  _r is the balance left then,
+    # _min the smallest amount still to come.
+    reach = ranked.filter(in_tail).groupBy(*SENDER).agg(
         (F.max("balance") - F.min("_before")).alias("_r"), F.min("amount").alias("_min"))
-    tail = tail.join(reach, SENDER)
-    stuck = F.col("_r") < F.col("_min")
-    refused = tail.filter(stuck).select(
-        *cols, "seq", F.col("_r").cast(TOTAL).alias("balance"),
-        F.lit(INSUFFICIENT).alias("status"))
+    judged = ranked.join(reach, SENDER, "left")
+    # Every predicate below reads both join sides, so none is pushed under the
+    # join and both branches share the shuffles above.
+    fold_it = F.coalesce(in_tail & (F.col("_r") >= F.col("_min")), F.lit(False))
+    status = (F.when(F.col("balance").isNull(), F.lit(NO_BALANCE))
+              .when(covered, F.lit(ACCEPTED)).otherwise(F.lit(INSUFFICIENT)))
+    met = (F.when(F.col("balance").isNull(), F.lit(None))
+           .when(covered, F.col("balance") - F.col("_before")).otherwise(F.col("_r")))
+    decided = judged.filter(~fold_it).select(
+        *cols, "seq", met.cast(TOTAL).alias("balance"), status.alias("status"))
+
     carry = [c for c in cols if c != "amount"]
-    rest = tail.filter(~stuck).select(
+    rest = judged.filter(fold_it).select(
         *carry, "seq",
         (F.col("amount") * 100).cast("bigint").alias("amount_cents"),
         (F.col("_r") * 100).cast("decimal(38,0)").cast("string").alias("balance_cents"))
     folded = _fold(rest, partitions)
-    met = ((F.col("balance_cents").cast("decimal(38,0)") - F.col("consumed_cents")) / 100)
+    left = ((F.col("balance_cents").cast("decimal(38,0)") - F.col("consumed_cents")) / 100)
     walked = folded.select(
         *carry, (F.col("amount_cents") / 100).cast("decimal(18,2)").alias("amount"),
-        "seq", met.cast(TOTAL).alias("balance"), "status").select(
+        "seq", left.cast(TOTAL).alias("balance"), "status").select(
         *cols, "seq", "balance", "status")
-    return (no_balance.unionByName(prefix).unionByName(refused).unionByName(walked)
-            .withColumn("seq", F.col("seq").cast("bigint")))
+    return decided.unionByName(walked).withColumn("seq", F.col("seq").cast("bigint"))
 
 
 def decide(requests: DataFrame, cancellations: DataFrame, ledger: DataFrame,

@@ -248,9 +248,25 @@ def _settlement(spark, data_dir) -> tuple[settlement.Settlement, DataFrame]:
     return settlement.settle(reqs, cancels, typed), typed
 
 
+def _submitted(spark, data_dir, post_credits: bool):
+    """Run the batch through ``submission`` into fresh folders: the ledger store
+    starts with the typed ledger; returns (layout, typed ledger, decisions)."""
+    from ledgerflow.plans.submission import submit_batch
+    from ledgerflow.session import work_dir
+    from ledgerflow.sources import stores
+    from ledgerflow.streaming.pipeline import HubLayout
+    reqs, cancels, typed = _inputs(spark, data_dir)
+    layout = HubLayout(work_dir(spark, "settlement"))
+    stores.append_ledger(typed, layout.ledger)
+    decisions = submit_batch(spark, reqs, cancels, typed, layout, post_credits)
+    return layout, typed, decisions
+
+
 def payment_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    s, _ = _settlement(spark, data_dir)
-    return s.decisions.select("payment_id", "status", "balance")
+    """Decisions as written by a full submission (quarantine, decisions, hub
+    messages and debits all written)."""
+    _, _, decisions = _submitted(spark, data_dir, post_credits=False)
+    return decisions.select("payment_id", "status", "balance")
 
 
 def ledger_debit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,13 +280,20 @@ def ledger_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
-    s, typed = _settlement(spark, data_dir)
-    return settlement.balance_changes(typed, s.added)
+    """Balances before and after, the after side read back from the ledger store
+    the settlement wrote."""
+    from ledgerflow.sources import stores
+    layout, typed, _ = _submitted(spark, data_dir, post_credits=True)
+    return settlement.compare_ledgers(typed, stores.read_ledger(spark, layout.ledger))
 
 
 def settlement_to_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
-    s, typed = _settlement(spark, data_dir)
-    return settlement.liquidity_after(typed, s.added)
+    """Liquidity read from the ledger store after the settlement wrote to it."""
+    from ledgerflow.sources import stores
+    layout, _, _ = _submitted(spark, data_dir, post_credits=True)
+    return balances.institution_liquidity(stores.read_ledger(spark, layout.ledger)).select(
+        "institution_id", F.col("balance").cast("decimal(28,2)").alias("balance"),
+        "last_activity")
 
 
 def conservation_check(spark: SparkSession, data_dir: str) -> DataFrame:

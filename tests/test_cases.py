@@ -190,3 +190,30 @@ def test_conservation_check_fails_the_run_when_broken(spark):
                                    s.messages, s.postings)
     with pytest.raises(Exception):
         settlement.conservation_check(led, broken).collect()
+
+
+def test_submission_writes_quarantine_messages_and_debits_once(spark, tmp_path):
+    from ledgerflow.plans.submission import quarantine_path, submit_batch
+    from ledgerflow.sources import stores
+    from ledgerflow.streaming.pipeline import HubLayout
+    led = ledger_df(spark, [opening("0001", "a", 100)])
+    reqs = payments_df(spark, [(1, 1, "0001", "a", "0002", "b", 60),
+                               (1, 1, "0001", "a", "0002", "b", 60),
+                               (2, 2, "0001", "a", "0002", "b", 60),
+                               (3, 3, "0001", "a", "0002", "b", -1),
+                               (4, 4, "0001", "a", "0002", "b,c", 1),
+                               (5, 5, "0001", "a", "0002", "b", 5)])
+    layout = HubLayout(str(tmp_path / "hub"))
+    stores.append_ledger(led, layout.ledger)
+    decisions = submit_batch(spark, reqs, cancellations_df(spark, [5]), led, layout)
+    assert statuses(decisions) == {1: "accepted", 2: "insufficient_funds", 3: "negative_amount",
+                                   4: "invalid_id", 5: "cancelled"}
+    quarantined = {r.payment_id: r.reject_reason
+                   for r in spark.read.parquet(quarantine_path(layout)).collect()}
+    assert quarantined == {3: "negative_amount", 4: "invalid_id"}
+    hub = stores.read_topics(spark, layout.hub, topics=["central_topic"], streaming=False)
+    values = [r.value for r in hub.collect()]
+    assert len(values) == 1 and values[0].endswith(",0001,a,0002,b,60.00")
+    debits = stores.read_ledger(spark, layout.ledger).filter(F.col("net_change") < 0).collect()
+    assert [(d.user_id, d.net_change, d.note) for d in debits] == [
+        ("a", Decimal("-60.00"), "sent via HUB to 0002-b")]

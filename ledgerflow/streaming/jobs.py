@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators import balances, ledger, messages
-from ledgerflow.schemas import ACCOUNT, TOPIC_RECORD
+from ledgerflow.schemas import ACCOUNT, TOPIC_RECORD, TOTAL
 from ledgerflow.sources import stores, versioned
 from ledgerflow.sources.stores import LedgerStore, TopicStore
 
@@ -193,7 +193,8 @@ def start_balance_upsert(ledger_stream: DataFrame, table: str, checkpoint: str,
         previous = versioned.read_latest(spark, table, delta.schema, before=batch_id)
         merged = delta if previous is None else (
             previous.unionByName(delta).groupBy(*ACCOUNT).agg(
-                F.sum("balance").alias("balance"), F.max("last_activity").alias("last_activity")))
+                F.sum("balance").cast(TOTAL).alias("balance"),
+                F.max("last_activity").alias("last_activity")))
         versioned.write_version(merged, table, batch_id)
 
     w = (ledger_stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)

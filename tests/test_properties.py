@@ -185,3 +185,39 @@ def test_estimates_hold_their_bounds(spark, folder):
     for k, r in got.items():
         assert counts[k] >= 0.009 * total
         assert abs(r.credits_estimate - counts[k]) <= 0.001 * total
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_replay_matches_brute_force(spark, folder):
+    from tests.conftest import duck
+    from ledgerflow.plans.batch_sql import PENDING, REQUESTS, TYPED, _with
+    path = small(folder)
+    con = duck(path)
+    pend = con.execute(_with(TYPED, REQUESTS, PENDING) + """
+        SELECT payment_id, sent_at, sender_institution_id, sender_user_id,
+               recipient_institution_id, recipient_user_id, amount FROM pending""").fetchall()
+    bal = {(r[0], r[1]): r[2] for r in con.execute(_with(TYPED, REQUESTS, PENDING) +
+                                                   "SELECT * FROM sender_balance").fetchall()}
+    want = {}
+    for day in sorted({p[1].date() for p in pend}):
+        todays = sorted((p for p in pend if p[1].date() == day),
+                        key=lambda p: (p[2], p[3], p[1], p[0]))
+        running, seqs, effects = {}, {}, []
+        for pid, sent, sb, su, rb, ru, amount in todays:
+            k = (sb, su)
+            b = running[k] if k in running else bal.get(k)
+            seqs[k] = seqs.get(k, 0) + 1
+            if b is None:
+                want[pid] = (day, seqs[k], None, "no_balance")
+            elif b >= amount:
+                want[pid] = (day, seqs[k], b, "accepted")
+                b -= amount
+                effects += [(k, -amount), ((rb, ru), amount)]
+            else:
+                want[pid] = (day, seqs[k], b, "insufficient_funds")
+            running[k] = b
+        for k, v in effects:
+            bal[k] = v if bal.get(k) is None else bal[k] + v
+    got = {r.payment_id: (r.day, r.seq, r.balance, r.status)
+           for r in batch.daily_settlement_replay(spark, path).collect()}
+    assert got == want

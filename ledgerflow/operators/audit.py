@@ -156,3 +156,21 @@ def malformed_message_report(decoded: DataFrame) -> DataFrame:
         F.col("_first.record_partition").alias("first_offset_partition"),
         F.col("_first.record_offset").alias("first_offset"),
         F.col("_first._value").alias("first_value"))
+
+
+def quarantine_report(requests: DataFrame) -> DataFrame:
+    """Requests rejected by validation, per sending bank and reason: how many,
+    their total amount, and the earliest one (by sent_at, then payment_id).
+
+    Client retries count once (distinct payment_id).
+    """
+    from ledgerflow.operators.payments import distinct_requests, reject_reason
+    rejected = distinct_requests(requests).withColumn("reject_reason", reject_reason()).filter(
+        F.col("reject_reason").isNotNull())
+    first = F.min(F.struct("sent_at", "payment_id"))
+    return rejected.groupBy("sender_institution_id", "reject_reason").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("amount").cast(TOTAL).alias("amount"),
+        first.alias("_first")).select(
+        "sender_institution_id", "reject_reason", "requests", "amount",
+        F.col("_first.sent_at").alias("first_sent_at"),
+        F.col("_first.payment_id").alias("first_payment_id"))

@@ -221,3 +221,21 @@ def refusal_summary(decisions: DataFrame) -> DataFrame:
     """Payments and money per sending bank and decision status."""
     return decisions.groupBy("sender_institution_id", "status").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(TOTAL).alias("amount"))
+
+
+def bilateral_net_positions(flows: DataFrame) -> DataFrame:
+    """Per day and pair of different banks (bank_a < bank_b): what each paid the
+    other through the hub and the net (positive when bank_a paid more).
+
+    Input: ``interbank_flows`` rows; same-bank flows are left out.
+    """
+    pairs = flows.filter(F.col("sender_institution_id") != F.col("recipient_institution_id"))
+    a = F.least("sender_institution_id", "recipient_institution_id")
+    b = F.greatest("sender_institution_id", "recipient_institution_id")
+    a_pays = F.col("sender_institution_id") == a
+    out = pairs.groupBy("day", a.alias("bank_a"), b.alias("bank_b")).agg(
+        F.sum(F.when(a_pays, F.col("amount")).otherwise(_zero())).alias("a_to_b"),
+        F.sum(F.when(~a_pays, F.col("amount")).otherwise(_zero())).alias("b_to_a"))
+    return out.select("day", "bank_a", "bank_b", F.col("a_to_b").cast(TOTAL).alias("a_to_b"),
+                      F.col("b_to_a").cast(TOTAL).alias("b_to_a"),
+                      (F.col("a_to_b") - F.col("b_to_a")).cast(TOTAL).alias("net"))

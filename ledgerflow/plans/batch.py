@@ -58,6 +58,10 @@ def ineffective_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
                                            tables.read_cancellations(spark, data_dir))
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.quarantine_report(_requests(spark, data_dir))
+
+
 def bank_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.bank_screening(tables.read_requests(spark, data_dir),
                                 tables.read_institutions(spark, data_dir))
@@ -189,6 +193,10 @@ def net_settlement_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.net_settlement_positions(typed_ledger(spark, data_dir))
 
 
+def bilateral_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.bilateral_net_positions(reports.interbank_flows(typed_ledger(spark, data_dir)))
+
+
 def top_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_recipients(typed_ledger(spark, data_dir))
 

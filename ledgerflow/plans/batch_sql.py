@@ -492,7 +492,31 @@ WITH w AS (
 SELECT institution_id, user_id, CAST(sum(v) AS BIGINT) AS balance, max(posted_at) AS last_activity
 FROM w GROUP BY ALL"""
 
+QUARANTINE_REPORT_SQL = _with(REQUESTS) + """
+SELECT sender_institution_id, reject_reason, count(*) AS requests,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS amount, min(sent_at) AS first_sent_at,
+       arg_min(payment_id, (sent_at, payment_id)) AS first_payment_id
+FROM (SELECT DISTINCT * FROM validated) WHERE reject_reason IS NOT NULL
+GROUP BY ALL"""
+
+BILATERAL_NET_POSITIONS_SQL = _with(TYPED) + """,
+flows AS (
+  SELECT institution_id AS s, split_part(substr(note, 17), '-', 1) AS r,
+         CAST(posted_at AS DATE) AS day, sum(-net_change) AS amount
+  FROM typed
+  WHERE starts_with(note, 'sent via HUB to ') AND institution_id IS NOT NULL
+    AND net_change IS NOT NULL AND posted_at IS NOT NULL
+  GROUP BY ALL)
+SELECT day, least(s, r) AS bank_a, greatest(s, r) AS bank_b,
+       CAST(coalesce(sum(amount) FILTER (WHERE s < r), 0) AS DECIMAL(28,2)) AS a_to_b,
+       CAST(coalesce(sum(amount) FILTER (WHERE s > r), 0) AS DECIMAL(28,2)) AS b_to_a,
+       CAST(coalesce(sum(amount) FILTER (WHERE s < r), 0)
+            - coalesce(sum(amount) FILTER (WHERE s > r), 0) AS DECIMAL(28,2)) AS net
+FROM flows WHERE s <> r GROUP BY ALL"""
+
 SQL = {
+    "quarantine_report": QUARANTINE_REPORT_SQL,
+    "bilateral_net_positions": BILATERAL_NET_POSITIONS_SQL,
     "ledger_normalize": LEDGER_NORMALIZE_SQL,
     "user_balances": USER_BALANCES_SQL,
     "institution_liquidity": INSTITUTION_LIQUIDITY_SQL,

@@ -78,9 +78,9 @@ def _fill_days(daily: DataFrame, keys: list[str], last_day: Column,
 
 def daily_account_balances(ledger: DataFrame) -> DataFrame:
     """Every account's end-of-day balance for each day from its first entry to the
-    last day of the whole ledger, quiet days included."""
+    date of the latest entry in the whole ledger, quiet days included."""
     entries = _dated(ledger, *ACCOUNT)
-    last_day = entries.select(F.max(_day())).scalar()
+    last_day = ledger.select(F.max(_day())).scalar()
     daily = entries.groupBy(*ACCOUNT, _day().alias("day")).agg(
         F.sum(F.coalesce(F.col("net_change"), _zero())).alias("_net"),
         F.count(F.lit(1)).alias("entries"))
@@ -93,7 +93,7 @@ def institution_daily_liquidity(ledger: DataFrame) -> DataFrame:
     """Each bank's daily inflow, outflow, closing liquidity and entry count,
     every day from its first entry to the ledger's last day."""
     entries = _dated(ledger, "institution_id")
-    last_day = entries.select(F.max(_day())).scalar()
+    last_day = ledger.select(F.max(_day())).scalar()
     amount = F.coalesce(F.col("net_change"), _zero())
     daily = entries.groupBy("institution_id", _day().alias("day")).agg(
         F.sum(F.when(amount > 0, amount).otherwise(_zero())).alias("inflow"),

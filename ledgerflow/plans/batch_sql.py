@@ -312,7 +312,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY institution_id, user_id
 DAILY_ACCOUNT_BALANCES_SQL = _with(TYPED) + """,
 e AS (SELECT * FROM typed
       WHERE institution_id IS NOT NULL AND user_id IS NOT NULL AND posted_at IS NOT NULL),
-last AS (SELECT max(CAST(posted_at AS DATE)) AS d FROM e),
+last AS (SELECT max(CAST(posted_at AS DATE)) AS d FROM typed),
 days AS (
   SELECT institution_id, user_id, CAST(unnest(generate_series(min(CAST(posted_at AS DATE)),
                                                 (SELECT d FROM last), INTERVAL 1 DAY)) AS DATE)
@@ -332,7 +332,8 @@ INSTITUTION_DAILY_LIQUIDITY_SQL = _with(TYPED) + """,
 e AS (SELECT institution_id, CAST(posted_at AS DATE) AS day, coalesce(net_change, 0) AS v
       FROM typed WHERE institution_id IS NOT NULL AND posted_at IS NOT NULL),
 days AS (
-  SELECT institution_id, CAST(unnest(generate_series(min(day), (SELECT max(day) FROM e),
+  SELECT institution_id, CAST(unnest(generate_series(min(day),
+                                                     (SELECT max(CAST(posted_at AS DATE)) FROM typed),
                                                      INTERVAL 1 DAY)) AS DATE) AS day
   FROM e GROUP BY institution_id),
 per_day AS (

@@ -71,8 +71,6 @@ def _admit_group(key: tuple, frames: Iterator[pd.DataFrame],
         else:
             status.append(INSUFFICIENT)
     state.update((None if balance is None else str(balance), seq))
-    pdf["sent_at"] = pdf["sent_at"].dt.tz_localize(None) if getattr(
-        pdf["sent_at"].dt, "tz", None) is not None else pdf["sent_at"]
     yield pd.DataFrame({"payment_id": pdf["payment_id"].tolist(),
                         "sent_at": pdf["sent_at"].tolist(),
                         "sender_institution_id": [key[0]] * len(pdf),

@@ -82,9 +82,8 @@ def bank_receiver(spark: SparkSession, data_dir: str, institution: str | None =
 def receiver_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "receiver-dedup")
     store = LedgerStore(f"{work}/ledger")
-    records = stores.read_topics(spark, hub_dump(data_dir), prefix=messages.BANK_TOPIC_PREFIX)
-    stores.write_ledger(stateful.dedup_credits(records), store, f"{work}/checkpoint",
-                        "receiver", ONCE).awaitTermination()
+    jobs.start_dedup_receiver(spark, hub_dump(data_dir), store, f"{work}/checkpoint",
+                              f"{work}/rejects", trigger=ONCE).await_termination()
     return stores.read_ledger(spark, store)
 
 

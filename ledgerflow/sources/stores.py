@@ -243,6 +243,12 @@ def append_ledger(entries: DataFrame, store: LedgerStore) -> None:
      .parquet(store.batch_path))
 
 
+def write_ledger_batch(entries: DataFrame, path: str) -> None:
+    """Write typed entries to ``path`` (replacing it), partitioned by bank; used
+    for per-micro-batch folders inside a writer's folder."""
+    _with_bank_part(entries).write.mode("overwrite").partitionBy(BANK_PART).parquet(path)
+
+
 def write_ledger(entries: DataFrame, store: LedgerStore, checkpoint: str, writer: str,
                  trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
     """Checkpointed, exactly-once streaming append of typed entries."""

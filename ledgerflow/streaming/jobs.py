@@ -118,6 +118,50 @@ def start_receiver(spark: SparkSession, source: TopicStore, store: LedgerStore,
     ])
 
 
+def start_dedup_receiver(spark: SparkSession, source: TopicStore, store: LedgerStore,
+                         checkpoint: str, rejects: str, institution: str | None = None,
+                         trigger: dict | None = None, network: str = ledger.NETWORK,
+                         writer: str = "receiver", starting_offsets: str = "earliest",
+                         fail_on_data_loss: bool = True) -> Job:
+    """The bank receiver, crediting each (topic, payload) once, however late a
+    copy arrives.
+
+    A streaming aggregation keyed by (topic, payload) keeps the earliest
+    record time and the first and last batch times the payload was seen; in
+    update mode each micro-batch yields only the payloads it touched, and
+    those whose first and last sighting are this batch are new.  Their credits
+    (dated by the earliest copy of that batch) are written to a folder named
+    by the batch id, so a replayed batch rewrites the same files.  State is
+    one row per payload, kept in the JVM state store.
+    """
+    records = _bank_topics(spark, source, institution, starting_offsets, fail_on_data_loss)
+    decoded = messages.decode(records)
+    ok = decoded.filter(F.col("reject_reason").isNull()
+                        & F.col("topic").startswith(messages.BANK_TOPIC_PREFIX))
+    # current_timestamp() is the micro-batch's own time, fixed in the offset log
+    # and reused when a batch is replayed.
+    seen = ok.withColumn("_batch_time", F.current_timestamp()).groupBy(
+        "topic", F.col("_value").alias("value")).agg(
+        F.min("_record_time_full").alias("record_time"),
+        F.min("_batch_time").alias("_first_seen"), F.max("_batch_time").alias("_last_seen"))
+    target = store.stream_path(writer)
+
+    def post(batch: DataFrame, batch_id: int) -> None:
+        new = batch.filter(F.col("_first_seen") == F.col("_last_seen")).select(
+            "topic", F.lit(None).cast("int").alias("record_partition"),
+            F.lit(None).cast("bigint").alias("record_offset"), "record_time", "value")
+        credits = ledger.credit_entries(messages.decode(new), network, keep_position=False)
+        stores.write_ledger_batch(credits, f"{target}/batch_id={batch_id}")
+
+    w = (seen.writeStream.outputMode("update").option("checkpointLocation",
+                                                      f"{checkpoint}/credits")
+         .foreachBatch(post))
+    if trigger:
+        w = w.trigger(**trigger)
+    _, bad = receiver_credits(records, network)
+    return Job([w.start(), _write_rejects(bad, rejects, f"{checkpoint}/rejects", trigger, None)])
+
+
 def monitor(aggregate: DataFrame, sink: str | None = None, checkpoint: str | None = None,
             trigger: dict | None = None, order: list | None = None) -> StreamingQuery:
     """Emit a whole running aggregate on a fixed trigger (default 30 seconds).

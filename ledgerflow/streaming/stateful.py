@@ -1,12 +1,8 @@
-"""Stateful streaming operators built on ``applyInPandasWithState``.
+"""Ordered admission of a request stream, built on ``applyInPandasWithState``.
 
-* ``admit_stream``: ordered admission with each sender's running balance
-  kept as streaming state across micro-batches and restarts.
-* ``dedup_credits``: the receiver's credits with each (topic, payload) credited
-  once, however much later a copy arrives.
-
-State is one small row per key (a sender, a payload), checkpointed with the
-query; only the current micro-batch's rows of a key are ever in memory.
+Each sender's running balance is streaming state carried across
+micro-batches and restarts: one small row per sender, checkpointed with the
+query; only the current micro-batch's rows of a sender are ever in memory.
 """
 
 from __future__ import annotations
@@ -19,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerflow.operators import ledger, messages, payments
+from ledgerflow.operators import payments
 from ledgerflow.operators.admission import (ACCEPTED, INSUFFICIENT, NO_BALANCE,
                                             sender_balances)
 from ledgerflow.schemas import MONEY, RECIPIENT, SENDER, TOTAL
@@ -112,41 +108,3 @@ def admit_stream(requests: DataFrame, cancellations: DataFrame, ledger_snapshot:
         (F.col("amount_cents") / 100).cast(MONEY).alias("amount"),
         (F.col("balance_cents").cast("decimal(38,0)") / 100).cast(TOTAL).alias("balance"),
         "status")
-
-
-_DEDUP_OUT = T.StructType([
-    T.StructField("topic", T.StringType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("record_time", T.TimestampType()),
-])
-_DEDUP_STATE = T.StructType([T.StructField("credited", T.BooleanType())])
-
-
-def _first_copy(key: tuple, frames: Iterator[pd.DataFrame],
-                state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    pdf = pd.concat(list(frames), ignore_index=True)
-    state.update((True,))
-    yield pd.DataFrame({"topic": [key[0]], "value": [key[1]],
-                        "record_time": [pdf["record_time"].min()]})
-
-
-def dedup_credits(records: DataFrame, network: str = ledger.NETWORK) -> DataFrame:
-    """Credits from bank-topic records, one per distinct (topic, payload).
-
-    Only well-formed records count.  A payload is credited the first time it
-    is seen, dated by its earliest copy in that micro-batch; the set of
-    credited payloads is streaming state, so a copy arriving after a restart
-    is still ignored.
-    """
-    decoded = messages.decode(records).filter(
-        F.col("reject_reason").isNull() & F.col("topic").startswith(messages.BANK_TOPIC_PREFIX))
-    firsts = decoded.select("topic", F.col("_value").alias("value"),
-                            F.col("_record_time_full").alias("record_time")) \
-        .groupBy("topic", "value").applyInPandasWithState(
-            _first_copy, _DEDUP_OUT, _DEDUP_STATE, "append", GroupStateTimeout.NoTimeout)
-    return ledger.credit_entries(messages.decode(firsts.select(
-        "topic", F.lit(None).cast("int").alias("record_partition"),
-        F.lit(None).cast("bigint").alias("record_offset"), "record_time", "value")),
-        network, keep_position=False)

@@ -86,10 +86,8 @@ def test_receiver_credits_a_repeated_payload_once_even_in_a_later_batch(spark, t
     feed(spark.createDataFrame(recs, TOPIC_RECORD), src)
 
     def run():
-        records = stores.read_topics(spark, TopicStore.dump(src, "part-*"),
-                                     prefix="institutionId_")
-        stores.write_ledger(stateful.dedup_credits(records), store, ck, "receiver",
-                            ONCE).awaitTermination()
+        jobs.start_dedup_receiver(spark, TopicStore.dump(src, "part-*"), store, ck,
+                                  str(tmp_path / "rejects"), trigger=ONCE).await_termination()
 
     run()
     feed(spark.createDataFrame([("institutionId_0002", 0, 2, ts(0), good)], TOPIC_RECORD), src)

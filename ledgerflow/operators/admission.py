@@ -116,11 +116,15 @@ def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf.assign(consumed_cents=used, status=status)
 
 
-def _fold(rows: DataFrame, partitions: int) -> DataFrame:
+def _fold(rows: DataFrame, partitions: int | None) -> DataFrame:
     """The sequential fold over ``rows`` (sender keys, sent_at, payment_id,
-    amount_cents, balance_cents as the sender's starting balance, ...)."""
+    amount_cents, balance_cents as the sender's starting balance, ...).
+
+    Without ``partitions`` adaptive execution sizes the shuffle by the data."""
     schema = T.StructType(rows.schema.fields + _WALK_FIELDS)
-    return (rows.repartition(partitions, *SENDER)
+    spread = (rows.repartition(*SENDER) if partitions is None
+              else rows.repartition(partitions, *SENDER))
+    return (spread
             .sortWithinPartitions(*SENDER, "sent_at", "payment_id")
             .mapInPandas(_walk, schema))
 
@@ -136,9 +140,6 @@ def admit(pending: DataFrame, ledger: DataFrame | None, partitions: int | None =
     may be given instead of a ledger; ``chunk`` (default: the hour of
     ``sent_at``) splits each sender's running totals across tasks.
     """
-    spark = pending.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if chunk is None:
         chunk = F.date_trunc("hour", F.col("sent_at"))
     cols = pending.columns

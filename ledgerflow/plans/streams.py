@@ -23,6 +23,11 @@ from ledgerflow.streaming import jobs, stateful
 ONCE = {"availableNow": True}
 
 
+def sized(spark: SparkSession):
+    """State partitions for jobs run here: one per core of the cluster."""
+    return jobs.state_partitions(spark, spark.sparkContext.defaultParallelism)
+
+
 def hub_dump(data_dir: str) -> TopicStore:
     return TopicStore.dump(data_dir, "topic_records.parquet")
 
@@ -82,8 +87,10 @@ def bank_receiver(spark: SparkSession, data_dir: str, institution: str | None =
 def receiver_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "receiver-dedup")
     store = LedgerStore(f"{work}/ledger")
-    jobs.start_dedup_receiver(spark, hub_dump(data_dir), store, f"{work}/checkpoint",
-                              f"{work}/rejects", trigger=ONCE).await_termination()
+    with sized(spark):
+        job = jobs.start_dedup_receiver(spark, hub_dump(data_dir), store, f"{work}/checkpoint",
+                                        f"{work}/rejects", trigger=ONCE)
+    job.await_termination()
     return stores.read_ledger(spark, store)
 
 
@@ -145,14 +152,16 @@ def _monitor_result(spark, work, query) -> DataFrame:
 def user_balance_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "user-monitor")
     typed = ledger.normalize(_ledger_stream(spark, data_dir))
-    q = jobs.start_user_monitor(typed, f"{work}/table", f"{work}/checkpoint", ONCE)
+    with sized(spark):
+        q = jobs.start_user_monitor(typed, f"{work}/table", f"{work}/checkpoint", ONCE)
     return _monitor_result(spark, work, q).orderBy(*jobs.user_balance_order())
 
 
 def liquidity_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "liquidity-monitor")
     typed = ledger.normalize(_ledger_stream(spark, data_dir))
-    q = jobs.start_liquidity_monitor(typed, f"{work}/table", f"{work}/checkpoint", ONCE)
+    with sized(spark):
+        q = jobs.start_liquidity_monitor(typed, f"{work}/table", f"{work}/checkpoint", ONCE)
     return _monitor_result(spark, work, q).orderBy(F.col("institution_id").asc_nulls_first())
 
 
@@ -160,8 +169,9 @@ def monitor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The liquidity aggregate emitted whole to a table sink, replacing each emission."""
     work = work_dir(spark, "monitor-snapshot")
     typed = ledger.normalize(_ledger_stream(spark, data_dir))
-    q = jobs.monitor(balances.institution_liquidity(typed), f"{work}/table",
-                     f"{work}/checkpoint", ONCE)
+    with sized(spark):
+        q = jobs.monitor(balances.institution_liquidity(typed), f"{work}/table",
+                         f"{work}/checkpoint", ONCE)
     return _monitor_result(spark, work, q)
 
 
@@ -176,7 +186,8 @@ def balance_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "hourly-volume")
     hub = stores.read_topics(spark, hub_dump(data_dir), topics=[messages.HUB_TOPIC])
-    q = jobs.monitor(jobs.hourly_volume(hub), f"{work}/table", f"{work}/checkpoint", ONCE)
+    with sized(spark):
+        q = jobs.monitor(jobs.hourly_volume(hub), f"{work}/table", f"{work}/checkpoint", ONCE)
     return _monitor_result(spark, work, q)
 
 
@@ -186,9 +197,10 @@ def stream_funds_check(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = payments.build_payments(tables.stream_table(spark, data_dir, "payment_requests"))
     out = stateful.admit_stream(requests, tables.read_cancellations(spark, data_dir),
                                 ledger.normalize(tables.read_ledger_entries(spark, data_dir)))
-    (out.writeStream.format("parquet").option("path", f"{work}/out")
-     .option("checkpointLocation", f"{work}/checkpoint").trigger(**ONCE).start()
-     .awaitTermination())
+    with sized(spark):
+        q = (out.writeStream.format("parquet").option("path", f"{work}/out")
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(**ONCE).start())
+    q.awaitTermination()
     return spark.read.schema(out.schema).parquet(f"{work}/out").select(
         "payment_id", "sender_institution_id", "sender_user_id", "seq", "amount", "balance",
         "status")
@@ -206,8 +218,10 @@ def end_to_end_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = payments.build_payments(tables.stream_table(spark, data_dir, "payment_requests"))
     # The live monitor refreshes every second here instead of every 30 seconds, so
     # draining does not wait on the display interval.
-    job, stages = start_pipeline(spark, requests, tables.read_cancellations(spark, data_dir),
-                                 layout, monitor_trigger={"processingTime": "1 second"})
+    with sized(spark):
+        job, stages = start_pipeline(spark, requests,
+                                     tables.read_cancellations(spark, data_dir), layout,
+                                     monitor_trigger={"processingTime": "1 second"})
     try:
         drain(stages)
     finally:

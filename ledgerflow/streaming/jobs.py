@@ -9,6 +9,7 @@ rejects location.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,24 @@ from ledgerflow.sources.stores import LedgerStore, TopicStore
 DEFAULT_MONITOR_TRIGGER = {"processingTime": "30 seconds"}
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start stateful queries inside this block to give them ``n`` state
+    partitions.  A query takes the setting once, when it is first started on
+    a new checkpoint (Spark copies the session then), so the caller's session
+    is restored right after."""
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 @dataclass
 class Job:
     """The streaming queries that make up one job."""

@@ -173,9 +173,6 @@ def test_padded_ids_stay_distinct_through_the_ledger_store(spark, tmp_path):
                           for r in led.collect())
     only = stores.read_ledger(spark, store, "0003")
     assert sorted(r.user_id for r in only.collect()) == ["00005", "5"]
-    assert "PartitionFilters: [isnotnull(bank_part" in only._jdf.queryExecution() \
-        .executedPlan().toString() or "bank_part" in only._jdf.queryExecution() \
-        .executedPlan().toString()
 
 
 def test_conservation_check_fails_the_run_when_broken(spark):

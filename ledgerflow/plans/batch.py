@@ -233,9 +233,29 @@ def approx_heavy_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.heavy_recipients(tables.read_ledger_entries(spark, data_dir))
 
 
+def compact_ledger_table(spark: SparkSession, table: str, cutoff) -> DataFrame:
+    """Replace a versioned ledger table by its compaction, atomically.
+
+    The compacted ledger is written as the next version; readers keep seeing
+    the previous version until the new one is complete and committed.
+    """
+    from ledgerflow.sources import versioned
+    current = versioned.committed_versions(spark, table)
+    if not current:
+        raise FileNotFoundError(f"no committed ledger version under {table}")
+    compacted = ledger.compact(versioned.read_version(spark, table, current[-1]), cutoff)
+    versioned.write_version(compacted, table, current[-1] + 1)
+    return versioned.read_latest(spark, table)
+
+
 def ledger_compaction(spark: SparkSession, data_dir: str,
                       cutoff: dt.datetime = dt.datetime(2026, 3, 25, tzinfo=UTC)) -> DataFrame:
-    return ledger.compact(typed_ledger(spark, data_dir), cutoff)
+    """The typed ledger stored as a versioned table, then replaced by its compaction."""
+    from ledgerflow.session import work_dir
+    from ledgerflow.sources import versioned
+    table = f"{work_dir(spark, 'ledger-table')}/ledger"
+    versioned.write_version(typed_ledger(spark, data_dir), table, 0)
+    return compact_ledger_table(spark, table, cutoff)
 
 
 # --- admission and settlement ---------------------------------------------------------

@@ -37,7 +37,7 @@ def parse_cents(c: Column | str) -> Column:
 
 
 def parse_whole_dollars(c: Column | str) -> Column:
-    """Text to INT the way the original balance monitors counted: whole dollars only.
+    """Text to INT the way legacy balance monitors counted: whole dollars only.
 
     The exact value is truncated toward zero ('5.75' gives 5, '-0.50' 0);
     NULL if unreadable or outside the 32-bit signed range ('3000000000').

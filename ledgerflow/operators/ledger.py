@@ -31,7 +31,7 @@ def normalize(raw: DataFrame, whole_dollars: bool = False) -> DataFrame:
     """Type raw ledger rows: amount text to exact cents, epoch seconds to a timestamp.
 
     With ``whole_dollars`` each amount is truncated toward zero to an INT, as
-    the original balance monitors counted.  Ids and notes keep their text.
+    legacy balance monitors counted.  Ids and notes keep their text.
     """
     amount = parse_whole_dollars("net_change") if whole_dollars else parse_cents("net_change")
     return raw.select(

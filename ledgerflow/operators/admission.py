@@ -134,6 +134,8 @@ def admit(pending: DataFrame, ledger: DataFrame | None, partitions: int | None =
           chunk: F.Column | None = None) -> DataFrame:
     """Ordered admission of ``pending`` (distinct, valid, not cancelled) payments.
 
+    Amounts must be non-negative, as validation guarantees; the parallel
+    prefix rule depends on running totals that never fall.
     Returns the pending columns plus ``seq``, ``balance`` (the running balance
     the payment met, NULL for ``no_balance``) and ``status``.  Credits of the
     same batch are not spendable.  ``balances`` (sender keys and ``balance``)

@@ -40,12 +40,13 @@ def account_statement(ledger: DataFrame) -> DataFrame:
     """Each account's entries in posting order with the running balance after each.
 
     Order: posted_at, note, net_change (NULLs first).  ``entry_no`` and
-    ``running_balance`` are running sums split by posting day.
+    ``running_balance`` are running sums split by posting hour, so a hot
+    account's entries are spread over many window partitions.
     """
     entries = _dated(ledger, *ACCOUNT)
     order = [F.col("posted_at").asc_nulls_first(), F.col("note").asc_nulls_first(),
              F.col("net_change").asc_nulls_first()]
-    out = chunked_running_sum(entries, ACCOUNT, _day(), order,
+    out = chunked_running_sum(entries, ACCOUNT, F.date_trunc("hour", "posted_at"), order,
                               {"entry_no": F.lit(1), "running_balance": F.col("net_change")})
     return out.select(*ACCOUNT, F.col("entry_no").cast("bigint").alias("entry_no"),
                       "posted_at", "net_change",

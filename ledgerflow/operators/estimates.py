@@ -97,32 +97,34 @@ def audit_sample(requests: DataFrame, seed: int, percent: int = 1) -> DataFrame:
     """A reproducible uniform sample of valid requests, ``percent``% per sending
     bank: exactly max(1, ceil(n * percent / 100)) distinct payments each.
 
-    Every payment gets a seeded hash as its random key; the sample is the k
-    smallest keys of its bank.  To avoid sorting whole banks, only payments
-    whose key falls under a generous per-bank threshold are ranked; a bank
-    whose candidates fall short (vanishingly rare) is ranked in full.
+    Every payment gets a seeded 64-bit hash as its random key; the sample is
+    the k smallest keys of its bank (a uniform k-subset).  The k-th key is
+    found without sorting a bank: keys are cut into 65,536 ranges by their top
+    16 bits, range counts (reduced map-side) locate the range holding the
+    k-th key, every range below it is taken whole, and only that one range is
+    ranked.
     """
+    cols = [f.name for f in PAYMENT.fields]
+    key = F.xxhash64(F.lit(seed), F.col("payment_id"))
     population = distinct_requests(valid_payments(requests)).select(
-        *[f.name for f in PAYMENT.fields],
-        F.xxhash64(F.lit(seed), F.col("payment_id")).alias("_key"))
-    sizes = population.groupBy("sender_institution_id").agg(F.count(F.lit(1)).alias("population"))
+        *cols, key.alias("_key"), F.shiftrightunsigned(key, 48).alias("_bucket"))
+    bank = "sender_institution_id"
+    counts = population.groupBy(bank, "_bucket").agg(F.count(F.lit(1)).alias("_nb"))
+    w = Window.partitionBy(bank).orderBy("_bucket")
+    cum = counts.select(
+        bank, "_bucket", "_nb",
+        (F.sum("_nb").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_nb"))
+        .alias("_before"),
+        F.sum("_nb").over(Window.partitionBy(bank)).alias("population"))
     k = F.greatest(F.lit(1), F.ceil(F.col("population") * percent / 100)).cast("bigint")
-    # Keys are uniform over the signed 64-bit range; a fraction f of them lies
-    # below -2^63 + f * 2^64.
-    span, low = F.lit(18446744073709551616.0), F.lit(-9223372036854775808.0)
-    margin = k + F.sqrt(k.cast("double")) * 8 + 16
-    plan = sizes.select("sender_institution_id", "population", k.alias("_k"),
-                        F.least(F.lit(1.0), margin / F.col("population")).alias("_frac"))
-    with_plan = population.join(plan, "sender_institution_id")
-    candidate = F.col("_key").cast("double") <= low + F.col("_frac") * span
-    cands = with_plan.filter(candidate)
-    found = cands.groupBy("sender_institution_id").agg(F.count(F.lit(1)).alias("_c"))
-    short = (plan.join(found, "sender_institution_id", "left")
-             .filter(F.coalesce(F.col("_c"), F.lit(0)) < F.col("_k"))
-             .select("sender_institution_id"))
-    pool = cands.join(short, "sender_institution_id", "left_anti").unionByName(
-        with_plan.join(short, "sender_institution_id", "left_semi"))
-    w = Window.partitionBy("sender_institution_id").orderBy("_key", "payment_id")
-    ranked = pool.withColumn("_rn", F.row_number().over(w))
-    return ranked.filter(F.col("_rn") <= F.col("_k")).select(
-        *[f.name for f in PAYMENT.fields], "population")
+    # One row per bank: the range holding its k-th key and the rank inside it.
+    target = cum.filter((F.col("_before") < k) & (k <= F.col("_before") + F.col("_nb"))).select(
+        bank, "population", F.col("_bucket").alias("_target"),
+        (k - F.col("_before")).alias("_local"))
+    placed = population.join(target, bank)
+    below = placed.filter(F.col("_bucket") < F.col("_target"))
+    edge = placed.filter(F.col("_bucket") == F.col("_target"))
+    ranked = edge.withColumn("_rn", F.row_number().over(
+        Window.partitionBy(bank).orderBy("_key", "payment_id")))
+    picked = ranked.filter(F.col("_rn") <= F.col("_local")).drop("_rn")
+    return below.unionByName(picked).select(*cols, "population")

@@ -221,3 +221,20 @@ def test_daily_replay_matches_brute_force(spark, folder):
     got = {r.payment_id: (r.day, r.seq, r.balance, r.status)
            for r in batch.daily_settlement_replay(spark, path).collect()}
     assert got == want
+
+
+def test_audit_sample_is_the_k_smallest_keys_of_each_bank(spark):
+    path = small("sf0.01")
+    valid = batch.payments.distinct_requests(batch.payments.valid_payments(
+        batch._requests(spark, path)))
+    rows = valid.select("sender_institution_id", "payment_id",
+                        F.xxhash64(F.lit(9), F.col("payment_id")).alias("k")).collect()
+    per_bank = {}
+    for r in rows:
+        per_bank.setdefault(r.sender_institution_id, []).append((r.k % (1 << 64), r.payment_id))
+    want = set()
+    for keys in per_bank.values():
+        keys.sort()
+        want |= {pid for _, pid in keys[:max(1, math.ceil(len(keys) / 100))]}
+    got = {r.payment_id for r in batch.audit_sample(spark, path, seed=9).collect()}
+    assert got == want

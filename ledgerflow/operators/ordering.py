@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerflow.session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -25,6 +27,7 @@ def rank_in_order(df: DataFrame, order: list[Column], name: str = "position") ->
     Each partition's row count gives its offset; one row per partition is the
     only thing gathered, and it is broadcast back with a proven size bound.
     """
+    checkpoint_root(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
     part = F.shiftrightunsigned(F.col("_mid"), 33)

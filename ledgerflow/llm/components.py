@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.session import checkpoint_root
+from ledgerflow.udf import ship_by_value
 
 
 def _to_least(edges: DataFrame) -> DataFrame:
@@ -49,3 +51,28 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
+
+
+def spanning_links(hits: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[tuple]:
+    """Pairs of ``rows`` and ``columns``, enough to keep connected what the hits connect."""
+    left, edges = hits.any(1), []
+    free = hits.any(0)
+    while left.any():
+        frontier = np.flatnonzero(left)[:1]
+        left[frontier] = False
+        while len(frontier):
+            reached = []
+            for i in frontier:
+                new = np.flatnonzero(hits[i] & free)
+                free[new] = False
+                edges += [(rows[i], columns[j]) for j in new]
+                for j in new:
+                    more = np.flatnonzero(hits[:, j] & left)
+                    left[more] = False
+                    edges += [(rows[m], columns[j]) for m in more]
+                    reached += more.tolist()
+            frontier = reached
+    return edges
+
+
+ship_by_value(__name__)

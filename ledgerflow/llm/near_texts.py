@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.components import components
+from ledgerflow.llm.components import components, spanning_links
 from ledgerflow.llm.shingles import mixed, shingle_sets
 from ledgerflow.llm.tasks import slices, texts, whole_row
 from ledgerflow.session import checkpoint_root, work_dir
@@ -51,10 +51,15 @@ def band_hashes(sets: list[np.ndarray], bands: int, rows: int, seed: int = 1) ->
 
 
 _ODD = 0xE7037ED1A0B428DB
+#: Texts of a bucket whose pairs are listed; larger buckets are compared block by block.
+LISTED = 16
+#: Texts in a block.
+BLOCK = 512
+LINKS = "a binary, b binary"
 
 
 def _key() -> Column:
-    return F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+    return F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
 
 
 def _bands(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
@@ -71,7 +76,7 @@ def _bands(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
                     [part["key"].take(pa.array(filled)), listed.cast(pa.list_(pa.int64()))],
                     ["key", "bands"])
 
-    return docs.select(_key().alias("key"), "text").mapInArrow(run, "key string, bands array<long>")
+    return docs.select(_key().alias("key"), "text").mapInArrow(run, "key binary, bands array<long>")
 
 
 def _shingles(texts_by_key: DataFrame, words: int) -> DataFrame:
@@ -83,7 +88,7 @@ def _shingles(texts_by_key: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part["key"], pa.array(sets, pa.binary())],
                                              ["key", "grams"])
 
-    return texts_by_key.select("key", "text").mapInArrow(run, "key string, grams binary")
+    return texts_by_key.select("key", "text").mapInArrow(run, "key binary, grams binary")
 
 
 def _verified(pairs: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
@@ -105,26 +110,71 @@ def _verified(pairs: DataFrame, grams: DataFrame, similarity: float) -> DataFram
 
     return (pairs.join(grams.select(F.col("key").alias("a"), F.col("grams").alias("grams_a")), "a")
             .join(grams.select(F.col("key").alias("b"), F.col("grams").alias("grams_b")), "b")
-            .select("a", "b", "grams_a", "grams_b").mapInArrow(run, "a string, b string"))
-
-
-def _labelled(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """Adds to each bucket row the group that its text has so far."""
-    roots = components(links).withColumnRenamed("node", "key")
-    return (buckets.join(roots, "key", "left")
-            .withColumn("root", F.coalesce("root", "key")))
+            .select("a", "b", "grams_a", "grams_b").mapInArrow(run, LINKS))
+
+
+def _overlaps(guests: list[np.ndarray], hosts: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each guest shares with each host."""
+    vocabulary, columns = np.unique(np.concatenate(guests), return_inverse=True)
+    rows = np.repeat(np.arange(len(guests)), [len(g) for g in guests])
+    values = np.concatenate(hosts)
+    places = np.minimum(np.searchsorted(vocabulary, values), len(vocabulary) - 1)
+    known = vocabulary[places] == values
+    places = places[known]
+    others = np.repeat(np.arange(len(hosts)), [len(h) for h in hosts])[known]
+    shared = np.zeros((len(guests), len(hosts)), np.float32)
+    for start in range(0, len(vocabulary), 8_192):
+        left = np.zeros((len(guests), 8_192), np.float32)
+        right = np.zeros((len(hosts), 8_192), np.float32)
+        own = (columns >= start) & (columns < start + 8_192)
+        left[rows[own], columns[own] - start] = 1
+        own = (places >= start) & (places < start + 8_192)
+        right[others[own], places[own] - start] = 1
+        shared += left @ right.T
+    return shared
+
+
+def _met(members: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
+    """Links in large buckets, of texts outside a bucket's main group with all its texts.
+
+    ``members`` has bucket, key, root and main.  Both sides are cut into blocks, and every
+    two blocks meet in a task, which passes on a spanning part of the links it finds.
+    """
+    sizes = members.groupBy("bucket").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("hosts"),
+        F.ceil(F.count_if(F.expr("root != main")) / BLOCK).cast("int").alias("guests"))
+    rows = members.join(sizes, "bucket").join(grams, "key")
+    block, every = F.xxhash64("key"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    guests = (rows.where("root != main").withColumn("guest", F.pmod(block, "guests").cast("int"))
+              .withColumn("host", every("hosts")).select("bucket", "guest", "host", "key", "grams"))
+    hosts = (rows.withColumn("host", F.pmod(block, "hosts").cast("int"))
+             .withColumn("guest", every("guests")).select("bucket", "guest", "host", "key", "grams"))
+
+    def meet(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        links = []
+        if len(left) and len(right):
+            x, y = ([np.frombuffer(g, np.uint64) for g in side["grams"]] for side in (left, right))
+            same = _overlaps(x, y)
+            total = np.array([len(g) for g in x])[:, None] + np.array([len(g) for g in y])
+            hits = same >= similarity * (total - same)
+            a, b = left["key"].to_numpy(), right["key"].to_numpy()
+            links = [(min(p, q), max(p, q)) for p, q in spanning_links(hits, a, b) if p != q]
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    return (guests.groupBy("bucket", "guest", "host")
+            .cogroup(hosts.toDF(*hosts.columns).groupBy("bucket", "guest", "host"))
+            .applyInPandas(meet, LINKS))
 
 
 def near_groups(docs: DataFrame, similarity: float = 0.8, words: int = 5,
-                recall: float = 0.999, hub_passes: int = 3) -> DataFrame:
+                recall: float = 0.999) -> DataFrame:
     """Groups documents whose sets of ``words``-word n-grams are at least this similar.
 
     ``docs`` needs doc_id and text.  Equal texts are one text from the start.  Distinct
-    texts that share a MinHash band are candidates.  Pairs inside a bucket are not listed:
-    each text is compared on its full n-gram set with one hub of its bucket, a few times
-    with another hub as long as the bucket holds several groups, and last of all every
-    pair of texts of a bucket that still lie in different groups is compared.  So no link
-    between two groups is lost, while a large group needs about one comparison a text.
+    texts that share a MinHash band are candidates.  Each is first compared, on its full
+    n-gram set, with one hub of its bucket.  Where a bucket then still holds several
+    groups, the texts outside its main group are compared with all others in it.  So no
+    link between groups is lost, while a large group needs about one comparison a text.
 
     Returns one row per input row: doc_id, group_id (the smallest doc_id of its group),
     n_links (other rows with the same text, plus the rows of every text it was found
@@ -144,41 +194,42 @@ def near_groups(docs: DataFrame, similarity: float = 0.8, words: int = 5,
     sketches = _bands(docs, words, bands, rows).groupBy("key").agg(F.first("bands").alias("bands"))
     placed = sketches.select("key", F.posexplode("bands").alias("band", "value"))
     shared = placed.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = stored(placed.join(shared.drop("n"), ["band", "value"])
-                     .select("key", F.xxhash64("band", "value").alias("bucket")), "buckets")
+    buckets = stored(placed.join(shared, ["band", "value"])
+                     .select("key", F.xxhash64("band", "value").alias("bucket"), "n"), "members")
+    # The text that edited copies come from shares more bands with them than they do with
+    # each other, so the text with the most company makes the best hub.
+    company = buckets.groupBy("key").agg(F.sum("n").alias("company"))
+    buckets = stored(buckets.drop("n").join(company, "key"), "buckets")
     wanted = buckets.select("key").distinct()
     candidates = (docs.select(_key().alias("key"), "text").join(wanted, "key", "left_semi")
                   .groupBy("key").agg(F.first("text").alias("text")))
     grams = stored(_shingles(candidates, words), "grams")
 
-    links, tried = [], []
-    grouped = buckets.withColumn("root", F.col("key"))
-    for turn in range(hub_passes + 1):
-        if turn:
-            known = reduce(DataFrame.union, links)
-            grouped = _labelled(buckets, known)
-            mixed_up = (grouped.groupBy("bucket")
-                        .agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                        .where("low != high").select("bucket"))
-            grouped = stored(grouped.join(mixed_up, "bucket"), f"open-{turn}")
-        if turn < hub_passes:
-            order = F.struct(F.xxhash64("key", F.lit(turn)), "key", "root")
-            hubs = grouped.groupBy("bucket").agg(F.min(order).alias("hub"))
-            pairs = grouped.join(hubs, "bucket").select(
-                "key", "root", F.col("hub.key").alias("other"), F.col("hub.root").alias("other_root"))
-        else:
-            others = grouped.select("bucket", F.col("key").alias("other"),
-                                    F.col("root").alias("other_root"))
-            pairs = grouped.join(others, "bucket").where("key < other")
-        pairs = (pairs.where("root != other_root")
-                 .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
-                 .distinct())
-        for old in tried:
-            pairs = pairs.join(old, ["a", "b"], "left_anti")
-        pairs = stored(pairs, f"pairs-{turn}")
-        tried.append(pairs)
-        links.append(stored(_verified(pairs, grams, similarity), f"links-{turn}"))
-    found = reduce(DataFrame.union, links)
+    # First every text meets the hub of its bucket.
+    hubs = buckets.groupBy("bucket").agg(
+        F.min(F.struct((-F.col("company")).alias("first"), "key")).alias("hub"))
+    pairs = (buckets.join(hubs, "bucket").where("key != hub.key")
+             .select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b"))
+             .distinct())
+    links = stored(_verified(pairs, grams, similarity), "hub-links")
+
+    # Then the texts of buckets that still hold several groups meet each other.
+    roots = components(links).withColumnRenamed("node", "key")
+    grouped = (buckets.drop("company").join(roots, "key", "left")
+               .withColumn("root", F.coalesce("root", "key")))
+    parts = grouped.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    mains = (parts.groupBy("bucket").agg(
+        F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("texts"),
+        F.count(F.lit(1)).alias("groups")).where("groups > 1 AND texts > 2")
+        .select("bucket", "texts", F.col("main.root").alias("main")))
+    grouped = stored(grouped.join(mains, "bucket"), "open")
+    small = grouped.where(F.col("texts") <= LISTED).alias("l")
+    pairs = (small.join(small.alias("r"), F.expr(
+        "l.bucket = r.bucket AND l.key < r.key AND l.root != r.root"))
+        .select(F.col("l.key").alias("a"), F.col("r.key").alias("b")).distinct())
+    more = _verified(pairs, grams, similarity).union(
+        _met(grouped.where(F.col("texts") > LISTED), grams, similarity))
+    found = links.union(stored(more, "links")).distinct()
 
     members = docs.select("doc_id", _key().alias("text_key"))
     sizes = members.groupBy("text_key").agg(F.count(F.lit(1)).alias("size"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from ledgerflow.llm.components import components
+from ledgerflow.llm.components import components, spanning_links
 from ledgerflow.session import work_dir
 from ledgerflow.udf import ship_by_value
 
@@ -85,28 +85,6 @@ def _unit(vectors) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _forest(hits: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[tuple]:
-    """Enough of the hits to keep connected what they connect."""
-    left, edges = hits.any(1), []
-    free = hits.any(0)
-    while left.any():
-        frontier = np.flatnonzero(left)[:1]
-        left[frontier] = False
-        while len(frontier):
-            reached = []
-            for i in frontier:
-                new = np.flatnonzero(hits[i] & free)
-                free[new] = False
-                edges += [(rows[i], columns[j]) for j in new]
-                for j in new:
-                    more = np.flatnonzero(hits[:, j] & left)
-                    left[more] = False
-                    edges += [(rows[m], columns[j]) for m in more]
-                    reached += more.tolist()
-            frontier = reached
-    return edges
-
-
 def near_vectors(vectors: DataFrame, similarity: float = 0.93, recall: float = 0.999,
                  max_sample: int = 20_000, cell_rows: int = 4_096) -> DataFrame:
     """Links vectors of equal label whose cosine is at least ``similarity``.
@@ -231,7 +209,7 @@ def _compared(placed: DataFrame, hosts: DataFrame, similarity: float) -> DataFra
                 single = hits & ~back[:, guests["home"].to_numpy()[i:i + 1_024]].T
                 other = guests["weight"].to_numpy()[i:i + 1_024] @ single
                 made += [(n, None, int(c)) for n, c in zip(b, other, strict=True) if c]
-                made += [(n, m, 0) for n, m in _forest(hits, rows, b)]
+                made += [(n, m, 0) for n, m in spanning_links(hits, rows, b)]
         return pd.DataFrame({"node": pd.Series([m[0] for m in made], dtype="int64"),
                              "other": pd.array([m[1] for m in made], dtype="Int64"),
                              "links": pd.Series([m[2] for m in made], dtype="int64")})

@@ -66,7 +66,7 @@ class BytePairEncoder:
     """Encodes texts to ids and ids back to bytes by a table of token ranks."""
 
     #: Distinct pieces whose ids are remembered; beyond it the memory starts anew.
-    REMEMBERED = 400_000
+    REMEMBERED = 200_000
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.pattern = pattern

@@ -25,7 +25,7 @@ from ledgerflow.udf import ship_by_value
 
 BACKOFF = 0.4
 #: Text bytes of a slice; its documents are numbered with 16 bits.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _PACKED = "part int, slice long, pairs binary, owners binary, counts binary"
 
@@ -55,7 +55,7 @@ def _slices_of_pairs(docs: DataFrame, encoder, parts: int) -> DataFrame:
                      for p in (whole.slice(i, 65_536) for i in range(0, whole.num_rows, 65_536))):
             name, found = random.getrandbits(62), []
             ids = []
-            for some in slices(part, "text"):
+            for some in slices(part, "text", 1 << 20):
                 ids += coder.encode(texts(some, "text"))
             for owner, row in enumerate(ids):
                 row = row.astype(np.uint32)
@@ -135,8 +135,7 @@ def backoff_scores(docs: DataFrame, ranks: dict[bytes, int], parts: int | None =
     if max(ranks.values()) >= 1 << 16:
         raise ValueError("pairs are packed into 32 bits; the vocabulary may have 65,536 tokens")
     parts = parts or max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    (_slices_of_pairs(docs, encoder, parts).write.option("compression", "zstd")
-     .parquet(f"{folder}/pairs"))
+    _slices_of_pairs(docs, encoder, parts).write.parquet(f"{folder}/pairs")
     packed, size = spark.read.parquet(f"{folder}/pairs"), max(ranks.values()) + 1
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

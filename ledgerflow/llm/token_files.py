@@ -8,6 +8,7 @@ boundary quick to find.
 
 from __future__ import annotations
 
+import json
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -116,29 +117,58 @@ class TokenFile:
         return self.read(self.bounds.select(i), self.bounds.select(i + 1))
 
 
+def word_rules(tokenizer_json: str) -> str:
+    """A tokenizer's definition without the step that evens out white space.
+
+    Words hold next to none, and what they hold is dropped anyway; the step costs a
+    regular expression search over every word.
+    """
+    rules = json.loads(tokenizer_json)
+    steps = (rules.get("normalizer") or {}).get("normalizers", [])
+    steps[:] = [s for s in steps if s.get("pattern") != {"Regex": "\\s+"}]
+    return json.dumps(rules)
+
+
 class WordCache:
     """Encodes texts with the tokenizers library, each distinct word once.
 
-    Text is cut at spaces and line feeds.  The tokenizer must drop white space and treat
-    what stands between it by itself, as word-end vocabularies do; the joined ids are then
-    those of the whole text.
+    Text is cut at spaces and line feeds, with A-Z in lower case.  The tokenizer must
+    ignore case, drop white space and treat what stands between it by itself, as word-end
+    vocabularies do; the joined ids are then those of the whole text.  New words go to the library as one text with a mark between
+    them, which costs far less than a call for each.
     """
 
-    REMEMBERED = 500_000
+    REMEMBERED = 600_000
+    TOGETHER = 2_000
 
     def __init__(self, tokenizer: Tokenizer, width: int):
-        self.tokenizer, self.kind = tokenizer, f"<u{width}"
+        self.tokenizer, self.kind, self.width = tokenizer, f"<u{width}", width
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        #: A character that is a token of its own wherever it stands alone.
+        self.mark = next(c for c in "|~^`§" if len(self._ids(c)) == 1)
+        self.mark_id = int(self._ids(self.mark)[0])
+
+    def _ids(self, text: str) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found[0].ids, self.kind)
+
+    def _learn(self, words: list[bytes]) -> None:
+        mark = self.mark.encode()
+        plain = [w for w in words if mark not in w]
+        self.known.update((w, self._ids(w.decode()).tobytes()) for w in words if mark in w)
+        for start in range(0, len(plain), self.TOGETHER):
+            some = plain[start:start + self.TOGETHER]
+            ids = self._ids((b" " + mark + b" ").join([*some, b""]).decode())
+            ends = (np.flatnonzero(ids == self.mark_id) * self.width).tolist()
+            raw, begins = ids.tobytes(), [0, *(end + self.width for end in ends)]
+            self.known.update((w, raw[a:b]) for w, a, b in zip(some, begins, ends, strict=False))
 
     def encode(self, batch: list[str]) -> list[bytes]:
-        words = [text.replace("\n", " ").split(" ") for text in batch]
+        words = [text.encode().lower().replace(b"\n", b" ").split(b" ") for text in batch]
         if len(self.known) > self.REMEMBERED:
             self.known = {}
-        new = list(set().union(*words).difference(self.known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (np.array(x.ids, self.kind).tobytes() for x in found),
-                              strict=True))
+        self._learn(list(set().union(*words).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
@@ -151,14 +181,14 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
     stored, so no file is written twice by a later loss of executors.
     """
     with open(tokenizer_json, encoding="utf-8") as file:
-        rules = docs.sparkSession.sparkContext.broadcast(file.read())
+        rules = docs.sparkSession.sparkContext.broadcast(word_rules(file.read()))
     width = 2 if Tokenizer.from_str(rules.value).get_vocab_size() <= 1 << 16 > end_id else 4
     ending = np.array([end_id], f"<u{width}").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordCache(Tokenizer.from_str(rules.value), width)
         doc_ids, lengths, ids = [], [], []
-        for part in (part for batch in batches for part in slices(batch, "text")):
+        for part in (p for batch in batches for p in slices(batch, "text", 2 << 20)):
             encoded = [x + ending for x in words.encode(texts(part, "text"))]
             doc_ids += part["doc_id"].to_pylist()
             lengths += [len(x) // width for x in encoded]

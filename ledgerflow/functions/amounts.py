@@ -54,10 +54,19 @@ def parse_whole_dollars(c: Column | str) -> Column:
 
 def parse_epoch_seconds(c: Column | str) -> Column:
     """Epoch seconds as text (fraction and exponent allowed) to a timestamp,
-    rounded to the nearest microsecond; NULL if unreadable."""
-    seconds = _number_text(c).try_cast("decimal(38,6)")
-    micros = (seconds * F.lit(1000000)).try_cast("bigint")
-    return F.timestamp_micros(micros)
+    rounded to the nearest microsecond; NULL if unreadable or not in the years 1 to 9999."""
+    seconds = _in_calendar(_number_text(c).try_cast("decimal(38,6)"))
+    return F.timestamp_micros((seconds * F.lit(1000000)).cast("bigint"))
+
+
+def epoch_timestamp(seconds: Column | str) -> Column:
+    """Whole epoch seconds to a timestamp; NULL if not in the years 1 to 9999."""
+    return F.timestamp_seconds(_in_calendar(_col(seconds)))
+
+
+def _in_calendar(seconds: Column) -> Column:
+    """Epoch seconds that later arithmetic on times can hold, otherwise NULL."""
+    return F.when((seconds >= F.lit(-62_135_596_800)) & (seconds < F.lit(253_402_300_799)), seconds)
 
 
 def amount_text(c: Column | str) -> Column:

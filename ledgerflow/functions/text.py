@@ -21,6 +21,12 @@ def epoch_text(ts: Column | str) -> Column:
                            F.pmod(micros, F.lit(1000000)))
 
 
+def utc_day(ts: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000))
+    return F.date_from_unix_date(days.cast("int"))
+
+
 def starts_with(c: Column | str, prefix: str) -> Column:
     """Case-sensitive prefix test; NULL text gives false."""
     return F.coalesce(_col(c).startswith(prefix), F.lit(False))

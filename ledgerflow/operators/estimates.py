@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerflow.functions import starts_with
+from ledgerflow.functions import starts_with, utc_day
 from ledgerflow.operators.ledger import credit_prefix
 from ledgerflow.operators.payments import distinct_requests, valid_payments
 from ledgerflow.schemas import ACCOUNT, PAYMENT, TOTAL
@@ -25,7 +25,7 @@ def approx_active_senders(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     senders = requests.filter(F.col("sender_institution_id").isNotNull()
                               & F.col("sender_user_id").isNotNull())
-    return senders.groupBy("sender_institution_id", F.to_date("sent_at").alias("day")).agg(
+    return senders.groupBy("sender_institution_id", utc_day("sent_at").alias("day")).agg(
         F.approx_count_distinct("sender_user_id", rsd).cast("bigint").alias("senders"))
 
 

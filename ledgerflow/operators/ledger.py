@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import epoch_text, parse_cents, parse_whole_dollars
+from ledgerflow.functions import (epoch_text, epoch_timestamp, parse_cents,
+                                   parse_whole_dollars)
 from ledgerflow.schemas import LEDGER
 
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
@@ -36,7 +37,7 @@ def normalize(raw: DataFrame, whole_dollars: bool = False) -> DataFrame:
     amount = parse_whole_dollars("net_change") if whole_dollars else parse_cents("net_change")
     return raw.select(
         "institution_id", "user_id", amount.alias("net_change"),
-        F.timestamp_seconds(F.col("posted_epoch")).alias("posted_at"), "note")
+        epoch_timestamp("posted_epoch").alias("posted_at"), "note")
 
 
 def debit_entries(accepted: DataFrame, network: str = NETWORK,

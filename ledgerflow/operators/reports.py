@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerflow.functions import starts_with
+from ledgerflow.functions import starts_with, utc_day
 from ledgerflow.operators.ledger import credit_prefix, debit_prefix
 from ledgerflow.operators.ordering import chunked_running_sum
 from ledgerflow.schemas import ACCOUNT, TOTAL
@@ -26,7 +26,7 @@ def _zero() -> Column:
 
 
 def _day(c: str = "posted_at") -> Column:
-    return F.to_date(F.col(c))
+    return utc_day(F.col(c))
 
 
 def _dated(ledger: DataFrame, *keys: str) -> DataFrame:
@@ -119,7 +119,7 @@ def _per_second_running(entries: DataFrame, keys: list[str]) -> DataFrame:
     """
     seconds = entries.groupBy(*keys, F.date_trunc("second", "posted_at").alias("second")).agg(
         F.sum(F.coalesce(F.col("net_change"), _zero())).alias("_net"))
-    return chunked_running_sum(seconds, keys, F.to_date("second"), [F.col("second")],
+    return chunked_running_sum(seconds, keys, utc_day("second"), [F.col("second")],
                                {"running": F.col("_net")})
 
 
@@ -127,7 +127,7 @@ def intraday_liquidity_low(ledger: DataFrame) -> DataFrame:
     """Each bank's lowest running liquidity within each day, the earliest second
     it was reached, and the closing liquidity of the day."""
     running = _per_second_running(_dated(ledger, "institution_id"), ["institution_id"])
-    daily = running.groupBy("institution_id", F.to_date("second").alias("day")).agg(
+    daily = running.groupBy("institution_id", utc_day("second").alias("day")).agg(
         F.min(F.struct("running", "second")).alias("_low"),
         F.max_by("running", "second").alias("closing_balance"))
     return daily.select("institution_id", "day",
@@ -206,7 +206,7 @@ def dormant_accounts(ledger: DataFrame, as_of: dt.datetime | str | None = None,
     """Funded accounts with no activity in the ``idle`` period before ``as_of``
     (default: the latest posting time in the ledger)."""
     entries = _dated(ledger, *ACCOUNT)
-    as_of_col = (entries.select(F.max("posted_at")).scalar() if as_of is None
+    as_of_col = (ledger.select(F.max("posted_at")).scalar() if as_of is None
                  else F.lit(as_of).cast("timestamp"))
     seen = entries.filter(F.col("posted_at") <= as_of_col)
     per_account = seen.groupBy(*ACCOUNT).agg(F.max("posted_at").alias("last_activity"),

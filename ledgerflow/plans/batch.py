@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import (admission, audit, balances, estimates, ledger, messages,
                                   payments, reports, settlement)
 from ledgerflow.schemas import SENDER
+from ledgerflow.session import work_dir
 from ledgerflow.sources import tables
 
 HOT_INSTITUTION = "0007"
@@ -41,7 +42,12 @@ def payment_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payments.validate(_requests(spark, data_dir))
+    """Valid requests; the rejected ones are kept, with their reason, in a quarantine
+    folder of this run."""
+    requests = _requests(spark, data_dir)
+    payments.rejected_payments(requests).write.parquet(
+        f"{work_dir(spark, 'validation')}/quarantine")
+    return payments.validate(requests)
 
 
 def payment_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +257,6 @@ def compact_ledger_table(spark: SparkSession, table: str, cutoff) -> DataFrame:
 def ledger_compaction(spark: SparkSession, data_dir: str,
                       cutoff: dt.datetime = dt.datetime(2026, 3, 25, tzinfo=UTC)) -> DataFrame:
     """The typed ledger stored as a versioned table, then replaced by its compaction."""
-    from ledgerflow.session import work_dir
     from ledgerflow.sources import versioned
     table = f"{work_dir(spark, 'ledger-table')}/ledger"
     versioned.write_version(typed_ledger(spark, data_dir), table, 0)
@@ -280,7 +285,6 @@ def _submitted(spark, data_dir, post_credits: bool):
     """Run the batch through ``submission`` into fresh folders: the ledger store
     starts with the typed ledger; returns (layout, typed ledger, decisions)."""
     from ledgerflow.plans.submission import submit_batch
-    from ledgerflow.session import work_dir
     from ledgerflow.sources import stores
     from ledgerflow.streaming.pipeline import HubLayout
     reqs, cancels, typed = _inputs(spark, data_dir)

@@ -144,9 +144,11 @@ def ledger_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RAW_LEDGER).parquet(f"{work}/out")
 
 
-def _monitor_result(spark, work, query) -> DataFrame:
+def _monitor_result(spark, work, query, result: DataFrame) -> DataFrame:
+    """The table that a monitor of ``result`` left; empty if there was nothing to read."""
     query.awaitTermination()
-    return versioned.read_latest(spark, f"{work}/table")
+    found = versioned.read_latest(spark, f"{work}/table")
+    return spark.createDataFrame([], result.schema) if found is None else found
 
 
 def user_balance_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +156,8 @@ def user_balance_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = ledger.normalize(_ledger_stream(spark, data_dir))
     with sized(spark):
         q = jobs.start_user_monitor(typed, f"{work}/table", f"{work}/checkpoint", ONCE)
-    return _monitor_result(spark, work, q).orderBy(*jobs.user_balance_order())
+    return _monitor_result(spark, work, q, balances.user_balances(typed)).orderBy(
+        *jobs.user_balance_order())
 
 
 def liquidity_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +165,8 @@ def liquidity_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = ledger.normalize(_ledger_stream(spark, data_dir))
     with sized(spark):
         q = jobs.start_liquidity_monitor(typed, f"{work}/table", f"{work}/checkpoint", ONCE)
-    return _monitor_result(spark, work, q).orderBy(F.col("institution_id").asc_nulls_first())
+    return _monitor_result(spark, work, q, balances.institution_liquidity(typed)).orderBy(
+        F.col("institution_id").asc_nulls_first())
 
 
 def monitor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,15 +176,15 @@ def monitor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     with sized(spark):
         q = jobs.monitor(balances.institution_liquidity(typed), f"{work}/table",
                          f"{work}/checkpoint", ONCE)
-    return _monitor_result(spark, work, q)
+    return _monitor_result(spark, work, q, balances.institution_liquidity(typed))
 
 
 def balance_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "balance-upsert")
     typed = ledger.normalize(_ledger_stream(spark, data_dir))
-    jobs.start_balance_upsert(typed, f"{work}/table", f"{work}/checkpoint",
-                              ONCE).awaitTermination()
-    return versioned.read_latest(spark, f"{work}/table")
+    merged = jobs.start_balance_upsert(typed, f"{work}/table", f"{work}/checkpoint",
+                              ONCE)
+    return _monitor_result(spark, work, merged, balances.user_balances(typed))
 
 
 def hourly_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +192,7 @@ def hourly_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     hub = stores.read_topics(spark, hub_dump(data_dir), topics=[messages.HUB_TOPIC])
     with sized(spark):
         q = jobs.monitor(jobs.hourly_volume(hub), f"{work}/table", f"{work}/checkpoint", ONCE)
-    return _monitor_result(spark, work, q)
+    return _monitor_result(spark, work, q, jobs.hourly_volume(hub))
 
 
 def stream_funds_check(spark: SparkSession, data_dir: str) -> DataFrame:

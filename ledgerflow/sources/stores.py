@@ -10,22 +10,46 @@ writers' subfolders, each read under a declared schema.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerflow.schemas import LEDGER, RAW_LEDGER, TOPIC_RECORD
+from ledgerflow.sources.tables import open_files
 
 TOPIC_COLUMNS = [f.name for f in TOPIC_RECORD.fields]
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
 # Partition column of the ledger store.  A prefix keeps '' and NULL bank ids
 # apart, which a plain partition value would merge.
 BANK_PART = "bank_part"
+TOPIC_PART = "topic_part"
+# Longest text, in bytes, that names a folder itself; a longer one is replaced by its hash,
+# since file systems refuse long names.
+_LONGEST_NAME = 60
+
+
+def _part(text: Column) -> Column:
+    """A short, safe partition value for any text; NULL stays NULL."""
+    return F.when(F.octet_length(text) <= _LONGEST_NAME, F.concat(F.lit("b"), text)).when(
+        text.isNotNull(), F.concat(F.lit("h"), F.md5(text.cast("binary"))))
+
+
+def _part_name(text: str) -> str:
+    """What ``_part`` gives for a known text."""
+    raw = text.encode()
+    return f"b{text}" if len(raw) <= _LONGEST_NAME else f"h{hashlib.md5(raw).hexdigest()}"
+
+
+def _gathered(rows: DataFrame, part: str) -> DataFrame:
+    """Brings the rows of a partition together before they are written, so that the number
+    of files follows the data and not the number of tasks; a large partition is split."""
+    return rows.hint("rebalance", F.col(part))
 
 
 def _list_subfolders(spark: SparkSession, path: str) -> list[str]:
@@ -93,10 +117,10 @@ def _topic_filter(df: DataFrame, topics: list[str] | None, prefix: str | None) -
     return df if cond is None else df.filter(cond)
 
 
-# Topic-partitioned folders are read with the partition column last, where the
-# file source places it.
-_PARTITIONED_TOPIC_RECORD = StructType([f for f in TOPIC_RECORD.fields if f.name != "topic"]
-                                       + [TOPIC_RECORD["topic"]])
+# Topic stores keep the topic as data and are partitioned by a short form of it, which the
+# file source places last.
+_PARTITIONED_TOPIC_RECORD = StructType([*TOPIC_RECORD.fields,
+                                        StructField(TOPIC_PART, StringType())])
 
 
 def _file_readers(spark: SparkSession, store: TopicStore, streaming: bool,
@@ -109,10 +133,9 @@ def _file_readers(spark: SparkSession, store: TopicStore, streaming: bool,
             r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return r
     if store.single:
-        r = reader()
         if store.dump_glob:
-            r = r.option("pathGlobFilter", store.dump_glob)
-        return [r.parquet(store.location)]
+            return [open_files(spark, reader(), store.location, store.dump_glob)]
+        return [reader().parquet(store.location)]
     return [reader().parquet(p) for p in _list_subfolders(spark, store.location)]
 
 
@@ -146,6 +169,9 @@ def read_topics(spark: SparkSession, store: TopicStore, topics: list[str] | None
     frames = _file_readers(spark, store, streaming, max_files_per_trigger)
     if not frames:
         raise FileNotFoundError(f"no topic data under {store.location}")
+    if topics is not None and prefix is None and not store.dump_glob:
+        parts = [_part_name(t) for t in topics]
+        frames = [f.filter(F.col(TOPIC_PART).isin(parts)) for f in frames]
     return _topic_filter(_union(frames).select(*TOPIC_COLUMNS), topics, prefix)
 
 
@@ -154,9 +180,12 @@ def write_topics(records: DataFrame, store: TopicStore, checkpoint: str, writer:
     """Append each streamed row (``topic, value, record_time``) to the topic it names.
 
     The file sink is checkpointed and exactly-once; its output is partitioned
-    by topic, so 'institutionId_0003' and 'institutionId_00003' stay apart.
+    by topic, so 'institutionId_0003' and 'institutionId_00003' stay apart.  A topic may
+    be any text, however long.
     """
     out = records.select("topic", "value", "record_time")
+    if store.format != "kafka":
+        out = out.withColumn(TOPIC_PART, _part(F.col("topic")))
     w = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         w = w.queryName(query_name)
@@ -164,17 +193,23 @@ def write_topics(records: DataFrame, store: TopicStore, checkpoint: str, writer:
         w = w.trigger(**trigger)
     if store.format == "kafka":
         return w.format("kafka").options(**store.options).start()
-    return (w.format("parquet").partitionBy("topic")
+    return (w.format("parquet").partitionBy(TOPIC_PART)
             .option("path", store.writer_path(writer)).start())
 
 
-def publish(records: DataFrame, store: TopicStore, writer: str = "publish") -> None:
-    """Batch append of ``topic, value, record_time`` rows to their topics."""
+def publish(records: DataFrame, store: TopicStore, writer: str = "publish",
+            mode: str = "append") -> None:
+    """Batch write of ``topic, value, record_time`` rows to their topics.
+
+    With ``mode="overwrite"`` a file store replaces what ``writer`` wrote before, which
+    makes a repeated batch harmless; Kafka only appends.
+    """
     out = records.select("topic", "value", "record_time")
     if store.format == "kafka":
         out.write.format("kafka").options(**store.options).save()
         return
-    out.write.mode("append").partitionBy("topic").parquet(store.writer_path(writer))
+    (_gathered(out.withColumn(TOPIC_PART, _part(F.col("topic"))), TOPIC_PART)
+     .write.mode(mode).partitionBy(TOPIC_PART).parquet(store.writer_path(writer)))
 
 
 @dataclass
@@ -204,13 +239,13 @@ class LedgerStore:
 
 def _with_bank_part(entries: DataFrame) -> DataFrame:
     return entries.select(*LEDGER_COLUMNS,
-                          F.concat(F.lit("b"), F.col("institution_id")).alias(BANK_PART))
+                          _part(F.col("institution_id")).alias(BANK_PART))
 
 
 def _bank_filter(df: DataFrame, institution: str | None) -> DataFrame:
     if institution is None:
         return df
-    return df.filter((F.col(BANK_PART) == F.lit("b" + institution))
+    return df.filter((F.col(BANK_PART) == F.lit(_part_name(institution)))
                      & (F.col("institution_id") == F.lit(institution)))
 
 
@@ -239,14 +274,15 @@ def read_ledger(spark: SparkSession, store: LedgerStore, institution: str | None
 
 def append_ledger(entries: DataFrame, store: LedgerStore) -> None:
     """Batch append of typed entries, partitioned by bank."""
-    (_with_bank_part(entries).write.mode("append").partitionBy(BANK_PART)
+    (_gathered(_with_bank_part(entries), BANK_PART).write.mode("append").partitionBy(BANK_PART)
      .parquet(store.batch_path))
 
 
 def write_ledger_batch(entries: DataFrame, path: str) -> None:
     """Write typed entries to ``path`` (replacing it), partitioned by bank; used
     for per-micro-batch folders inside a writer's folder."""
-    _with_bank_part(entries).write.mode("overwrite").partitionBy(BANK_PART).parquet(path)
+    (_gathered(_with_bank_part(entries), BANK_PART).write.mode("overwrite")
+     .partitionBy(BANK_PART).parquet(path))
 
 
 def write_ledger(entries: DataFrame, store: LedgerStore, checkpoint: str, writer: str,
@@ -268,4 +304,4 @@ def read_raw_ledger(spark: SparkSession, folder: str, file_name: str,
     r = (spark.readStream if streaming else spark.read).schema(RAW_LEDGER)
     if streaming and max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.option("pathGlobFilter", file_name).parquet(folder.rstrip("/"))
+    return open_files(spark, r, folder, file_name)

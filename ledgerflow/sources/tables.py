@@ -16,6 +16,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def open_files(spark: SparkSession, reader, folder: str, name: str) -> DataFrame:
+    """Opens ``name`` inside ``folder`` with a batch or streaming reader.
+
+    A streaming file source watches a folder.  If ``name`` is a folder itself, a table of
+    many files, that one is watched; otherwise ``folder`` is, and only files that match
+    ``name`` (which may be a pattern) are let through.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name.replace('*', '_')}")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if "*" not in name and files.exists(path) and files.getFileStatus(path).isDirectory():
+        return reader.parquet(f"{folder.rstrip('/')}/{name}")
+    return reader.option("pathGlobFilter", name).parquet(folder.rstrip("/"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of one raw table under its declared schema."""
     reader = spark.read
@@ -28,14 +43,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one raw table: every existing file, then new ones.
 
-    The file source watches a folder, so the table's folder is watched and
-    only its own file name is let through.
+    The table may be one file or a folder of files.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return (reader.option("pathGlobFilter", f"{name}.parquet")
-            .parquet(data_dir.rstrip("/")))
+    return open_files(spark, reader, data_dir, f"{name}.parquet")
 
 
 def read_ledger_entries(spark, data_dir):

@@ -197,8 +197,14 @@ def monitor(aggregate: DataFrame, sink: str | None = None, checkpoint: str | Non
     if sink is None:
         return w.format("console").option("truncate", "false").start()
 
+    written: list[int] = []
+
     def emit(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_version(batch, sink, batch_id)
+        # Not the batch id: it starts again at 0 when a monitor restarts without a checkpoint.
+        versions = versioned.committed_versions(batch.sparkSession, sink)
+        written.append(versions[-1] + 1 if versions else 0)
+        versioned.write_version(batch, sink, written[-1])
+        versioned.drop_versions(batch.sparkSession, sink, written)
 
     return w.foreachBatch(emit).start()
 
@@ -248,6 +254,8 @@ def start_balance_upsert(ledger_stream: DataFrame, table: str, checkpoint: str,
     replayed batch finds its version committed and does nothing, so the
     table is idempotent; its size follows the number of accounts.
     """
+    written: list[int] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch_id in versioned.committed_versions(spark, table):
@@ -259,6 +267,8 @@ def start_balance_upsert(ledger_stream: DataFrame, table: str, checkpoint: str,
                 F.sum("balance").cast(TOTAL).alias("balance"),
                 F.max("last_activity").alias("last_activity")))
         versioned.write_version(merged, table, batch_id)
+        written.append(batch_id)
+        versioned.drop_versions(spark, table, written)
 
     w = (ledger_stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
          .foreachBatch(merge))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.byte_pairs import BytePairEncoder
-from ledgerflow.llm.tasks import shared, slices, texts
+from ledgerflow.llm.tasks import release_memory, shared, slices, texts
 from ledgerflow.session import work_dir
 from ledgerflow.udf import ship_by_value
 
@@ -79,6 +79,8 @@ def _slices_of_pairs(docs: DataFrame, encoder, parts: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
                 ("part", pa.int32()), ("slice", pa.int64()), ("pairs", pa.binary()),
                 ("owners", pa.binary()), ("counts", pa.binary())]))
+        del coder
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, _PACKED)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import pickle
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -49,6 +51,18 @@ def texts(batch: pa.RecordBatch, column: str) -> list[str]:
     return [x or "" for x in batch[column].to_pylist()]
 
 
+def release_memory() -> None:
+    """Hands memory that a task has freed back to the system.
+
+    Python workers live on between tasks; what they keep is missing to later stages.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def shared(spark: SparkSession, value: Any) -> Callable[[], Any]:
     """Broadcasts an object of this package; tasks call the result to get their copy.
 

@@ -139,36 +139,46 @@ class WordCache:
     """
 
     REMEMBERED = 600_000
-    TOGETHER = 2_000
+    TOGETHER = 200
 
-    def __init__(self, tokenizer: Tokenizer, width: int):
-        self.tokenizer, self.kind, self.width = tokenizer, f"<u{width}", width
+    def __init__(self, rules: str, width: int):
+        self.kind, self.width = f"<u{width}", width
+        self.tokenizer = Tokenizer.from_str(rules)
         self.tokenizer.encode_special_tokens = True
+        self.normalizer = self.tokenizer.normalizer
         self.known: dict[bytes, bytes] = {}
         #: A character that is a token of its own wherever it stands alone.
-        self.mark = next(c for c in "|~^`§" if len(self._ids(c)) == 1)
-        self.mark_id = int(self._ids(self.mark)[0])
+        self.mark = next(c for c in "|~^`" if len(self._ids(c)) == 1).encode()
+        self.mark_id = int(self._ids(self.mark.decode())[0])
 
     def _ids(self, text: str) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found[0].ids, self.kind)
 
-    def _learn(self, words: list[bytes]) -> None:
-        mark = self.mark.encode()
-        plain = [w for w in words if mark not in w]
-        self.known.update((w, self._ids(w.decode()).tobytes()) for w in words if mark in w)
-        for start in range(0, len(plain), self.TOGETHER):
-            some = plain[start:start + self.TOGETHER]
-            ids = self._ids((b" " + mark + b" ").join([*some, b""]).decode())
-            ends = (np.flatnonzero(ids == self.mark_id) * self.width).tolist()
-            raw, begins = ids.tobytes(), [0, *(end + self.width for end in ends)]
-            self.known.update((w, raw[a:b]) for w, a, b in zip(some, begins, ends, strict=False))
+    def _learn(self, words: set[bytes]) -> None:
+        marked = [w for w in words if self.mark in w]
+        self.known.update((w, self._ids(w.decode()).tobytes()) for w in marked)
+        words.difference_update(marked)
+        plain = [w for w in words if w.isascii()]
+        words.difference_update(plain)
+        between = b" " + self.mark + b" "
+        # Words in lower-case ASCII are normal already and can skip that step.
+        for normalizer, group in ((None, plain), (self.normalizer, list(words))):
+            self.tokenizer.normalizer = normalizer
+            for start in range(0, len(group), self.TOGETHER):
+                some = group[start:start + self.TOGETHER]
+                ids = self._ids((between.join(some) + between).decode())
+                ends = (np.flatnonzero(ids == self.mark_id) * self.width).tolist()
+                begins = [0, *[end + self.width for end in ends]]
+                raw = ids.tobytes()
+                self.known.update(zip(some, [raw[a:b] for a, b in zip(begins, ends, strict=False)],
+                                      strict=True))
 
     def encode(self, batch: list[str]) -> list[bytes]:
         words = [text.encode().lower().replace(b"\n", b" ").split(b" ") for text in batch]
         if len(self.known) > self.REMEMBERED:
             self.known = {}
-        self._learn(list(set().union(*words).difference(self.known)))
+        self._learn(set().union(*words).difference(self.known))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
@@ -186,7 +196,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
     ending = np.array([end_id], f"<u{width}").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordCache(Tokenizer.from_str(rules.value), width)
+        words = WordCache(rules.value, width)
         doc_ids, lengths, ids = [], [], []
         for part in (p for batch in batches for p in slices(batch, "text", 2 << 20)):
             encoded = [x + ending for x in words.encode(texts(part, "text"))]

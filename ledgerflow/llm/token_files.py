@@ -134,39 +134,41 @@ class WordCache:
 
     Text is cut at spaces and line feeds, with A-Z in lower case.  The tokenizer must
     ignore case, drop white space and treat what stands between it by itself, as word-end
-    vocabularies do; the joined ids are then those of the whole text.  New words go to the library as one text with a mark between
-    them, which costs far less than a call for each.
+    vocabularies do; the joined ids are then those of the whole text.  New words go to the
+    library as short texts with a mark between them, which costs less than a call for each
+    and less than long texts.
     """
 
     REMEMBERED = 600_000
-    TOGETHER = 200
+    TOGETHER = 32
 
     def __init__(self, rules: str, width: int):
         self.kind, self.width = f"<u{width}", width
-        #: Words in lower-case ASCII are normal already, so their tokenizer skips that step.
-        self.whole, self.ascii = (Tokenizer.from_str(text) for text in (
-            rules, json.dumps(json.loads(rules) | {"normalizer": None})))
-        self.whole.encode_special_tokens = self.ascii.encode_special_tokens = True
+        self.tokenizer = Tokenizer.from_str(rules)
+        self.tokenizer.encode_special_tokens = True
+        self.normalizer = self.tokenizer.normalizer
         self.known: dict[bytes, bytes] = {}
         #: A character that is a token of its own wherever it stands alone.
-        self.mark = next(c for c in "|~^`" if len(self._ids(self.whole, c)) == 1).encode()
-        self.mark_id = int(self._ids(self.whole, self.mark.decode())[0])
+        self.mark = next(c for c in "|~^`" if len(self._ids(c)) == 1).encode()
+        self.mark_id = int(self._ids(self.mark.decode())[0])
 
-    def _ids(self, tokenizer: Tokenizer, text: str) -> np.ndarray:
-        found = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    def _ids(self, text: str) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found[0].ids, self.kind)
 
     def _learn(self, words: set[bytes]) -> None:
         marked = [w for w in words if self.mark in w]
-        self.known.update((w, self._ids(self.whole, w.decode()).tobytes()) for w in marked)
+        self.known.update((w, self._ids(w.decode()).tobytes()) for w in marked)
         words.difference_update(marked)
         plain = [w for w in words if w.isascii()]
         words.difference_update(plain)
         between = b" " + self.mark + b" "
-        for tokenizer, group in ((self.ascii, plain), (self.whole, list(words))):
+        # Words in lower-case ASCII are normal already.
+        for normalizer, group in ((None, plain), (self.normalizer, list(words))):
+            self.tokenizer.normalizer = normalizer
             for start in range(0, len(group), self.TOGETHER):
                 some = group[start:start + self.TOGETHER]
-                ids = self._ids(tokenizer, (between.join(some) + between).decode())
+                ids = self._ids((between.join(some) + between).decode())
                 ends = (np.flatnonzero(ids == self.mark_id) * self.width).tolist()
                 begins = [0, *[end + self.width for end in ends]]
                 raw = ids.tobytes()

@@ -137,7 +137,9 @@ def backoff_scores(docs: DataFrame, ranks: dict[bytes, int], parts: int | None =
     if max(ranks.values()) >= 1 << 16:
         raise ValueError("pairs are packed into 32 bits; the vocabulary may have 65,536 tokens")
     parts = parts or max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    _slices_of_pairs(docs, encoder, parts).write.parquet(f"{folder}/pairs")
+    # Rows are large; readers hold a whole row group of them at a time.
+    _slices_of_pairs(docs, encoder, parts).write.option("parquet.block.size", 8 << 20).parquet(
+        f"{folder}/pairs")
     packed, size = spark.read.parquet(f"{folder}/pairs"), max(ranks.values()) + 1
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

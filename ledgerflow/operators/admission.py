@@ -14,16 +14,20 @@ a sequential fold per sender.  Most of it is decided in parallel, exactly:
    so a hot sender is spread over many tasks.
 2. After the first refusal the balance r can only fall.  If r is below every
    remaining amount of the sender, all of them are refused at r.
-3. Only the remaining senders' remaining payments go through the fold:
+3. The remaining payments of most senders go through the fold:
    hash-partitioned by sender, sorted within partitions (Spark's external
    sorter, which spills), and folded by ``mapInPandas`` over the sorted Arrow
    batches with the sender's state carried from batch to batch, so memory
    per task is one batch however many payments a sender has.
+4. A sender with more than ``FOLDED`` of them would hold up its task.  Its
+   payments are decided in rounds that each spread over many tasks, and each
+   round at least halves the balance's power of two (``_accepted_in_rounds``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -33,6 +37,7 @@ from pyspark.sql import types as T
 from ledgerflow.operators.ordering import chunked_running_sum
 from ledgerflow.operators.payments import distinct_requests, reject_reason
 from ledgerflow.schemas import ACCOUNT, SENDER, TOTAL
+from ledgerflow.session import work_dir
 from ledgerflow.udf import ship_by_value
 
 ship_by_value(__name__)
@@ -42,6 +47,9 @@ INSUFFICIENT = "insufficient_funds"
 NO_BALANCE = "no_balance"
 CANCELLED = "cancelled"
 
+#: Payments of one sender that a single task folds in order.
+FOLDED = 1_000_000
+
 _WALK_FIELDS = [
     T.StructField("consumed_cents", T.LongType()),
     T.StructField("status", T.StringType()),
@@ -129,9 +137,61 @@ def _fold(rows: DataFrame, partitions: int | None) -> DataFrame:
             .mapInPandas(_walk, schema))
 
 
+def _accepted_in_rounds(rest: DataFrame) -> DataFrame:
+    """Sender and ``seq`` of the payments in ``rest`` that the balance ``_r`` covers in turn.
+
+    With a balance of at least 2^k and less than 2^(k+1) cents, every amount below 2^k
+    is accepted as long as the balance stays at 2^k or more, and the first larger amount
+    that fits takes it below.  A running sum of the small amounts therefore decides all
+    payments up to the one that takes the balance below 2^k; the next round goes on
+    after it.  Amounts above the balance never fit again and leave.  There are no more
+    rounds than the balance has bits, and ``_slice`` spreads each over many tasks.
+    """
+    spark, folder = rest.sparkSession, work_dir(rest.sparkSession, "admission-rounds")
+    rows = rest.select(*SENDER, "seq", "_slice",
+                       (F.col("amount") * 100).cast("bigint").alias("_amount"),
+                       (F.col("_r") * 100).cast("bigint").alias("_left"))
+    small = (F.col("_amount") < F.col("_level")) | (F.col("_amount") == 0)
+    for number in count():
+        open_rows = rows.filter("_amount <= _left").withColumn("_level", F.expr(
+            "if(_left = 0, 0L, shiftleft(1L, length(bin(_left)) - 1))"))
+        summed = chunked_running_sum(
+            open_rows.withColumn("_small", small), SENDER, F.col("_slice"), [F.col("seq")],
+            {"_sum": F.when(F.col("_small"), F.col("_amount")).cast("decimal(20,0)")})
+        met = F.col("_left") - F.col("_sum") + F.when(
+            F.col("_small"), F.col("_amount")).otherwise(F.lit(0))
+        after = F.col("_met") - F.col("_amount")
+        (summed.withColumn("_met", met)
+         .withColumn("_ends", F.when(F.col("_small"), after < F.col("_level"))
+                     .otherwise(after >= 0))
+         .select(*SENDER, "seq", "_slice", "_amount", "_small", "_ends", after.alias("_after"))
+         .write.parquet(f"{folder}/rows/{number}"))
+        stored = spark.read.parquet(f"{folder}/rows/{number}")
+        if stored.isEmpty():
+            return spark.read.parquet(f"{folder}/accepted").select(*SENDER, "seq")
+        ends = stored.filter("_ends").groupBy(*SENDER).agg(
+            F.min("seq").alias("_end"),
+            F.min_by("_after", "seq").cast("bigint").alias("_left"))
+        judged = stored.join(ends, SENDER, "left")
+        (judged.filter("seq = _end or _small and (_end is null or seq < _end)")
+         .select(*SENDER, "seq").write.parquet(f"{folder}/accepted/round={number}"))
+        rows = judged.filter("seq > _end").select(*SENDER, "seq", "_slice", "_amount", "_left")
+
+
+def _judge_in_rounds(rest: DataFrame, cols: list[str]) -> DataFrame:
+    """Status and balance met of senders with very many payments."""
+    accepted = _accepted_in_rounds(rest).withColumn("_ok", F.lit(True))
+    spent = F.when(F.col("_ok"), F.col("amount")).otherwise(F.lit(0))
+    judged = chunked_running_sum(rest.join(accepted, [*SENDER, "seq"], "left"), SENDER,
+                                 F.col("_slice"), [F.col("seq")], {"_spent": spent})
+    return judged.select(
+        *cols, "seq", (F.col("_r") - F.col("_spent") + spent).cast(TOTAL).alias("balance"),
+        F.when(F.col("_ok"), F.lit(ACCEPTED)).otherwise(F.lit(INSUFFICIENT)).alias("status"))
+
+
 def admit(pending: DataFrame, ledger: DataFrame | None, partitions: int | None = None,
           balances: DataFrame | None = None,
-          chunk: F.Column | None = None) -> DataFrame:
+          chunk: F.Column | None = None, folded: int = FOLDED) -> DataFrame:
     """Ordered admission of ``pending`` (distinct, valid, not cancelled) payments.
 
     Amounts must be non-negative, as validation guarantees; the parallel
@@ -140,7 +200,9 @@ def admit(pending: DataFrame, ledger: DataFrame | None, partitions: int | None =
     the payment met, NULL for ``no_balance``) and ``status``.  Credits of the
     same batch are not spendable.  ``balances`` (sender keys and ``balance``)
     may be given instead of a ledger; ``chunk`` (default: the hour of
-    ``sent_at``) splits each sender's running totals across tasks.
+    ``sent_at``) splits each sender's running totals across tasks.  Senders with more
+    than ``folded`` payments left after their first refusal are decided in rounds.  The
+    payments with their running totals are stored once, since several steps read them.
     """
     if chunk is None:
         chunk = F.date_trunc("hour", F.col("sent_at"))
@@ -148,7 +210,10 @@ def admit(pending: DataFrame, ledger: DataFrame | None, partitions: int | None =
     joined = _with_balance(pending, ledger, balances)
     ranked = chunked_running_sum(
         joined, SENDER, chunk, [F.col("sent_at"), F.col("payment_id")],
-        {"seq": F.lit(1), "_total": F.col("amount")})
+        {"seq": F.lit(1), "_total": F.col("amount")}).withColumn("_slice", chunk)
+    stored = f"{work_dir(pending.sparkSession, 'admission')}/ranked"
+    ranked.write.parquet(stored)
+    ranked = pending.sparkSession.read.schema(ranked.schema).parquet(stored)
     ranked = ranked.withColumn("_before", F.col("_total") - F.col("amount"))
     covered = F.col("_total") <= F.col("balance")
     in_tail = F.col("balance").isNotNull() & ~covered
@@ -156,30 +221,33 @@ def admit(pending: DataFrame, ledger: DataFrame | None, partitions: int | None =
     # The tail: from each sender's first refusal on.  _r is the balance left then,
     # _min the smallest amount still to come.
     reach = ranked.filter(in_tail).groupBy(*SENDER).agg(
-        (F.max("balance") - F.min("_before")).alias("_r"), F.min("amount").alias("_min"))
+        (F.max("balance") - F.min("_before")).alias("_r"), F.min("amount").alias("_min"),
+        F.count(F.lit(1)).alias("_n"))
     judged = ranked.join(reach, SENDER, "left")
-    # Every predicate below reads both join sides, so none is pushed under the
-    # join and both branches share the shuffles above.
-    fold_it = F.coalesce(in_tail & (F.col("_r") >= F.col("_min")), F.lit(False))
+    undecided = F.coalesce(in_tail & (F.col("_r") >= F.col("_min")), F.lit(False))
     status = (F.when(F.col("balance").isNull(), F.lit(NO_BALANCE))
               .when(covered, F.lit(ACCEPTED)).otherwise(F.lit(INSUFFICIENT)))
     met = (F.when(F.col("balance").isNull(), F.lit(None))
            .when(covered, F.col("balance") - F.col("_before")).otherwise(F.col("_r")))
-    decided = judged.filter(~fold_it).select(
+    decided = judged.filter(~undecided).select(
         *cols, "seq", met.cast(TOTAL).alias("balance"), status.alias("status"))
 
     carry = [c for c in cols if c != "amount"]
-    rest = judged.filter(fold_it).select(
+    rest = judged.filter(undecided & (F.col("_n") <= folded)).select(
         *carry, "seq",
         (F.col("amount") * 100).cast("bigint").alias("amount_cents"),
         (F.col("_r") * 100).cast("decimal(38,0)").cast("string").alias("balance_cents"))
-    folded = _fold(rest, partitions)
+    in_turn = _fold(rest, partitions)
     left = ((F.col("balance_cents").cast("decimal(38,0)") - F.col("consumed_cents")) / 100)
-    walked = folded.select(
+    walked = in_turn.select(
         *carry, (F.col("amount_cents") / 100).cast("decimal(18,2)").alias("amount"),
         "seq", left.cast(TOTAL).alias("balance"), "status").select(
         *cols, "seq", "balance", "status")
-    return decided.unionByName(walked).withColumn("seq", F.col("seq").cast("bigint"))
+    parts = decided.unionByName(walked)
+    if not reach.filter((F.col("_r") >= F.col("_min")) & (F.col("_n") > folded)).isEmpty():
+        parts = parts.unionByName(_judge_in_rounds(
+            judged.filter(undecided & (F.col("_n") > folded)), cols))
+    return parts.withColumn("seq", F.col("seq").cast("bigint"))
 
 
 def decide(requests: DataFrame, cancellations: DataFrame, ledger: DataFrame,

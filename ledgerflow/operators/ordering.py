@@ -69,7 +69,9 @@ def chunked_running_sum(df: DataFrame, keys: list[str], chunk: Column, order: li
           for out in exprs])
     inner_w = (Window.partitionBy(*keys, "_chunk").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inner = with_chunk.select("*", *[F.sum(v).over(inner_w).alias(f"_i_{out}")
+    # Rows that a join left together by key would otherwise stay so, a hot key in one task.
+    spread = with_chunk.repartition(*keys, "_chunk")
+    inner = spread.select("*", *[F.sum(v).over(inner_w).alias(f"_i_{out}")
                                      for out, v in exprs.items()])
     joined = inner.join(carried, [*keys, "_chunk"], "inner")
     for out in exprs:

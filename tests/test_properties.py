@@ -36,8 +36,8 @@ def brute_admission(openings: dict, pays: list) -> dict:
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_ordered_admission_matches_brute_force_across_batches(spark, seed):
+@pytest.mark.parametrize(("seed", "folded"), [(1, 1_000), (2, 1_000), (3, 20), (4, 0)])
+def test_ordered_admission_matches_brute_force_across_batches(spark, seed, folded):
     rng = random.Random(seed)
     senders = [("0001", "hot")] + [("000" + str(rng.randint(1, 3)), str(u)) for u in range(6)]
     openings = {s: Decimal(rng.randint(0, 40000)) / 100 for s in senders[:-1]}
@@ -50,11 +50,12 @@ def test_ordered_admission_matches_brute_force_across_batches(spark, seed):
     previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        got = {r.payment_id: (r.status, r.balance) for r in admission.admit(reqs, led).collect()}
+        judged = admission.admit(reqs, led, folded=folded).collect()
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
-    want = brute_admission(openings, pays)
-    assert got == want
+    got = {r.payment_id: (r.status, r.balance) for r in judged}
+    assert len(judged) == len(pays)
+    assert got == brute_admission(openings, pays)
     accepted = [p for p in pays if got[p[0]][0] == "accepted"]
     assert all(got[p[0]][1] - p[3] >= 0 for p in accepted)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -55,6 +56,8 @@ _ODD = 0xE7037ED1A0B428DB
 LISTED = 16
 #: Texts in a block.
 BLOCK = 512
+#: Texts, and bytes of their n-grams, in a block of a group whose links are counted.
+COUNTED, COUNTED_BYTES = 2_048, 16 << 20
 LINKS = "a binary, b binary"
 
 
@@ -114,22 +117,36 @@ def _verified(pairs: DataFrame, grams: DataFrame, similarity: float) -> DataFram
 
 
 def _overlaps(guests: list[np.ndarray], hosts: list[np.ndarray]) -> np.ndarray:
-    """How many shingles each guest shares with each host."""
-    vocabulary, columns = np.unique(np.concatenate(guests), return_inverse=True)
-    rows = np.repeat(np.arange(len(guests)), [len(g) for g in guests])
-    values = np.concatenate(hosts)
-    places = np.minimum(np.searchsorted(vocabulary, values), len(vocabulary) - 1)
-    known = vocabulary[places] == values
-    places = places[known]
-    others = np.repeat(np.arange(len(hosts)), [len(h) for h in hosts])[known]
+    """How many shingles each guest shares with each host.
+
+    Where both are the same list, a text's overlap with itself is left incomplete.
+    """
+    def placed(sets: list[np.ndarray], values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = np.minimum(np.searchsorted(vocabulary, values), len(vocabulary) - 1)
+        known = vocabulary[places] == values
+        return np.repeat(np.arange(len(sets)), [len(x) for x in sets])[known], places[known]
+
     shared = np.zeros((len(guests), len(hosts)), np.float32)
-    for start in range(0, len(vocabulary), 8_192):
-        left = np.zeros((len(guests), 8_192), np.float32)
-        right = np.zeros((len(hosts), 8_192), np.float32)
-        own = (columns >= start) & (columns < start + 8_192)
+    left_values, right_values = np.concatenate(guests), np.concatenate(hosts)
+    if guests is hosts:
+        vocabulary, texts_with = np.unique(left_values, return_counts=True)
+        vocabulary = vocabulary[texts_with > 1]
+    else:
+        vocabulary = np.intersect1d(left_values, right_values)
+    if not len(vocabulary):
+        return shared
+    rows, columns = placed(guests, left_values)
+    others, places = (rows, columns) if guests is hosts else placed(hosts, right_values)
+    for start in range(0, len(vocabulary), 4_096):
+        width = min(4_096, len(vocabulary) - start)
+        left = np.zeros((len(guests), width), np.float32)
+        own = (columns >= start) & (columns < start + width)
         left[rows[own], columns[own] - start] = 1
-        own = (places >= start) & (places < start + 8_192)
-        right[others[own], places[own] - start] = 1
+        right = left
+        if guests is not hosts:
+            right = np.zeros((len(hosts), width), np.float32)
+            own = (places >= start) & (places < start + width)
+            right[others[own], places[own] - start] = 1
         shared += left @ right.T
     return shared
 
@@ -166,21 +183,70 @@ def _met(members: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
             .applyInPandas(meet, LINKS))
 
 
-def near_groups(docs: DataFrame, similarity: float = 0.8, words: int = 5,
-                recall: float = 0.999) -> DataFrame:
-    """Groups documents whose sets of ``words``-word n-grams are at least this similar.
+def _near_rows(classes: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
+    """(text_key, near): how many rows have another text that is similar to this one.
+
+    ``classes`` has text_key, group_key and size.  Every two texts of a group are compared
+    once.  Groups are cut into blocks; a task holds two blocks at a time and passes on one
+    count a text, never the links.  Two texts alone in a group are known to be linked.
+    """
+    lengths = grams.select(F.col("key").alias("text_key"), F.length("grams").alias("length"))
+    groups = classes.join(lengths, "text_key").groupBy("group_key").agg(
+        F.count(F.lit(1)).alias("texts"), F.sum("size").alias("rows"),
+        F.ceil(F.greatest(F.count(F.lit(1)) / COUNTED, F.sum("length") / COUNTED_BYTES))
+        .cast("int").alias("blocks")).where("texts > 1")
+    grouped = classes.select("text_key", "group_key", "size").join(groups, "group_key")
+    two = grouped.where("texts = 2").select("text_key", (F.col("rows") - F.col("size")).alias("near"))
+    own = F.pmod(F.xxhash64("text_key"), "blocks").cast("int")
+    meeting = ["group_key", "guest", "host"]
+    placed = (grouped.where("texts > 2")
+              .join(grams.withColumnRenamed("key", "text_key"), "text_key")
+              .withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("group_key", F.least("own", "other").alias("guest"),
+                      F.greatest("own", "other").alias("host"), "own", "text_key", "size", "grams")
+              .repartition(*meeting).sortWithinPartitions(*meeting))
+
+    def counted(rows: list[tuple]) -> Iterator[tuple[bytes, int]]:
+        guest, host = rows[0][1:3]
+        sides = [[r for r in rows if r[3] == block] for block in dict.fromkeys((guest, host))]
+        if not all(sides):
+            return
+        sets = [[np.frombuffer(r[6], np.uint64) for r in side] for side in sides]
+        same = _overlaps(sets[0], sets[-1])
+        total = (np.array([len(x) for x in sets[0]])[:, None]
+                 + np.array([len(x) for x in sets[-1]]))
+        hits = same >= similarity * (total - same)
+        if guest == host:
+            np.fill_diagonal(hits, False)
+        weights = [np.array([r[5] for r in side], np.int64) for side in sides]
+        yield from zip((r[4] for r in sides[0]), (hits @ weights[-1]).tolist(), strict=True)
+        if guest != host:
+            yield from zip((r[4] for r in sides[1]), (weights[0] @ hits).tolist(), strict=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for part in slices(batch, "grams", 8 << 20)
+                for row in zip(*(c.to_pylist() for c in part.columns), strict=True))
+        for _, met in groupby(rows, key=lambda row: row[:3]):
+            found = list(counted(list(met)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f[0] for f in found], pa.binary()),
+                 pa.array([f[1] for f in found], pa.int64())], ["text_key", "near"])
+
+    more = placed.mapInArrow(run, "text_key binary, near long")
+    return two.union(more.groupBy("text_key").agg(F.sum("near").alias("near")))
+
 
-    ``docs`` needs doc_id and text.  Equal texts are one text from the start.  Distinct
-    texts that share a MinHash band are candidates.  Each is first compared, on its full
-    n-gram set, with one hub of its bucket.  Where a bucket then still holds several
+def _classes(docs: DataFrame, similarity: float, words: int, recall: float
+             ) -> tuple[DataFrame, DataFrame]:
+    """The group of each distinct text, and the n-grams of texts that may have company.
+
+    Distinct texts that share a MinHash band are candidates.  Each is first compared, on its
+    full n-gram set, with one hub of its bucket.  Where a bucket then still holds several
     groups, the texts outside its main group are compared with all others in it.  So no
     link between groups is lost, while a large group needs about one comparison a text.
 
-    Returns one row per input row: doc_id, group_id (the smallest doc_id of its group),
-    n_links (other rows with the same text, plus the rows of every text it was found
-    similar to), text_key and group_key (hashes that tell texts and groups apart even
-    where ids repeat or are missing).  Texts without words form a group only with equal
-    texts.  Null ids count as larger than others; a null text is empty.
+    Returns (text_key, size, group_id, group_key) and (key, grams).
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -231,19 +297,38 @@ def near_groups(docs: DataFrame, similarity: float = 0.8, words: int = 5,
         _met(grouped.where(F.col("texts") > LISTED), grams, similarity))
     found = links.union(stored(more, "links")).distinct()
 
-    members = docs.select("doc_id", _key().alias("text_key"))
-    sizes = members.groupBy("text_key").agg(F.count(F.lit(1)).alias("size"),
-                                            F.min("doc_id").alias("least"))
-    both = found.union(found.select("b", "a"))
-    near = (both.join(sizes.select(F.col("text_key").alias("b"), "size"), "b")
-            .groupBy(F.col("a").alias("text_key")).agg(F.sum("size").alias("near")))
+    sizes = docs.select("doc_id", _key().alias("text_key")).groupBy("text_key").agg(
+        F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("least"))
     roots = components(found).withColumnRenamed("node", "text_key")
-    classes = (sizes.join(near, "text_key", "left").join(roots, "text_key", "left")
-               .withColumn("root", F.coalesce("root", "text_key")))
-    least = classes.groupBy("root").agg(F.min("least").alias("group_id"))
-    classes = classes.join(least, "root").select(
-        "text_key", "group_id", F.col("root").alias("group_key"), (F.col("size") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"))
-    return (members.join(classes, "text_key")
+    classes = (sizes.join(roots, "text_key", "left")
+               .withColumn("group_key", F.coalesce("root", "text_key")))
+    least = classes.groupBy("group_key").agg(F.min("least").alias("group_id"))
+    return classes.join(least, "group_key").select(
+        "text_key", "size", "group_id", "group_key"), grams
+
+
+def near_groups(docs: DataFrame, similarity: float = 0.8, words: int = 5,
+                recall: float = 0.999) -> DataFrame:
+    """Groups documents whose sets of ``words``-word n-grams are at least this similar.
+
+    ``docs`` needs doc_id and text.  Equal texts are one text from the start.  Texts are
+    grouped through as few comparisons as that takes; then all texts of a group are
+    compared with each other to count their links.
+
+    Returns one row per input row: doc_id, group_id (the smallest doc_id of its group),
+    n_links (other rows with the same text, plus the rows of every text similar to it),
+    text_key and group_key (hashes that tell texts and groups apart even where ids repeat
+    or are missing).  Texts without words form a group only with equal texts.  Null ids
+    count as larger than others; a null text is empty.
+    """
+    classes, grams = _classes(docs, similarity, words, recall)
+    path = f"{work_dir(docs.sparkSession, 'near-classes')}/classes"
+    classes.write.parquet(path)
+    classes = docs.sparkSession.read.parquet(path)
+    near = _near_rows(classes, grams, similarity)
+    classes = classes.join(near, "text_key", "left").withColumn(
+        "n_links", F.col("size") - 1 + F.coalesce("near", F.lit(0)))
+    return (docs.select("doc_id", _key().alias("text_key")).join(classes, "text_key")
             .select("doc_id", "group_id", "n_links", "text_key", "group_key"))
 
 
@@ -252,7 +337,8 @@ def drop_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5) -
 
     The document with the smallest doc_id stays, once even if its row is repeated.
     """
-    stay = (near_groups(docs.select("doc_id", "text"), similarity, words)
+    classes, _ = _classes(docs.select("doc_id", "text"), similarity, words, 0.999)
+    stay = (docs.select("doc_id", _key().alias("text_key")).join(classes, "text_key")
             .where(F.col("doc_id").eqNullSafe(F.col("group_id")))
             .groupBy("group_key").agg(F.min(F.struct("text_key", "group_id")).alias("one"))
             .select(F.col("one.text_key").alias("_key"), F.col("one.group_id").alias("_keep")))

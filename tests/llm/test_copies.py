@@ -78,6 +78,25 @@ def test_near_groups(documents, prose):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted({r["group_id"] for r in rows})
 
 
+def test_links_of_near_texts_are_all_counted(documents, prose, monkeypatch):
+    texts = [prose(50, 40), prose(51, 200)]
+    for seed, copies in ((60, 1), (61, 2), (62, 30)):
+        words = prose(seed, 150).split()
+        for i in range(copies + 1):  # edits in one to three places: most copies are alike
+            edited = list(words)
+            for place in range(i % 4):
+                edited[(i * 7 + 41 * place) % 150] = f"edit{i}"
+            texts.append(" ".join(edited))
+    texts += texts[5:9]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    want = {i: sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for i, a in enumerate(sets)}
+    assert len(set(want.values())) > 4
+    for block in (near_texts.COUNTED, 4):
+        monkeypatch.setattr(near_texts, "COUNTED", block)
+        rows = near_texts.near_groups(documents(texts)).collect()
+        assert {r["doc_id"]: r["n_links"] for r in rows} == want
+
+
 def test_near_groups_of_odd_tables(documents, prose):
     assert near_texts.near_groups(documents([])).count() == 0
     texts = [prose(1, 50), prose(2, 50), prose(3, 50), prose(3, 50)]

@@ -2,13 +2,19 @@
 
 Each sender's running balance is streaming state carried across
 micro-batches and restarts: one small row per sender, checkpointed with the
-query; only the current micro-batch's rows of a sender are ever in memory.
+query.  A sender's rows of a micro-batch are put in order through a temporary
+file where they are many, so a busy sender takes no more memory than others.
 """
 
 from __future__ import annotations
 
+import heapq
+import pickle
+import tempfile
 from collections.abc import Iterator
+from typing import BinaryIO
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,39 +48,99 @@ _ADMIT_STATE = T.StructType([
 ])
 
 
+#: Rows of a sender that are sorted in memory at a time, and rows read back at a time.
+SORTED, READ = 100_000, 1_000
+
+
+def _sorted(frames: list[pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat(frames, ignore_index=True).sort_values(
+        ["sent_at", "payment_id"], kind="mergesort", ignore_index=True)
+
+
+def _stored_rows(file: BinaryIO, places: list[int]) -> Iterator[tuple]:
+    """The rows of one sorted run, each as (sort key, row)."""
+    for place in places:
+        file.seek(place)
+        part = pickle.load(file)
+        keys = [np.where(part[name].isna(), np.iinfo(np.int64).max, part[name].astype("int64"))
+                for name in ("sent_at", "payment_id")]
+        yield from zip(zip(*(k.tolist() for k in keys), strict=True),
+                       part.itertuples(index=False, name=None), strict=True)
+
+
+def _in_order(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all frames by (sent_at, payment_id), in frames of bounded size.
+
+    Up to ``SORTED`` rows are sorted in memory.  More are sorted in runs, which a temporary
+    file holds while they are merged.
+    """
+    held, count, runs = [], 0, []
+    with tempfile.SpooledTemporaryFile(1 << 20) as file:
+
+        def store() -> None:
+            run, places = _sorted(held), []
+            for start in range(0, len(run), READ):
+                places.append(file.tell())
+                pickle.dump(run.iloc[start:start + READ], file, pickle.HIGHEST_PROTOCOL)
+            runs.append(places)
+
+        for frame in frames:
+            for start in range(0, len(frame), SORTED):
+                part = frame.iloc[start:start + SORTED]
+                if held and count + len(part) > SORTED:
+                    store()
+                    held, count = [], 0
+                held.append(part)
+                count += len(part)
+        if not runs:
+            if held:
+                yield _sorted(held)
+            return
+        store()
+        columns, held, rows = held[0].columns, [], []
+        for _, row in heapq.merge(*(_stored_rows(file, places) for places in runs),
+                                  key=lambda keyed: keyed[0]):
+            rows.append(row)
+            if len(rows) == SORTED:
+                yield pd.DataFrame(rows, columns=columns)
+                rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
+
+
 def _admit_group(key: tuple, frames: Iterator[pd.DataFrame],
                  state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf.sort_values(["sent_at", "payment_id"], kind="mergesort")
-    if state.exists:
+    known, balance, seq = state.exists, None, 0
+    if known:
         bal_text, seq = state.get
         balance = None if bal_text is None else int(bal_text)
-    else:
-        first = pdf["balance_cents"].iloc[0]
-        balance = None if first is None or first != first else int(first)
-        seq = 0
-    amounts = pdf["amount_cents"].tolist()
-    seqs, met, status = [], [], []
-    for a in amounts:
-        seq += 1
-        seqs.append(seq)
-        met.append(None if balance is None else str(balance))
-        if balance is None:
-            status.append(NO_BALANCE)
-        elif balance >= a:
-            status.append(ACCEPTED)
-            balance -= a
-        else:
-            status.append(INSUFFICIENT)
+    for pdf in _in_order(frames):
+        if not known:
+            first = pdf["balance_cents"].iloc[0]
+            balance = None if first is None or first != first else int(first)
+            known = True
+        amounts = pdf["amount_cents"].tolist()
+        seqs, met, status = [], [], []
+        for a in amounts:
+            seq += 1
+            seqs.append(seq)
+            met.append(None if balance is None else str(balance))
+            if balance is None:
+                status.append(NO_BALANCE)
+            elif balance >= a:
+                status.append(ACCEPTED)
+                balance -= a
+            else:
+                status.append(INSUFFICIENT)
+        yield pd.DataFrame({"payment_id": pdf["payment_id"].tolist(),
+                            "sent_at": pdf["sent_at"].tolist(),
+                            "sender_institution_id": [key[0]] * len(pdf),
+                            "sender_user_id": [key[1]] * len(pdf),
+                            "recipient_institution_id": pdf["recipient_institution_id"].tolist(),
+                            "recipient_user_id": pdf["recipient_user_id"].tolist(),
+                            "seq": seqs, "amount_cents": amounts, "balance_cents": met,
+                            "status": status})
     state.update((None if balance is None else str(balance), seq))
-    yield pd.DataFrame({"payment_id": pdf["payment_id"].tolist(),
-                        "sent_at": pdf["sent_at"].tolist(),
-                        "sender_institution_id": [key[0]] * len(pdf),
-                        "sender_user_id": [key[1]] * len(pdf),
-                        "recipient_institution_id": pdf["recipient_institution_id"].tolist(),
-                        "recipient_user_id": pdf["recipient_user_id"].tolist(),
-                        "seq": seqs, "amount_cents": amounts, "balance_cents": met,
-                        "status": status})
 
 
 def admit_stream(requests: DataFrame, cancellations: DataFrame, ledger_snapshot: DataFrame,

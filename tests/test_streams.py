@@ -7,6 +7,7 @@ import random
 import time
 from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import admission, balances, ledger
@@ -54,6 +55,38 @@ def test_stream_admission_equals_batch_across_batches_and_restart(spark, tmp_pat
     assert got == want
 
 
+def test_a_busy_sender_is_admitted_in_order_and_in_bounded_frames(monkeypatch):
+    monkeypatch.setattr(stateful, "SORTED", 50)
+    monkeypatch.setattr(stateful, "READ", 7)
+    rng = random.Random(8)
+    rows = [(i, ts(rng.randint(0, 90)), "0009", "r", rng.randint(0, 30), "4000")
+            for i in range(730)]
+    rng.shuffle(rows)
+    columns = ["payment_id", "sent_at", "recipient_institution_id", "recipient_user_id",
+               "amount_cents", "balance_cents"]
+
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.kept = value
+
+    state = State()
+    frames = (pd.DataFrame(rows[i:i + 60], columns=columns) for i in range(0, 730, 60))
+    made = list(stateful._admit_group(("0001", "a"), frames, state))
+    assert max(map(len, made)) <= 50
+    balance, want = 4000, []
+    for seq, (payment, sent, _, _, amount, _) in enumerate(
+            sorted(rows, key=lambda r: (r[1], r[0])), 1):
+        accepted = balance >= amount
+        want.append((payment, sent, seq, str(balance),
+                     admission.ACCEPTED if accepted else admission.INSUFFICIENT))
+        balance -= amount if accepted else 0
+    got = pd.concat(made)[["payment_id", "sent_at", "seq", "balance_cents", "status"]]
+    assert list(got.itertuples(index=False, name=None)) == want
+    assert state.kept == (str(balance), 730)
+
+
 def test_balance_upsert_over_batches_equals_user_balances_and_replays_harmlessly(spark, tmp_path):
     rows = [("0001", "a", "10.5", 100, "x"), ("0001", "a", "-2", 200, "x"),
             (None, "a", "3", 300, "x"), ("0001", "b", "abc", 150, "x"),

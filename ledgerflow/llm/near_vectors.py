@@ -1,8 +1,8 @@
 """Near-duplicate embeddings through an inverted multi-index.
 
 Two codebooks, one for each half of the vectors, form a grid of cells.  A vector visits
-the cells near it, in order of a lower bound on its distance to anything inside, until the
-target recall is reached; the vectors found there are compared in double precision.
+all cells that may hold its half of the way to a similar vector, so that of two similar
+vectors one always visits the other's cell; they are compared in double precision.
 """
 
 from __future__ import annotations
@@ -36,13 +36,13 @@ class MultiIndex:
     reach: float
 
     @classmethod
-    def fit(cls, unit: np.ndarray, centres: int, similarity: float, recall: float,
-            seed: int = 3, turns: int = 12) -> MultiIndex:
+    def fit(cls, unit: np.ndarray, centres: int, similarity: float, seed: int = 3,
+            turns: int = 12) -> MultiIndex:
         """K-means on each half of a sample of unit vectors.
 
         The difference of two vectors at the wanted similarity has squared length
-        ``2 - 2 * similarity``.  Spread evenly over all dimensions, its parts along two
-        directions exceed ``reach`` together with a chance of one less the recall.
+        ``2 - 2 * similarity``.  The squared distances of both vectors to the planes between
+        their cells add up to no more, so one of them is within half of it.
         """
         random, dims = np.random.default_rng(seed), unit.shape[1]
         books = []
@@ -56,8 +56,7 @@ class MultiIndex:
                     if (own == j).any():
                         book[j] = half[own == j].mean(0)
             books.append(book)
-        spread = (2 - 2 * similarity) / dims
-        return cls((books[0], books[1]), -2 * spread * math.log(1 - recall))
+        return cls((books[0], books[1]), 1 - similarity + 1e-9)  # room for rounding
 
     def visits(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's own cell, and a mask of the cells it visits, its own included."""
@@ -85,8 +84,8 @@ def _unit(vectors) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def near_vectors(vectors: DataFrame, similarity: float = 0.93, recall: float = 0.999,
-                 max_sample: int = 20_000, cell_rows: int = 4_096) -> DataFrame:
+def near_vectors(vectors: DataFrame, similarity: float = 0.93, max_sample: int = 20_000,
+                 cell_rows: int = 4_096) -> DataFrame:
     """Links vectors of equal label whose cosine is at least ``similarity``.
 
     ``vectors`` needs vec_id, embedding and label.  Returns one row per input row: vec_id,
@@ -129,7 +128,7 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.93, recall: float = 0
         sample = [r["embedding"] for r in sample.select("embedding").collect()] \
             or [own.first()["embedding"]]
         centres = min(16, max(1, round(math.sqrt(total / cell_rows))))
-        index = MultiIndex.fit(_unit(sample), centres, similarity, recall)
+        index = MultiIndex.fit(_unit(sample), centres, similarity)
         path = f"{folder}/placed-{width}"
         _placed(own, index).write.parquet(path)
         found.append(_compared(spark.read.parquet(path), spark.read.parquet(path), similarity))

@@ -101,6 +101,28 @@ def test_near_vectors(spark):
     assert near_vectors.near_vectors(table.limit(0)).count() == 0
 
 
+def test_one_of_two_similar_vectors_visits_the_cell_of_the_other():
+    random = np.random.default_rng(6)
+    sample = random.normal(size=(400, 64))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    index = near_vectors.MultiIndex.fit(sample, 8, 0.93)
+    book, pairs = index.books[0], []
+    for vector in sample:  # pairs that differ only along the line between two centres
+        own, other = np.argsort(((vector[:32] - book) ** 2).sum(1))[:2]
+        line = (book[other] - book[own]) / np.linalg.norm(book[other] - book[own])
+        middle = vector.copy()
+        middle[:32] += line * (line @ ((book[own] + book[other]) / 2 - vector[:32]))
+        step = np.concatenate([line, np.zeros(32)]) * 0.182
+        pairs.append([middle - step, middle + step])
+    pairs = np.array(pairs)
+    pairs /= np.linalg.norm(pairs, axis=2, keepdims=True)
+    pairs = pairs[(pairs[:, 0] * pairs[:, 1]).sum(1) >= 0.93]
+    (home, near), (home_too, near_too) = index.visits(pairs[:, 0]), index.visits(pairs[:, 1])
+    row = np.arange(len(pairs))
+    assert (home != home_too).sum() > 50
+    assert (near[row, home_too] | near_too[row, home]).all()
+
+
 def test_budget_is_met_exactly_where_lengths_allow():
     random = np.random.default_rng(2)
     for _ in range(30):

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (byte_pairs, exact_copies, language_model, mixing, near_texts,
-                            near_vectors, token_files, toxicity, url_rules, warc_archives)
+                            near_vectors, secret_scan, token_files, toxicity, url_rules,
+                            warc_archives)
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 WORDS = "word_bpe_49k.json"
@@ -85,6 +86,18 @@ def token_file_contents(spark: SparkSession, data_dir: str, tokenizers: str | No
                                         tokenizer_file(WORDS, tokenizers))
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets of each kind every document holds, and where."""
+    found = secret_scan.find_secrets(table(spark, data_dir, "documents"))
+    secrets, kinds = F.col("secrets"), secret_scan.PATTERNS
+    known = secret_scan.of_kind(secrets, *kinds)
+    return found.select(
+        "doc_id", *[F.size(secret_scan.of_kind(secrets, kind)).cast("long").alias(f"n_{kind}")
+                    for kind in kinds],
+        F.sha2(secret_scan.listed(known), 256).alias("base_sha256"),
+        secret_scan.listed(secrets).alias("spans"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of the sources takes."""
     return mixing.mix(table(spark, data_dir, "documents")).select(

@@ -40,15 +40,21 @@ def parse_whole_dollars(c: Column | str) -> Column:
     """Text to INT the way legacy balance monitors counted: whole dollars only.
 
     The exact value is truncated toward zero ('5.75' gives 5, '-0.50' 0);
-    NULL if unreadable or outside the 32-bit signed range ('3000000000').
-    Fraction digits past the 18th cannot change the whole part, so they are
-    cut from the text before it is read.
+    NULL if unreadable or outside the 32-bit signed range ('3000000000').  The digits
+    are cut in the text, so that none of them is ever rounded.
     """
     text = _number_text(c)
-    text = F.when(text.contains("e") | text.contains("E"), text).otherwise(
-        F.regexp_replace(text, r"(\.[0-9]{18})[0-9]+$", "$1"))
-    exact = text.try_cast("decimal(38,18)")
-    whole = F.when(exact < 0, F.ceil(exact)).otherwise(F.floor(exact))
+    # Shift the point by the exponent and keep what stands before it; 10 digits are in range.
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"),
+                          F.when(text.rlike("[eE]"), F.lit(None).cast("int")).otherwise(F.lit(0)))
+    digits = F.regexp_replace(text, r"[eE].*$|[+-]", "")
+    before = F.regexp_replace(F.substring_index(digits, ".", 1), "^0+", "")
+    after = F.when(digits.contains("."), F.substring_index(digits, ".", -1)).otherwise(F.lit(""))
+    places = F.length(before) + exponent
+    kept = F.when(places <= 0, F.lit("0")).when(
+        places <= 400, F.rpad(F.substr(F.concat(before, after), F.lit(1), places), places, "0"))
+    whole = kept.try_cast("decimal(38,0)")
+    whole = F.when(text.startswith("-"), -whole).otherwise(whole)
     return F.when((whole >= -2147483648) & (whole <= 2147483647), whole.cast("int"))
 
 

@@ -22,6 +22,11 @@ a sequential fold per sender.  Most of it is decided in parallel, exactly:
 4. A sender with more than ``FOLDED`` of them would hold up its task.  Its
    payments are decided in rounds that each spread over many tasks, and each
    round at least halves the balance's power of two (``_accepted_in_rounds``).
+
+``admit_with_credits`` also takes money that comes in between the payments.  Balances then
+rise as well as fall, so only the first step carries over: until the first refusal the
+balance is still a running sum of everything before.  From there on an account's events
+are folded in order.
 """
 
 from __future__ import annotations
@@ -250,6 +255,96 @@ def admit(pending: DataFrame, ledger: DataFrame | None, partitions: int | None =
     return parts.withColumn("seq", F.col("seq").cast("bigint"))
 
 
+def _walk_with_credits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold over one partition's events, sorted by account and place.
+
+    ``start_cents`` of an account's first event is the balance it meets.  Credits have no
+    payment and only raise the balance.
+    """
+    key, balance = None, 0
+    for events in batches:
+        met, accepted = [], []
+        for bank, user, start, cents, pays in zip(
+                events["sender_institution_id"], events["sender_user_id"], events["start_cents"],
+                events["_cents"], events["_pays"], strict=True):
+            if (bank, user) != key:
+                key, balance = (bank, user), int(start)
+            fits = bool(pays) and balance >= cents
+            met.append(str(balance))
+            accepted.append(fits)
+            balance += -int(cents) if fits else 0 if pays else int(cents)
+        out = events.assign(met_cents=met, accepted=accepted)
+        yield out[out["_pays"]]
+
+
+def admit_with_credits(pending: DataFrame, credits: DataFrame, balances: DataFrame,
+                       chunk_unit: str = "hour") -> DataFrame:
+    """Ordered admission where money that comes in can be spent at once.
+
+    ``pending`` has distinct, valid payments, ``balances`` the sender keys and ``balance``,
+    ``credits`` the same keys (of the account credited), ``credited_at`` and ``amount``.  An
+    account's credits and payments take effect in the order of their times; at equal times
+    credits come first, then payments by payment_id.  Credits may be negative.  Accepted
+    payments credit nobody here.  Returns the pending columns plus ``seq`` (place among the
+    sender's payments), ``balance`` (what the payment met; NULL, with ``no_balance``, as long
+    as neither the opening balance nor a credit gives one) and ``status``.
+
+    Everything up to an account's first refusal is decided by running sums that are split by
+    ``chunk_unit`` of time.  What follows is sorted by Spark and folded batch by batch, so a
+    task's memory does not grow with an account.
+    """
+    spark, cols = pending.sparkSession, pending.columns
+    money = credits.where("amount IS NOT NULL").select(
+        *SENDER, F.col("credited_at").alias("_at"), (F.col("amount") * 100).cast("long")
+        .alias("_cents"), F.lit(False).alias("_pays"))
+    events = pending.select(
+        *SENDER, F.col("sent_at").alias("_at"), (F.col("amount") * 100).cast("long")
+        .alias("_cents"), F.lit(True).alias("_pays"), F.col("payment_id").alias("_id"),
+        F.struct(*cols).alias("_row")).unionByName(money, allowMissingColumns=True)
+    known_from = money.groupBy(*SENDER).agg(F.min("_at").alias("_first_credit"))
+    opening = balances.select(*SENDER, (F.col("balance") * 100).cast("decimal(38,0)").alias("_opening"))
+    known = F.coalesce(F.col("_opening").isNotNull() | (F.col("_at") >= F.col("_first_credit")),
+                       F.lit(False))
+    events = (events.join(opening, SENDER, "left").join(known_from, SENDER, "left")
+              .withColumn("_known", known).drop("_first_credit"))
+    effect = F.when(~F.col("_pays"), F.col("_cents")).when(F.col("_known"), -F.col("_cents"))
+    chunk = F.date_trunc(chunk_unit, F.col("_at"))
+    placed = chunked_running_sum(
+        events, SENDER, chunk, [F.col("_at"), F.col("_pays"), F.col("_id")],
+        {"_place": F.lit(1), "seq": F.col("_pays").cast("int"),
+         "_total": effect.cast("decimal(38,0)")})
+    left = F.coalesce("_opening", F.lit(0)) + F.col("_total")
+    stored = f"{work_dir(spark, 'admission-credits')}/placed"
+    placed.withColumn("_left", left.cast("decimal(38,0)")).drop("_opening", "_total").write.parquet(stored)
+    placed = spark.read.parquet(stored)
+
+    refused = placed.where("_pays AND _known AND _left < 0").groupBy(*SENDER).agg(
+        F.min("_place").alias("_stop"),
+        F.min_by(F.col("_left") + F.col("_cents"), "_place").cast("string").alias("start_cents"))
+    judged = placed.join(refused, SENDER, "left")
+
+    def decided(rows: DataFrame, met: F.Column, status: F.Column) -> DataFrame:
+        return rows.select("_row.*", F.col("seq").cast("bigint").alias("seq"),
+                           (met / 100).cast(TOTAL).alias("balance"), status.alias("status"))
+
+    before = decided(
+        judged.where("_pays AND (_stop IS NULL OR _place < _stop)"),
+        F.when(F.col("_known"), F.col("_left") + F.col("_cents")),
+        F.when(F.col("_known"), F.lit(ACCEPTED)).otherwise(F.lit(NO_BALANCE)))
+    rest = judged.where("_place >= _stop").select(
+        *SENDER, "_place", "_cents", "_pays", "start_cents", "seq", F.col("_row.payment_id").alias("_id"))
+    walked = (rest.repartition(*SENDER).sortWithinPartitions(*SENDER, "_place").mapInPandas(
+        _walk_with_credits, T.StructType([*rest.schema.fields,
+                                          T.StructField("met_cents", T.StringType()),
+                                          T.StructField("accepted", T.BooleanType())]))
+        .select(F.col("_id").alias("payment_id"), "met_cents", "accepted"))
+    after = decided(
+        judged.where("_pays AND _place >= _stop").withColumn("payment_id", F.col("_row.payment_id"))
+        .join(walked, "payment_id"), F.col("met_cents").cast("decimal(38,0)"),
+        F.when(F.col("accepted"), F.lit(ACCEPTED)).otherwise(F.lit(INSUFFICIENT)))
+    return before.unionByName(after)
+
+
 def decide(requests: DataFrame, cancellations: DataFrame, ledger: DataFrame,
            partitions: int | None = None) -> DataFrame:
     """The status of every distinct payment_id of a batch, and the balance it met.

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import canonical_id, parse_epoch_seconds, starts_with
+from ledgerflow.functions import (canonical_id, epoch_timestamp, parse_epoch_seconds,
+                                   starts_with)
 from ledgerflow.operators.ledger import OPENING_NOTE, credit_prefix, debit_prefix
 from ledgerflow.operators.messages import HUB_TOPIC, MALFORMED
 from ledgerflow.schemas import ACCOUNT, MONEY, TOTAL
@@ -30,51 +31,60 @@ def duplicate_credits(raw_ledger: DataFrame, network: str = "HUB") -> DataFrame:
     exact send time, so equal (account, stored amount text, note) rows are the
     same payment credited again."""
     credits = raw_ledger.filter(starts_with("note", credit_prefix(network)))
-    posted = F.timestamp_seconds(F.col("posted_epoch"))
+    posted = epoch_timestamp("posted_epoch")
     return (credits.groupBy(*ACCOUNT, "net_change", "note")
             .agg(F.count(F.lit(1)).alias("copies"), F.min(posted).alias("first_posted_at"),
                  F.max(posted).alias("last_posted_at"))
             .filter(F.col("copies") > 1))
 
 
-_RECON_KEY = ["sender_institution_id", "sender_user_id", "recipient_institution_id",
-              "recipient_user_id", "amount", "sent_second"]
+PAYMENT_KEY = ["sender_institution_id", "sender_user_id", "recipient_institution_id",
+               "recipient_user_id", "amount", "sent_second"]
 
 
-def debit_credit_reconciliation(ledger: DataFrame, network: str = "HUB") -> DataFrame:
-    """Payments whose hub debit and hub credit counts differ.
+def payment_sides(ledger: DataFrame, network: str = "HUB") -> DataFrame:
+    """The ledger's hub debits and credits, one row per entry, each with its payment's key.
 
     A debit ``sent via HUB to R-U`` and a credit ``Sent via HUB from X -- Y at Z``
     describe the same payment when sender, recipient, amount and send second
-    agree.  Both sides are tagged, unioned and counted per payment key in one
-    grouping; no join of the two sides is needed.
+    agree.  R ends before the first hyphen, X before the first `` -- `` and Y before the
+    last `` at ``.  Adds ``is_debit``, ``posted_at`` and ``note``.  Entries from which a part
+    of the key is missing are left out.  The ledger is read once and each note split once.
+    """
+    note, own = F.col("note"), [F.col("institution_id"), F.col("user_id")]
+    is_debit = starts_with("note", debit_prefix(network))
+    rest = F.when(is_debit, F.substr(note, F.lit(len(debit_prefix(network)) + 1))).otherwise(
+        F.substr(note, F.lit(len(credit_prefix(network)) + 1)))
+    named = (ledger.filter(is_debit | starts_with("note", credit_prefix(network)))
+             .withColumn("is_debit", is_debit)
+             .withColumn("_part", F.when(is_debit, F.split(rest, "-", 2))
+                         .otherwise(F.split(rest, " -- ", 2))))
+    tail = F.get("_part", 1)
+    sent = F.when(tail.contains(" at "), F.substring_index(tail, " at ", -1))
+    user = F.when(F.col("is_debit"), tail).otherwise(
+        F.substr(tail, F.lit(1), F.length(tail) - F.length(sent) - F.lit(4)))
+    other = [F.get("_part", 0), user]
+    second = F.when(F.col("is_debit"), F.unix_seconds("posted_at")).otherwise(
+        F.unix_seconds(parse_epoch_seconds(sent)))
+    amount = F.when(F.col("is_debit"), -F.col("net_change")).otherwise(F.col("net_change"))
+    sides = named.select(
+        *[F.when(F.col("is_debit"), mine).otherwise(theirs).alias(name)
+          for name, mine, theirs in zip(PAYMENT_KEY, own, other)],
+        *[F.when(F.col("is_debit"), theirs).otherwise(mine).alias(name)
+          for name, mine, theirs in zip(PAYMENT_KEY[2:], own, other)],
+        amount.cast(MONEY).alias("amount"), second.alias("sent_second"), "is_debit", "posted_at",
+        "note")
+    return sides.dropna(subset=PAYMENT_KEY)
+
+
+def debit_credit_reconciliation(ledger: DataFrame, network: str = "HUB") -> DataFrame:
+    """Payments whose hub debit and hub credit counts differ.
+
+    Both sides are counted per payment key in one grouping; no join of the two is needed.
     """
-    debit_re = "^" + debit_prefix(network) + r"([^-]*)-(.*)$"
-    credit_re = "^" + credit_prefix(network) + r"(.*?) -- (.*) at (.*)$"
-    note = F.col("note")
-    debits = ledger.filter(note.rlike("(?s)" + debit_re)).select(
-        F.col("institution_id").alias("sender_institution_id"),
-        F.col("user_id").alias("sender_user_id"),
-        F.regexp_extract(note, "(?s)" + debit_re, 1).alias("recipient_institution_id"),
-        F.regexp_extract(note, "(?s)" + debit_re, 2).alias("recipient_user_id"),
-        (-F.col("net_change")).cast(MONEY).alias("amount"),
-        F.unix_seconds(F.col("posted_at")).alias("sent_second"),
-        F.lit(1).alias("_d"), F.lit(0).alias("_c"))
-    credits = ledger.filter(note.rlike("(?s)" + credit_re)).select(
-        F.regexp_extract(note, "(?s)" + credit_re, 1).alias("sender_institution_id"),
-        F.regexp_extract(note, "(?s)" + credit_re, 2).alias("sender_user_id"),
-        F.col("institution_id").alias("recipient_institution_id"),
-        F.col("user_id").alias("recipient_user_id"),
-        F.col("net_change").cast(MONEY).alias("amount"),
-        F.unix_seconds(parse_epoch_seconds(F.regexp_extract(note, "(?s)" + credit_re, 3)))
-        .alias("sent_second"),
-        F.lit(0).alias("_d"), F.lit(1).alias("_c"))
-    sides = debits.unionByName(credits)
-    complete = F.lit(True)
-    for k in _RECON_KEY:
-        complete = complete & F.col(k).isNotNull()
-    counted = sides.filter(complete).groupBy(*_RECON_KEY).agg(
-        F.sum("_d").cast("bigint").alias("debits"), F.sum("_c").cast("bigint").alias("credits"))
+    counted = payment_sides(ledger, network).groupBy(*PAYMENT_KEY).agg(
+        F.count(F.when(F.col("is_debit"), F.lit(1))).alias("debits"),
+        F.count(F.when(~F.col("is_debit"), F.lit(1))).alias("credits"))
     return counted.filter(F.col("debits") != F.col("credits")).withColumn(
         "issue", F.when(F.col("debits") > F.col("credits"), F.lit("missing_credit"))
         .otherwise(F.lit("missing_debit")))

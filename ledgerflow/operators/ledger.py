@@ -61,7 +61,7 @@ def credit_note(sent_at_text: F.Column, network: str = NETWORK) -> F.Column:
 
 
 def credit_entries(decoded: DataFrame, network: str = NETWORK,
-                   keep_position: bool = True) -> DataFrame:
+                   keep_position: bool = True, keep: list[str] | None = None) -> DataFrame:
     """Recipients' credits from decoded, well-formed bank-topic records.
 
     Dated by the record time cut to the second, not by the send time; the
@@ -77,7 +77,7 @@ def credit_entries(decoded: DataFrame, network: str = NETWORK,
         F.col("recipient_user_id").alias("user_id"),
         F.col("amount").alias("net_change"),
         F.date_trunc("second", F.col("record_time")).alias("posted_at"),
-        credit_note(F.col("sent_at_raw"), network).alias("note"))
+        credit_note(F.col("sent_at_raw"), network).alias("note"), *(keep or []))
 
 
 def payment_credit_entries(accepted: DataFrame, network: str = NETWORK,

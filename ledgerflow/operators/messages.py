@@ -48,7 +48,7 @@ def _fields(value: F.Column) -> F.Column:
     return F.split(value, ",", -1)
 
 
-def decode(records: DataFrame) -> DataFrame:
+def decode(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Split topic records into the six payment fields and flag malformed ones.
 
     A record is ``malformed`` unless it has exactly six fields and both the
@@ -66,6 +66,7 @@ def decode(records: DataFrame) -> DataFrame:
         F.size("_f").alias("_n"),
         F.col("record_time").alias("_record_time_full"),
         F.col("value").alias("_value"),
+        *(keep or []),
     )
     ok = (F.col("_n") == 6) & F.col("sent_at").isNotNull() & F.col("amount").isNotNull()
     return decoded.withColumn(

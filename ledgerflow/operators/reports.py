@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 from ledgerflow.functions import starts_with, utc_day
 from ledgerflow.operators.ledger import credit_prefix, debit_prefix
 from ledgerflow.operators.ordering import chunked_running_sum
-from ledgerflow.schemas import ACCOUNT, TOTAL
+from ledgerflow.schemas import ACCOUNT, SENDER, TOTAL
 
 
 def _zero() -> Column:
@@ -240,3 +240,21 @@ def bilateral_net_positions(flows: DataFrame) -> DataFrame:
     return out.select("day", "bank_a", "bank_b", F.col("a_to_b").cast(TOTAL).alias("a_to_b"),
                       F.col("b_to_a").cast(TOTAL).alias("b_to_a"),
                       (F.col("a_to_b") - F.col("b_to_a")).cast(TOTAL).alias("net"))
+
+
+def hot_sender_tail(admitted: DataFrame) -> DataFrame:
+    """Per sender: payments, the first one refused for lack of funds, and what came after it.
+
+    Only payments after a sender's first refusal depend on the decisions before them, so
+    ``tail_payments`` tells which senders keep ordered admission busy.  All before it were
+    accepted, which leaves the rest of the accepted ones for the tail.
+    """
+    accepted = F.count(F.when(F.col("status") == "accepted", F.lit(1)))
+    first = F.min(F.when(F.col("status") == "insufficient_funds", F.col("seq")))
+    return admitted.groupBy(*SENDER).agg(
+        F.count(F.lit(1)).alias("payments"), first.alias("first_refused_seq"),
+        accepted.alias("_accepted")).select(
+        *SENDER, "payments", "first_refused_seq",
+        F.coalesce(F.col("payments") - F.col("first_refused_seq"), F.lit(0)).alias("tail_payments"),
+        F.coalesce(F.col("_accepted") - F.col("first_refused_seq") + 1, F.lit(0))
+        .alias("tail_accepted"))

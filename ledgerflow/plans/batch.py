@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import (admission, audit, balances, estimates, ledger, messages,
-                                  payments, reports, settlement)
+                                  payments, reports, settlement, tracing)
 from ledgerflow.schemas import SENDER
 from ledgerflow.session import work_dir
 from ledgerflow.sources import tables
@@ -223,6 +223,21 @@ def debit_credit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return audit.debit_credit_reconciliation(typed_ledger(spark, data_dir))
 
 
+def ledger_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger repaired where one side of a payment is missing or doubled; the entries
+    posted for it go to a store of this run, next to the table."""
+    from ledgerflow.plans.repair import correct_ledger
+    from ledgerflow.sources.stores import LedgerStore
+    store = LedgerStore(f"{work_dir(spark, 'corrected')}/ledger", (data_dir, "ledger_entries.parquet"))
+    return correct_ledger(spark, store).drop("note")
+
+
+def fraud_money_trace(spark: SparkSession, data_dir: str, institution: str = HOT_INSTITUTION,
+                      user: str = HOT_USER,
+                      start: dt.datetime = dt.datetime(2026, 3, 20, tzinfo=UTC)) -> DataFrame:
+    return tracing.trace_money(typed_ledger(spark, data_dir), institution, user, start)
+
+
 def padded_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.padded_id_collisions(tables.read_ledger_entries(spark, data_dir))
 
@@ -276,9 +291,16 @@ def funds_check_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return admitted.select("payment_id", *SENDER, "seq", "amount", "balance", "status")
 
 
+def hot_sender_tail_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hot_sender_tail(funds_check_ordered(spark, data_dir))
+
+
 def _settlement(spark, data_dir) -> tuple[settlement.Settlement, DataFrame]:
+    """A settled batch; its decisions are stored, since debits, credits and counts all read them."""
     reqs, cancels, typed = _inputs(spark, data_dir)
-    return settlement.settle(reqs, cancels, typed), typed
+    stored = f"{work_dir(spark, 'decisions')}/decided"
+    admission.decide(reqs, cancels, typed).write.parquet(stored)
+    return settlement.settle_from_decisions(spark.read.parquet(stored), typed), typed
 
 
 def _submitted(spark, data_dir, post_credits: bool):
@@ -328,6 +350,15 @@ def settlement_to_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_activity")
 
 
+def gridlock_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that a batch refused for lack of funds, settled together where they cover
+    each other; the entries of those settled are posted."""
+    from ledgerflow.plans.submission import settle_refused
+    layout, _, decisions = _submitted(spark, data_dir, post_credits=True)
+    return settle_refused(spark, decisions, layout).select(
+        "payment_id", *SENDER, "amount", "settled", "sender_balance")
+
+
 def conservation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     s, typed = _settlement(spark, data_dir)
     return settlement.conservation_check(typed, s)

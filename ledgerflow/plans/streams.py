@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import balances, ledger, messages, payments
 from ledgerflow.operators.admission import ACCEPTED, admit
 from ledgerflow.operators.settlement import hub_messages
-from ledgerflow.schemas import LEDGER, RAW_LEDGER, TOPIC_RECORD
+from ledgerflow.schemas import RAW_LEDGER, SENDER, TOPIC_RECORD
 from ledgerflow.session import work_dir
 from ledgerflow.sources import stores, tables, versioned
 from ledgerflow.sources.stores import LedgerStore, TopicStore
-from ledgerflow.streaming import jobs, stateful
+from ledgerflow.streaming import jobs
+from ledgerflow.streaming.admission import AdmissionStore, credit_stream, start_admission
 
 ONCE = {"availableNow": True}
 
@@ -107,9 +108,8 @@ def ledger_stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_scan(spark: SparkSession, data_dir: str, institution: str | None = None
                 ) -> DataFrame:
-    """A snapshot of one bank's ledger (or all banks') from a ledger store."""
-    store = LedgerStore(f"{work_dir(spark, 'ledger-scan')}/ledger")
-    load_ledger(spark, data_dir, store)
+    """A snapshot of one bank's ledger (or all banks'), read where it is stored."""
+    store = LedgerStore(f"{data_dir}/ledger", (data_dir, "ledger_entries.parquet"))
     return stores.read_ledger(spark, store, institution)
 
 
@@ -151,13 +151,20 @@ def _monitor_result(spark, work, query, result: DataFrame) -> DataFrame:
     return spark.createDataFrame([], result.schema) if found is None else found
 
 
+def _account_result(spark, work, query, typed: DataFrame) -> DataFrame:
+    """The balance table that a job left; empty if there was nothing to read."""
+    query.awaitTermination()
+    found = jobs.account_table(f"{work}/table").read(spark)
+    return spark.createDataFrame([], balances.user_balances(typed).schema) if found is None \
+        else found
+
+
 def user_balance_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "user-monitor")
     typed = ledger.normalize(_ledger_stream(spark, data_dir))
     with sized(spark):
         q = jobs.start_user_monitor(typed, f"{work}/table", f"{work}/checkpoint", ONCE)
-    return _monitor_result(spark, work, q, balances.user_balances(typed)).orderBy(
-        *jobs.user_balance_order())
+    return _account_result(spark, work, q, typed).orderBy(*jobs.user_balance_order())
 
 
 def liquidity_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,9 +189,8 @@ def monitor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "balance-upsert")
     typed = ledger.normalize(_ledger_stream(spark, data_dir))
-    merged = jobs.start_balance_upsert(typed, f"{work}/table", f"{work}/checkpoint",
-                              ONCE)
-    return _monitor_result(spark, work, merged, balances.user_balances(typed))
+    q = jobs.start_balance_upsert(typed, f"{work}/table", f"{work}/checkpoint", ONCE)
+    return _account_result(spark, work, q, typed)
 
 
 def hourly_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,21 +201,28 @@ def hourly_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monitor_result(spark, work, q, jobs.hourly_volume(hub))
 
 
-def stream_funds_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ordered admission over the request table read as a stream."""
-    work = work_dir(spark, "stream-admission")
+def _admitted(spark: SparkSession, data_dir: str, credits: DataFrame | None = None) -> DataFrame:
+    """Decisions on the request table read as a stream."""
+    store = AdmissionStore(work_dir(spark, "stream-admission"))
     requests = payments.build_payments(tables.stream_table(spark, data_dir, "payment_requests"))
-    out = stateful.admit_stream(requests, tables.read_cancellations(spark, data_dir),
-                                ledger.normalize(tables.read_ledger_entries(spark, data_dir)))
     with sized(spark):
-        q = (out.writeStream.format("parquet").option("path", f"{work}/out")
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(**ONCE).start())
-    q.awaitTermination()
-    return spark.read.schema(out.schema).parquet(f"{work}/out").select(
-        "payment_id", "sender_institution_id", "sender_user_id", "seq", "amount", "balance",
-        "status")
+        job = start_admission(spark, requests, tables.read_cancellations(spark, data_dir),
+                              ledger.normalize(tables.read_ledger_entries(spark, data_dir)), store,
+                              credits, ONCE)
+    job.awaitTermination()
+    return store.read(spark).select("payment_id", *SENDER, "seq", "amount", "balance", "status")
+
+
+def stream_funds_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered admission over the request table read as a stream."""
+    return _admitted(spark, data_dir)
 
 
+def admit_with_credit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered admission where credits from the bank topics, a second stream, can be spent
+    as soon as they arrive."""
+    return _admitted(spark, data_dir, credit_stream(stores.read_topics(
+        spark, hub_dump(data_dir), prefix=messages.BANK_TOPIC_PREFIX)))
 
 
 def end_to_end_stream(spark: SparkSession, data_dir: str) -> DataFrame:

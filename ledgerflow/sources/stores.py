@@ -10,7 +10,9 @@ writers' subfolders, each read under a declared schema.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import json
 import re
 from dataclasses import dataclass, field
 from functools import reduce
@@ -18,9 +20,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from ledgerflow.operators.ledger import normalize
 from ledgerflow.schemas import LEDGER, RAW_LEDGER, TOPIC_RECORD
+from ledgerflow.sources.files import subfolders
+from ledgerflow.sources.keyed import KeyedTable
 from ledgerflow.sources.tables import open_files
 
 TOPIC_COLUMNS = [f.name for f in TOPIC_RECORD.fields]
@@ -52,26 +57,6 @@ def _gathered(rows: DataFrame, part: str) -> DataFrame:
     return rows.hint("rebalance", F.col(part))
 
 
-def _list_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Immediate subfolders of ``path`` (any Hadoop file system), sorted."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = [s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()
-           and not s.getPath().getName().startswith(("_", "."))]
-    return sorted(out)
-
-
-def ensure_folder(spark: SparkSession, path: str) -> None:
-    """Create ``path`` (any Hadoop file system) so a stream can watch it before
-    its writer has started."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -136,18 +121,65 @@ def _file_readers(spark: SparkSession, store: TopicStore, streaming: bool,
         if store.dump_glob:
             return [open_files(spark, reader(), store.location, store.dump_glob)]
         return [reader().parquet(store.location)]
-    return [reader().parquet(p) for p in _list_subfolders(spark, store.location)]
+    return [reader().parquet(p) for p in subfolders(spark, store.location)]
+
+
+class RecordsLost(RuntimeError):
+    """Records from the chosen position on are no longer there."""
+
+
+def _from_position(records: DataFrame, stored: DataFrame, starting_offsets: str,
+                   since: dt.datetime | None, fail_on_data_loss: bool) -> DataFrame:
+    """Only the records of a file store from a position on.
+
+    A broker deletes records from the beginning of a partition, and offsets start at 0.  So
+    a partition that now begins behind the position, and not at 0, has lost records.  There
+    is one row per partition to compare with.
+    """
+    partition = ["topic", "record_partition"]
+    heads = stored.where("record_offset IS NOT NULL").groupBy(*partition).agg(
+        F.min("record_offset").alias("_head"), F.max("record_offset").alias("_end"),
+        F.min_by("record_time", "record_offset").alias("_head_time"),
+        *([] if since is None else [F.min(F.when(
+            F.col("record_time") >= F.lit(since), F.col("record_offset"))).alias("_position")]))
+    if since is not None:
+        lost = (F.col("_head") > 0) & (F.col("_head_time") > F.lit(since))
+    else:
+        named = [(topic, int(part), int(offset)) for topic, parts in json.loads(
+            starting_offsets).items() for part, offset in parts.items()]
+        given = records.sparkSession.createDataFrame(
+            named, "topic string, record_partition int, _position long")
+        heads = given.join(heads, partition, "full")
+        # As in Kafka, -2 is the earliest record and -1 the end.
+        heads = heads.withColumn("_position", F.when(F.col("_position") == -1, F.col("_end") + 1)
+                                 .when(F.col("_position") == -2, F.lit(0)).otherwise(F.col("_position")))
+        lost = (F.col("_position") > 0) & (F.coalesce("_head", F.lit(2**62)) > F.col("_position"))
+    if fail_on_data_loss:
+        gone = heads.where(lost).select(*partition).limit(5).collect()
+        if gone:
+            raise RecordsLost("records after the starting position were deleted from "
+                              + ", ".join(f"{r[0]}/{r[1]}" for r in gone))
+    behind = heads.select(*partition, F.coalesce("_position", F.col("_end") + 1 if since else F.lit(0))
+                          .alias("_position"))
+    placed = records.join(behind, partition, "left")
+    kept = F.coalesce(F.col("record_offset") >= F.col("_position"), F.lit(True))
+    if since is not None:  # the position is where the first such record lies; later ones may be older
+        kept = kept & (F.col("record_time") >= F.lit(since))
+    return placed.where(kept).select(*TOPIC_COLUMNS)
 
 
 def read_topics(spark: SparkSession, store: TopicStore, topics: list[str] | None = None,
                 prefix: str | None = None, starting_offsets: str = "earliest",
                 fail_on_data_loss: bool = True, streaming: bool = True,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, since: dt.datetime | None = None
+                ) -> DataFrame:
     """Subscribe to named topics (or every topic starting with ``prefix``).
 
     Yields ``topic, record_partition, record_offset, record_time, value`` with
-    the payload as text.  A new query starts at ``starting_offsets``
-    (default the earliest record) and by default fails if records were lost.
+    the payload as text.  A new query starts at the earliest record, at ``starting_offsets``
+    (Kafka's JSON form, ``{"topic": {"0": 17}}``; partitions not named there from their
+    beginning), or with the records of the time ``since`` and later.  By default it fails if
+    records from there on were deleted (``RecordsLost`` for file stores).
     """
     if store.format == "kafka":
         r = spark.readStream if streaming else spark.read
@@ -157,22 +189,30 @@ def read_topics(spark: SparkSession, store: TopicStore, topics: list[str] | None
         else:
             names = [re.escape(t) for t in (topics or [])] + [re.escape(prefix) + ".*"]
             r = r.option("subscribePattern", "|".join(names))
-        r = (r.option("startingOffsets", starting_offsets)
-             .option("failOnDataLoss", str(fail_on_data_loss).lower()))
+        if since is None:
+            r = r.option("startingOffsets", starting_offsets)
+        else:
+            r = r.option("startingTimestamp", str(int(since.timestamp() * 1000)))
+        r = r.option("failOnDataLoss", str(fail_on_data_loss).lower())
         df = r.load().select(
             "topic", F.col("partition").alias("record_partition"),
             F.col("offset").alias("record_offset"), F.col("timestamp").alias("record_time"),
             F.col("value").cast("string").alias("value"))
-        return df
-    if starting_offsets != "earliest":
-        raise ValueError("a file topic store can only be read from the earliest record")
-    frames = _file_readers(spark, store, streaming, max_files_per_trigger)
-    if not frames:
-        raise FileNotFoundError(f"no topic data under {store.location}")
-    if topics is not None and prefix is None and not store.dump_glob:
-        parts = [_part_name(t) for t in topics]
-        frames = [f.filter(F.col(TOPIC_PART).isin(parts)) for f in frames]
-    return _topic_filter(_union(frames).select(*TOPIC_COLUMNS), topics, prefix)
+        return df if since is None else df.where(F.col("record_time") >= F.lit(since))
+
+    def opened(streaming: bool) -> DataFrame:
+        frames = _file_readers(spark, store, streaming, max_files_per_trigger)
+        if not frames:
+            raise FileNotFoundError(f"no topic data under {store.location}")
+        if topics is not None and prefix is None and not store.dump_glob:
+            parts = [_part_name(t) for t in topics]
+            frames = [f.filter(F.col(TOPIC_PART).isin(parts)) for f in frames]
+        return _topic_filter(_union(frames).select(*TOPIC_COLUMNS), topics, prefix)
+
+    if since is None and starting_offsets == "earliest":
+        return opened(streaming)
+    return _from_position(opened(streaming), opened(False), starting_offsets, since,
+                          fail_on_data_loss)
 
 
 def write_topics(records: DataFrame, store: TopicStore, checkpoint: str, writer: str,
@@ -216,9 +256,11 @@ def publish(records: DataFrame, store: TopicStore, writer: str = "publish",
 class LedgerStore:
     """The ledger: typed entries in Parquet, one subfolder per writer,
     partitioned by bank.  ``batch`` holds batch appends; streaming writers use
-    ``streams/<name>``."""
+    ``streams/<name>``.  ``dump`` may name an existing table of raw entries (its folder and
+    file) that belongs to the ledger and is read where it is, without being copied."""
 
     location: str
+    dump: tuple[str, str] | None = None
 
     @property
     def batch_path(self) -> str:
@@ -227,13 +269,20 @@ class LedgerStore:
     def stream_path(self, writer: str) -> str:
         return f"{self.location.rstrip('/')}/streams/{writer}"
 
+    def keyed_writer(self, writer: str) -> KeyedTable:
+        """Credits of a writer that may correct them: one for each topic and payload.
+
+        ``again`` marks rows that replace an earlier one of the same amount.
+        """
+        return KeyedTable(f"{self.location.rstrip('/')}/keyed/{writer}", ["topic", "_value"])
+
     def paths(self, spark: SparkSession) -> list[str]:
         """The writers' folders that exist: batch appends, then each stream."""
         subs = {p.rstrip("/").rsplit("/", 1)[-1]: p
-                for p in _list_subfolders(spark, self.location)}
+                for p in subfolders(spark, self.location)}
         out = [subs["batch"]] if "batch" in subs else []
         if "streams" in subs:
-            out += _list_subfolders(spark, subs["streams"])
+            out += subfolders(spark, subs["streams"])
         return out
 
 
@@ -250,6 +299,7 @@ def _bank_filter(df: DataFrame, institution: str | None) -> DataFrame:
 
 
 _STORED = StructType(LEDGER.fields + [StructField(BANK_PART, StringType())])
+_KEYED = StructType(LEDGER.fields + [StructField("again", BooleanType())])
 
 
 def read_ledger(spark: SparkSession, store: LedgerStore, institution: str | None = None,
@@ -261,12 +311,25 @@ def read_ledger(spark: SparkSession, store: LedgerStore, institution: str | None
     bank prunes the scan to its partition.
     """
     frames = []
+    if store.dump:
+        typed = normalize(read_raw_ledger(spark, *store.dump, streaming, max_files_per_trigger))
+        frames.append(typed if institution is None else typed.filter(
+            F.col("institution_id") == F.lit(institution)))
     for path in store.paths(spark):
         r = (spark.readStream if streaming else spark.read).schema(_STORED)
         if streaming and max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
         frames.append(_bank_filter(r.parquet(path), institution).select(*LEDGER_COLUMNS))
 
+    for path in subfolders(spark, f"{store.location.rstrip('/')}/keyed"):
+        if streaming:
+            # A correction only moves a credit in time, so the first row of each is enough.
+            rows = spark.readStream.schema(_KEYED).parquet(f"{path}/v=*").filter("NOT again")
+        else:
+            rows = store.keyed_writer(path.rstrip("/").rsplit("/", 1)[-1]).read(spark)
+        if rows is not None:
+            frames.append((rows if institution is None else rows.filter(
+                F.col("institution_id") == F.lit(institution))).select(*LEDGER_COLUMNS))
     if not frames:
         raise FileNotFoundError(f"no ledger data under {store.location}")
     return _union(frames)

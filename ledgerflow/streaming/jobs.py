@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.operators import balances, ledger, messages
 from ledgerflow.schemas import ACCOUNT, TOPIC_RECORD, TOTAL
 from ledgerflow.sources import stores, versioned
+from ledgerflow.sources.keyed import KeyedTable
 from ledgerflow.sources.stores import LedgerStore, TopicStore
 
 DEFAULT_MONITOR_TRIGGER = {"processingTime": "30 seconds"}
@@ -146,12 +147,11 @@ def start_dedup_receiver(spark: SparkSession, source: TopicStore, store: LedgerS
     copy arrives.
 
     A streaming aggregation keyed by (topic, payload) keeps the earliest
-    record time and the first and last batch times the payload was seen; in
-    update mode each micro-batch yields only the payloads it touched, and
-    those whose first and last sighting are this batch are new.  Their credits
-    (dated by the earliest copy of that batch) are written to a folder named
-    by the batch id, so a replayed batch rewrites the same files.  State is
-    one row per payload, kept in the JVM state store.
+    record time; in update mode each micro-batch yields only the payloads it
+    touched.  Their credits go to a table keyed the same way, so a copy that was
+    recorded earlier than the one already credited corrects that credit's
+    ``posted_at`` and adds none.  State is one row per payload, kept in the JVM
+    state store.
     """
     records = _bank_topics(spark, source, institution, starting_offsets, fail_on_data_loss)
     decoded = messages.decode(records)
@@ -162,15 +162,16 @@ def start_dedup_receiver(spark: SparkSession, source: TopicStore, store: LedgerS
     seen = ok.withColumn("_batch_time", F.current_timestamp()).groupBy(
         "topic", F.col("_value").alias("value")).agg(
         F.min("_record_time_full").alias("record_time"),
-        F.min("_batch_time").alias("_first_seen"), F.max("_batch_time").alias("_last_seen"))
-    target = store.stream_path(writer)
+        (F.min("_batch_time") != F.max("_batch_time")).alias("again"))
+    table = store.keyed_writer(writer)
 
     def post(batch: DataFrame, batch_id: int) -> None:
-        new = batch.filter(F.col("_first_seen") == F.col("_last_seen")).select(
+        decoded = messages.decode(batch.select(
             "topic", F.lit(None).cast("int").alias("record_partition"),
-            F.lit(None).cast("bigint").alias("record_offset"), "record_time", "value")
-        credits = ledger.credit_entries(messages.decode(new), network, keep_position=False)
-        stores.write_ledger_batch(credits, f"{target}/batch_id={batch_id}")
+            F.lit(None).cast("bigint").alias("record_offset"), "record_time", "value", "again"),
+            keep=["again"])
+        table.write(ledger.credit_entries(decoded, network, keep_position=False,
+                                          keep=["topic", "_value", "again"]), batch_id)
 
     w = (seen.writeStream.outputMode("update").option("checkpointLocation",
                                                       f"{checkpoint}/credits")
@@ -214,15 +215,42 @@ def user_balance_order():
             F.col("user_id").asc_nulls_first()]
 
 
+def keep_table(aggregate: DataFrame, table: KeyedTable, checkpoint: str | None = None,
+               trigger: dict | None = None) -> StreamingQuery:
+    """Keeps a running aggregate as a table with one row for each of its groups.
+
+    Every trigger (default 30 seconds) stores only the groups that changed; a reader always
+    gets the whole result.
+    """
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        # Not the batch id: it starts again at 0 when a monitor restarts without a checkpoint.
+        table.write(batch, max(table.versions(batch.sparkSession), default=-1) + 1)
+
+    w = aggregate.writeStream.outputMode("update").trigger(**(trigger or DEFAULT_MONITOR_TRIGGER))
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    return w.foreachBatch(emit).start()
+
+
 def start_user_monitor(ledger_stream: DataFrame, sink: str | None = None,
                        checkpoint: str | None = None, trigger: dict | None = None
                        ) -> StreamingQuery:
-    """All-time balance and latest activity per account, lowest balances first.
+    """All-time balance and latest activity per account.
 
-    No watermark: late and out-of-order entries all count and nothing expires.
+    The console shows the whole result at each trigger, lowest balances first.  A folder
+    holds it as an ``account_table``, of which a trigger rewrites only the accounts that
+    changed; order it when reading.  No watermark: late and out-of-order entries all count
+    and nothing expires.
     """
-    return monitor(balances.user_balances(ledger_stream), sink, checkpoint, trigger,
-                   user_balance_order())
+    totals = balances.user_balances(ledger_stream)
+    if sink is None:
+        return monitor(totals, None, checkpoint, trigger, user_balance_order())
+    return keep_table(totals, account_table(sink), checkpoint, trigger)
+
+
+def account_table(path: str) -> KeyedTable:
+    """A stored table of account balances, as the user monitor and the balance upsert keep it."""
+    return KeyedTable(path, ACCOUNT)
 
 
 def start_liquidity_monitor(ledger_stream: DataFrame, sink: str | None = None,
@@ -248,27 +276,20 @@ def start_balance_upsert(ledger_stream: DataFrame, table: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Merge each micro-batch of typed entries into a persistent balance table.
 
-    Each batch's entries are reduced to one row per touched account and merged
-    with the previous version of the table (sum of balances, latest activity),
-    and the result is committed as the version named by the batch id.  A
-    replayed batch finds its version committed and does nothing, so the
-    table is idempotent; its size follows the number of accounts.
+    Each batch's entries are reduced to one row per touched account and added to what the
+    table holds for these accounts; other rows are neither read into the merge nor written.
+    The new rows are stored under the batch id and the old ones taken from before it, so a
+    repeated batch changes nothing.  Read it with ``account_table(table).read(spark)``.
     """
-    written: list[int] = []
+    accounts = account_table(table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in versioned.committed_versions(spark, table):
-            return
         delta = balances.user_balances(batch)
-        previous = versioned.read_latest(spark, table, delta.schema, before=batch_id)
-        merged = delta if previous is None else (
-            previous.unionByName(delta).groupBy(*ACCOUNT).agg(
-                F.sum("balance").cast(TOTAL).alias("balance"),
-                F.max("last_activity").alias("last_activity")))
-        versioned.write_version(merged, table, batch_id)
-        written.append(batch_id)
-        versioned.drop_versions(spark, table, written)
+        held = accounts.touched(delta, batch_id)
+        merged = delta if held is None else held.unionByName(delta).groupBy(*ACCOUNT).agg(
+            F.sum("balance").cast(TOTAL).alias("balance"),
+            F.max("last_activity").alias("last_activity"))
+        accounts.write(merged, batch_id)
 
     w = (ledger_stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
          .foreachBatch(merge))

@@ -15,10 +15,8 @@ from tests.helpers import ledger_df, opening
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas",
                 "PythonUDF")
 # Jobs whose returned plan still contains the admission fold.  The settlement jobs
-# that write their results, and the day-by-day replay (checkpointed per day),
-# return plans over what was already computed.
-ADMISSION = {"funds_check_ordered", "ledger_debit_entries", "ledger_postings",
-             "conservation_check", "refusal_summary"}
+# store their decisions once and return plans over what was already computed.
+ADMISSION = {"funds_check_ordered", "hot_sender_tail_report"}
 JOBS = [name for name, fn in inspect.getmembers(batch, inspect.isfunction)
         if fn.__module__ == batch.__name__ and not name.startswith("_")
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]]

@@ -7,14 +7,14 @@ import random
 import time
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import admission, balances, ledger
 from ledgerflow.schemas import PAYMENT, RAW_LEDGER, TOPIC_RECORD
 from ledgerflow.sources import stores, versioned
 from ledgerflow.sources.stores import LedgerStore, TopicStore
-from ledgerflow.streaming import jobs, stateful
+from ledgerflow.streaming import jobs
+from ledgerflow.streaming.admission import AdmissionStore, credit_stream, start_admission
 from tests.helpers import cancellations_df, ledger_df, opening, payments_df, ts
 
 ONCE = {"availableNow": True}
@@ -25,6 +25,26 @@ def feed(df, folder):
     time.sleep(0.05)
 
 
+def admission_job(spark, tmp_path, ledger_snapshot, cancelled=(), credits=False):
+    """A function that admits whatever lies in tmp_path/in and tmp_path/credits, one file of
+    each per micro-batch, and the store that it fills."""
+    store = AdmissionStore(str(tmp_path / "admission"))
+
+    def run():
+        def stream(schema, name):
+            return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
+                str(tmp_path / name))
+        start_admission(spark, stream(PAYMENT, "in"), cancellations_df(spark, list(cancelled)),
+                        ledger_snapshot, store,
+                        credit_stream(stream(TOPIC_RECORD, "credits")) if credits else None,
+                        ONCE).awaitTermination()
+
+    def decisions():
+        return sorted((r.payment_id, r.seq, r.status, r.balance) for r in store.read(spark).collect())
+
+    return run, decisions, store
+
+
 def test_stream_admission_equals_batch_across_batches_and_restart(spark, tmp_path):
     rng = random.Random(5)
     senders = [("0001", "a"), ("0001", "b"), ("0002", "a"), ("0003", "z")]
@@ -32,59 +52,78 @@ def test_stream_admission_equals_batch_across_batches_and_restart(spark, tmp_pat
     rows = [(i, i, *rng.choice(senders), "0009", "r", rng.randint(0, 30)) for i in range(60)]
     rows.append(rows[3])  # a client retry of an earlier request, in a later batch
     reqs = payments_df(spark, rows)
-    cancels = cancellations_df(spark, [7])
-    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
-
-    def run():
-        stream = spark.readStream.schema(PAYMENT).option("maxFilesPerTrigger", 1).parquet(src)
-        q = (stateful.admit_stream(stream, cancels, led).writeStream.format("parquet")
-             .option("path", out).option("checkpointLocation", ck).trigger(**ONCE).start())
-        q.awaitTermination()
-
+    run, decisions, store = admission_job(spark, tmp_path, led, [7])
     for lo, hi in ((0, 20), (20, 40)):
-        feed(reqs.filter((F.col("payment_id") >= lo) & (F.col("payment_id") < hi)), src)
+        feed(reqs.filter((F.col("payment_id") >= lo) & (F.col("payment_id") < hi)),
+             str(tmp_path / "in"))
     run()
-    feed(reqs.filter(F.col("payment_id") >= 40), src)
-    feed(payments_df(spark, [rows[3]]), src)
+    feed(reqs.filter(F.col("payment_id") >= 40), str(tmp_path / "in"))
+    feed(payments_df(spark, [rows[3]]), str(tmp_path / "in"))
     run()
-    got = sorted((r.payment_id, r.seq, r.status, r.balance)
-                 for r in spark.read.parquet(out).collect())
-    pending = reqs.dropDuplicates(["payment_id"]).join(cancels, "payment_id", "left_anti")
+    pending = reqs.dropDuplicates(["payment_id"]).filter("payment_id != 7")
     want = sorted((r.payment_id, r.seq, r.status, r.balance)
                   for r in admission.admit(pending, led).collect())
-    assert got == want
+    assert decisions() == want
 
 
-def test_a_busy_sender_is_admitted_in_order_and_in_bounded_frames(monkeypatch):
-    monkeypatch.setattr(stateful, "SORTED", 50)
-    monkeypatch.setattr(stateful, "READ", 7)
-    rng = random.Random(8)
-    rows = [(i, ts(rng.randint(0, 90)), "0009", "r", rng.randint(0, 30), "4000")
-            for i in range(730)]
-    rng.shuffle(rows)
-    columns = ["payment_id", "sent_at", "recipient_institution_id", "recipient_user_id",
-               "amount_cents", "balance_cents"]
-
-    class State:
-        exists = False
-
-        def update(self, value):
-            self.kept = value
-
-    state = State()
-    frames = (pd.DataFrame(rows[i:i + 60], columns=columns) for i in range(0, 730, 60))
-    made = list(stateful._admit_group(("0001", "a"), frames, state))
-    assert max(map(len, made)) <= 50
-    balance, want = 4000, []
-    for seq, (payment, sent, _, _, amount, _) in enumerate(
-            sorted(rows, key=lambda r: (r[1], r[0])), 1):
-        accepted = balance >= amount
-        want.append((payment, sent, seq, str(balance),
-                     admission.ACCEPTED if accepted else admission.INSUFFICIENT))
-        balance -= amount if accepted else 0
-    got = pd.concat(made)[["payment_id", "sent_at", "seq", "balance_cents", "status"]]
-    assert list(got.itertuples(index=False, name=None)) == want
-    assert state.kept == (str(balance), 730)
+def test_a_repeated_batch_changes_no_decision_and_no_balance(spark, tmp_path):
+    led = ledger_df(spark, [opening("0001", "a", 100)])
+    run, decisions, store = admission_job(spark, tmp_path, led)
+    for i in range(3):
+        feed(payments_df(spark, [(i, i, "0001", "a", "0009", "r", 40)]), str(tmp_path / "in"))
+    run()
+    before = decisions()
+    assert [d[2] for d in before] == ["accepted", "accepted", "insufficient_funds"]
+    # As if the job had died before it noted that the last batch was done.
+    (tmp_path / "admission/checkpoint/commits/2").unlink()
+    (tmp_path / "admission/checkpoint/commits/.2.crc").unlink(missing_ok=True)
+    feed(payments_df(spark, [(9, 9, "0001", "a", "0009", "r", 20)]), str(tmp_path / "in"))
+    run()
+    assert decisions() == [*before, (9, 4, "accepted", Decimal("20.00"))]
+
+
+def in_turn(events, balances):
+    """Plain admission of (time, kind, payment_id, account, amount); kind 0 is a credit."""
+    out, seq = [], {}
+    for _, kind, payment, account, amount in events:
+        balance = balances.get(account)
+        if kind == 0:
+            balances[account] = (balance or 0) + amount
+            continue
+        seq[account] = seq.get(account, 0) + 1
+        status = ("no_balance" if balance is None else
+                  "accepted" if balance >= amount else "insufficient_funds")
+        if status == "accepted":
+            balances[account] = balance - amount
+        out.append((payment, seq[account], status, None if balance is None else Decimal(balance)))
+    return sorted(out)
+
+
+def test_credits_of_a_second_stream_can_be_spent_at_once(spark, tmp_path):
+    rng = random.Random(11)
+    accounts = [("0001", "a"), ("0001", "b"), ("0002", "c")]
+    led = ledger_df(spark, [opening("0001", "a", 50), opening("0001", "b", -5)])
+    balances, want, number = {accounts[0]: 50, accounts[1]: -5}, [], 0
+    run, decisions, _ = admission_job(spark, tmp_path, led, credits=True)
+    events = []
+    for part in range(4):
+        batch = []
+        for _ in range(60):
+            number += 1
+            # Times are coarse, so that payments and credits often meet.
+            at, account = part * 1_000 + rng.randint(0, 40), rng.choice(accounts)
+            kind = int(rng.random() < 0.7)
+            batch.append((at, kind, number, account, rng.randint(0, 40) - (kind == 0) * 10))
+        events += sorted(batch)
+        feed(payments_df(spark, [(i, at, *who, "0009", "r", amount)
+                                 for at, kind, i, who, amount in batch if kind]), str(tmp_path / "in"))
+        feed(spark.createDataFrame([(f"institutionId_{who[0]}", 0, i, ts(at),
+                                     f"1774396838.5,0009,r,{who[0]},{who[1]},{amount}")
+                                    for at, kind, i, who, amount in batch if not kind],
+                                   TOPIC_RECORD), str(tmp_path / "credits"))
+        if part % 2:
+            run()  # two batches at a time, then a restart
+    assert decisions() == in_turn(events, balances)
 
 
 def test_balance_upsert_over_batches_equals_user_balances_and_replays_harmlessly(spark, tmp_path):
@@ -98,14 +137,17 @@ def test_balance_upsert_over_batches_equals_user_balances_and_replays_harmlessly
                         (F.col("posted_epoch") % 2 == i) & F.col("posted_epoch").isNotNull()), src)
     stream = spark.readStream.schema(RAW_LEDGER).option("maxFilesPerTrigger", 1).parquet(src)
     jobs.start_balance_upsert(ledger.normalize(stream), table, ck, ONCE).awaitTermination()
-    versions = versioned.committed_versions(spark, table)
-    assert len(versions) >= 2
-    got = sorted(map(str, versioned.read_latest(spark, table).collect()))
+    accounts = jobs.account_table(table)
+    versions = accounts.versions(spark)
+    assert len(versions) == 3
+    assert spark.read.parquet(f"{table}/v={2:020d}").count() == 1  # only the account it touched
+    got = sorted(map(str, accounts.read(spark).collect()))
     want = sorted(map(str, balances.user_balances(ledger.normalize(raw)).collect()))
     assert got == want
     # Re-running a committed batch id leaves the table as it is.
     jobs.start_balance_upsert(ledger.normalize(stream), table, ck, ONCE).awaitTermination()
-    assert versioned.committed_versions(spark, table) == versions
+    assert accounts.versions(spark) == versions
+    assert sorted(map(str, accounts.read(spark).collect())) == want
 
 
 def test_receiver_credits_a_repeated_payload_once_even_in_a_later_batch(spark, tmp_path):
@@ -126,7 +168,11 @@ def test_receiver_credits_a_repeated_payload_once_even_in_a_later_batch(spark, t
     feed(spark.createDataFrame([("institutionId_0002", 0, 2, ts(0), good)], TOPIC_RECORD), src)
     run()
     credits = sorted((r.net_change, r.posted_at) for r in stores.read_ledger(spark, store).collect())
-    assert credits == [(Decimal("5.00"), ts(5)), (Decimal("6.00"), ts(1))]
+    # The copy that came last was recorded first.
+    assert credits == [(Decimal("5.00"), ts(0)), (Decimal("6.00"), ts(1))]
+    live = stores.read_ledger(spark, store, streaming=True)
+    jobs.start_liquidity_monitor(live, str(tmp_path / "live"), trigger=ONCE).awaitTermination()
+    assert versioned.read_latest(spark, str(tmp_path / "live")).first()["balance"] == 11
 
 
 def test_user_monitor_over_batches(spark, tmp_path):
@@ -138,6 +184,6 @@ def test_user_monitor_over_batches(spark, tmp_path):
     feed(raw.filter(F.col("user_id") != "a"), src)
     stream = spark.readStream.schema(RAW_LEDGER).option("maxFilesPerTrigger", 1).parquet(src)
     jobs.start_user_monitor(ledger.normalize(stream), table, ck, ONCE).awaitTermination()
-    got = [(r.user_id, r.balance) for r in versioned.read_latest(spark, table)
+    got = [(r.user_id, r.balance) for r in jobs.account_table(table).read(spark)
            .orderBy(*jobs.user_balance_order()).collect()]
     assert got == [("c", None), ("a", Decimal("-10.00")), ("b", Decimal("5.00"))]

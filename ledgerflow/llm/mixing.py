@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerflow.llm.tasks import whole_row
+from ledgerflow.session import work_dir
 from ledgerflow.udf import ship_by_value
 
 #: Sub-ranges of the hash in which the documents of one source and length are counted.
@@ -61,37 +62,23 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most:
         "source", "source_size", "target")
 
 
-def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come to ``budget``.
+def _closest(sizes: np.ndarray, left: np.ndarray, gap: int) -> np.ndarray:
+    """A bounded knapsack: documents of each length whose words come closest to ``gap``.
 
-    All but the last few thousand words are covered by the same share of every length,
-    rounded down; a bounded knapsack over the documents left closes the gap.  The sum
-    never exceeds the budget.
+    Sums are kept for every number of words up to ``gap``, which must not be large.
     """
-    total = int((sizes * counts).sum())
-    if budget >= total:
-        return counts.copy()
-    taken = (counts * (max(0, budget - SEARCHED) / total)).astype(np.int64)
-    gap = budget - int((sizes * taken).sum())
-    # Whole documents, longest first, until the gap is one that the search can hold.
-    for i in np.argsort(-sizes):
-        if gap <= WIDEST:
-            break
-        more = min(int(counts[i] - taken[i]), (gap - SEARCHED) // max(int(sizes[i]), 1))
-        taken[i] += max(0, more)
-        gap -= max(0, more) * int(sizes[i])
-    gap = min(gap, WIDEST)
+    taken = np.zeros(len(sizes), np.int64)
     reach = np.full(gap + 1, -1, np.int64)  # the last length used to reach a sum
     reach[0] = -2
     used = np.zeros(gap + 1, np.int64)
     for i in np.argsort(-sizes):
-        size, left = int(sizes[i]), int(counts[i] - taken[i])
+        size = int(sizes[i])
         if reach[gap] != -1:
             break
-        if not 0 < size <= gap or not left:
+        if not 0 < size <= gap or not left[i]:
             continue
         used[:] = 0
-        for step in range(1, min(left, gap // size) + 1):
+        for step in range(1, min(int(left[i]), gap // size) + 1):
             at = np.flatnonzero((reach[:-size] != -1) & (reach[size:] == -1)
                                 & (used[:-size] == step - 1))
             if not len(at):
@@ -104,6 +91,39 @@ def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
     return taken
 
 
+def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each length to take so that their words come to ``budget``.
+
+    All but the last few thousand words are covered by the same share of every length,
+    rounded down; a bounded knapsack over the documents left closes the gap.  A gap wider
+    than the search holds, as very long texts leave it, is first searched in coarser steps,
+    with lengths rounded up.  The sum never exceeds the budget.
+    """
+    total = int((sizes * counts).sum())
+    if budget >= total:
+        return counts.copy()
+    taken = (counts * (max(0, budget - SEARCHED) / total)).astype(np.int64)
+    gap = budget - int((sizes * taken).sum())
+    # Whole documents, longest first, until the gap is one that the search can hold.
+    for i in np.argsort(-sizes):
+        if gap <= WIDEST:
+            break
+        more = min(int(counts[i] - taken[i]), (gap - SEARCHED) // max(int(sizes[i]), 1))
+        taken[i] += max(0, more)
+        gap -= max(0, more) * int(sizes[i])
+    step = 0
+    while step != 1:
+        step = -(-gap // WIDEST) or 1
+        more = _closest(-(-sizes // step), counts - taken, gap // step)
+        taken += more
+        gap -= int((sizes * more).sum())
+        if not more.any():
+            # Nothing fits in these steps; what is left is searched word by word.
+            more = _closest(sizes, counts - taken, min(gap, WIDEST))
+            return taken + more
+    return taken
+
+
 def _plan(lengths: pd.DataFrame) -> pd.DataFrame:
     """Whole repeats and the number of extra documents for each length of one source."""
     sizes, counts = lengths["size"].to_numpy(), lengths["n"].to_numpy()
@@ -152,18 +172,34 @@ def _decided(rows: DataFrame, weights: Sequence[float], most: int) -> DataFrame:
     split = ranges.where("left > 0 AND left < n").select("_source", "_size", "_range", "left")
     key = ["_source", "_size", "_range"]
     place = F.row_number().over(Window.partitionBy(*key).orderBy("_draw"))
+    # Rows that repeat id and text share a draw; of those at the cut only some may be taken.
+    same = Window.partitionBy(*key, "_draw")
     cuts = (rows.alias("l").join(split.alias("r"), _same(key)).select("l.*", "left")
-            .withColumn("place", place).where("place = left")
-            .select(*key, F.col("_draw").alias("cut")))
+            .withColumn("place", place)
+            .withColumns({"first": F.min("place").over(same), "equal": F.count(F.lit(1)).over(same)})
+            .where("place = left").select(
+                *key, F.col("_draw").alias("cut"), (F.col("left") - F.col("first") + 1).alias("some"),
+                "equal"))
     upper = F.when(F.col("left") >= F.col("n"), F.lit(2**63 - 1)).otherwise(F.col("cut"))
-    return (ranges.alias("l").join(cuts.alias("r"), _same(key), "left")
-            .select("l.*", upper.alias("upto")))
+    path = f"{work_dir(rows.sparkSession, 'mix')}/decided"
+    (ranges.alias("l").join(cuts.alias("r"), _same(key), "left")
+     .select("l.*", upper.alias("upto"), F.when(F.col("some") < F.col("equal"), F.col("some"))
+             .alias("some")).write.parquet(path))
+    return rows.sparkSession.read.parquet(path)
 
 
 def _with_copies(rows: DataFrame, decided: DataFrame) -> DataFrame:
+    key = ["_source", "_size", "_range"]
+    placed = (rows.alias("l").join(decided.alias("r"), _same(key))
+              .select("l.*", "source_size", "target", "repeats", "upto", "some"))
     more = F.coalesce((F.col("_draw") <= F.col("upto")).cast("int"), F.lit(0))
-    return (rows.alias("l").join(decided.alias("r"), _same(["_source", "_size", "_range"]))
-            .select("l.*", "source_size", "target", (F.col("repeats") + more).alias("copies")))
+    if not decided.where("some IS NOT NULL").isEmpty():
+        equal = Window.partitionBy(*key, "_draw").orderBy("_draw")
+        at_cut = F.col("some").isNotNull() & (F.col("_draw") == F.col("upto"))
+        numbered = placed.where(at_cut).withColumn("nth", F.row_number().over(equal))
+        placed = placed.where(~at_cut).withColumn("nth", F.lit(0)).unionByName(numbered)
+        more = F.when(F.col("nth") > F.col("some"), F.lit(0)).otherwise(more)
+    return placed.withColumn("copies", F.col("repeats") + more).drop("repeats", "upto", "some", "nth")
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int = 3, seed: int = 11
@@ -173,8 +209,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int = 3, se
     ``docs`` needs doc_id, text and source.  Returns doc_id, source, size, source_size,
     target and copies, one row per input row.  Targets are those of ``source_targets``;
     no document enters more than ``most`` times.  Which documents of a source and length
-    get one more copy depends on ``seed``, their ids and texts alone, so reruns agree, and
-    rows that repeat both get the same answer.  A source without words has target 0, and
+    get one more copy depends on ``seed``, their ids and texts alone, so reruns agree; of
+    rows that repeat both, as many get one as are needed.  A source without words has target 0, and
     its documents are left out.  An empty table gives an empty table.
     """
     rows = _drawn(docs, seed, F.col("doc_id"))

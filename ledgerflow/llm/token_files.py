@@ -132,11 +132,12 @@ def word_rules(tokenizer_json: str) -> str:
 class WordCache:
     """Encodes texts with the tokenizers library, each distinct word once.
 
-    Text is cut at spaces and line feeds, with A-Z in lower case.  The tokenizer must
-    ignore case, drop white space and treat what stands between it by itself, as word-end
-    vocabularies do; the joined ids are then those of the whole text.  New words go to the
-    library as short texts with a mark between them, which costs less than a call for each
-    and less than long texts.
+    Text is cut at spaces and line feeds.  The tokenizer must ignore case, drop white space
+    and treat what stands between it by itself, as word-end vocabularies do; the joined ids
+    are then those of the whole text.  Words of ASCII letters are learned in lower case, once
+    for all their forms; others are left as written, since an accent may belong to a capital.
+    New words go to the library as short texts with a mark between them, which costs less
+    than a call for each and less than long texts.
     """
 
     REMEMBERED = 600_000
@@ -160,8 +161,9 @@ class WordCache:
         marked = [w for w in words if self.mark in w]
         self.known.update((w, self._ids(w.decode()).tobytes()) for w in marked)
         words.difference_update(marked)
-        plain = [w for w in words if w.isascii()]
-        words.difference_update(plain)
+        forms = {w: w.lower() for w in words if w.isascii()}
+        words.difference_update(forms)
+        plain = list(set(forms.values()).difference(self.known))
         between = b" " + self.mark + b" "
         # Words in lower-case ASCII are normal already.
         for normalizer, group in ((None, plain), (self.normalizer, list(words))):
@@ -174,9 +176,10 @@ class WordCache:
                 raw = ids.tobytes()
                 self.known.update(zip(some, [raw[a:b] for a, b in zip(begins, ends, strict=False)],
                                       strict=True))
+        self.known.update((w, self.known[low]) for w, low in forms.items())
 
     def encode(self, batch: list[str]) -> list[bytes]:
-        words = [text.encode().lower().replace(b"\n", b" ").split(b" ") for text in batch]
+        words = [text.encode().replace(b"\n", b" ").split(b" ") for text in batch]
         if len(self.known) > self.REMEMBERED:
             self.known = {}
         self._learn(set().union(*words).difference(self.known))

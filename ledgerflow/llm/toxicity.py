@@ -46,6 +46,7 @@ tú ti tu usted ustedes vosotros
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 
 STEMS = (4, 5, 6)
+SKETCH = 4
 NEAR = 4
 FEATURES = ("insult_density", "learned_density", "learned_words", "near_you", "capitals",
             "shouted_words", "exclamation", "punctuation", "obfuscated", "log_words")
@@ -131,16 +132,17 @@ def learn_lexicon(labelled: DataFrame, least: int = 6, share: float = 0.7,
                   size: int = 5_000) -> frozenset[str]:
     """Words and word beginnings (``stem-``) that mark toxic texts.
 
-    ``labelled`` has text and toxic.  A term must occur in ``least`` toxic texts and at
+    ``labelled`` has doc_id, text and toxic.  A term must occur in ``least`` toxic texts and at
     least ``share`` of the texts with it, at equal numbers of both kinds, must be toxic;
-    of those the ``size`` most frequent are returned.  Texts whose long words share one
-    least hash are mostly copies of each other and count once, so that the rare words
-    of an often-copied text do not look like a sign of toxicity.
+    of those the ``size`` most frequent are returned.  Texts of one label that share the
+    ``SKETCH`` least hashes of their long words are copies of each other and count once, so
+    that the rare words of an often-copied text do not look like a sign of toxicity.
     """
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["mark"] = [min((zlib.crc32(w.encode()) for w in set(t.split()) if len(w) > 7),
-                                 default=len(t)) for t in batch["text"]]
+            long_words = [{w for w in t.split() if len(w) > 7} or {t} for t in batch["text"]]
+            batch["mark"] = [str(sorted(zlib.crc32(w.encode()) for w in words)[:SKETCH])
+                             for words in long_words]
             yield batch
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,8 +156,9 @@ def learn_lexicon(labelled: DataFrame, least: int = 6, share: float = 0.7,
                             "bad": [total[1][t] for t in terms] + [0] * len(clean),
                             "good": [total[0][t] for t in terms + clean]})
 
-    once = (labelled.select("text", "toxic").mapInPandas(
-        sketch, "text string, toxic int, mark long").dropDuplicates(["mark"]))
+    once = (labelled.select("doc_id", "text", "toxic").mapInPandas(
+        sketch, "doc_id long, text string, toxic int, mark string").groupBy("mark", "toxic")
+        .agg(F.min(F.struct("doc_id", "text")).alias("_one")).select("_one.text", "toxic"))
     counts = once.mapInPandas(count, "term string, bad long, good long")
     kinds = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(
         F.count(F.lit(1)).alias("n")).collect()}

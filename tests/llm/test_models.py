@@ -166,3 +166,20 @@ def test_mix(documents, prose):
     assert mixing.take_mix(docs).count() == sum(again.values())
     assert mixing.mix(documents([])).count() == 0
     assert mixing.mix(documents(["", None], sources=["a", None])).count() == 2
+
+
+def test_very_long_texts_and_equal_rows_come_near_the_target(documents):
+    assert mixing.fill_budget(np.array([69_000]), np.array([5]), 210_000).tolist() == [3]
+    sizes, counts = np.array([70_001, 150_000, 900_000]), np.array([9, 9, 3])
+    for budget in (71_000, 299_000, 1_200_000, 3_333_333):
+        taken = mixing.fill_budget(sizes, counts, budget)
+        assert (taken >= 0).all() and (taken <= counts).all()
+        assert budget - 70_001 < (sizes * taken).sum() <= budget
+    # 300 rows of one id and text, in a source whose target is no multiple of their words.
+    docs = documents(["a b c d"] * 300 + ["x " * 500] * 2, ids=[7] * 300 + [8, 9],
+                     sources=["b"] * 300 + ["a", "c"])
+    rows = mixing.mix(docs, weights=(1, 1.1, 1)).where("source = 'b'").collect()
+    assert sum(r["size"] * r["copies"] for r in rows) == pytest.approx(rows[0]["target"], abs=4)
+    assert rows[0]["target"] % 1_200 > 10
+    assert mixing.take_mix(docs, weights=(1, 1.1, 1)).where("source = 'b'").count() == sum(
+        r["copies"] for r in rows)

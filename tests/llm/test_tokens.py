@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
@@ -90,3 +91,17 @@ def test_token_files(documents):
         assert row["start"] == start
         start += row["n_tokens"]
     assert token_files.token_round_trip(documents([]), path).count() == 0
+
+
+def test_words_give_the_ids_that_the_library_gives_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        rules = f.read()
+    tokenizer = Tokenizer.from_str(rules)
+    tokenizer.encode_special_tokens = True
+    words, draw = token_files.WordCache(token_files.word_rules(rules), 2), random.Random(1)
+    # Capitals, accents that follow their letter, and unusual white space.
+    letters = ("abTHJWYtzéßIİıſĶΣς日̈̊́ \n\t\r  '.-|~^`019!\U0001f600")
+    for _ in range(5_000):
+        text = "".join(draw.choice(letters) for _ in range(draw.randint(0, 14)))
+        found = np.frombuffer(words.encode([text])[0], "<u2").tolist()
+        assert found == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)

@@ -1,8 +1,9 @@
 """Near-duplicate embeddings through an inverted multi-index.
 
-Two codebooks, one for each half of the vectors, form a grid of cells.  A vector visits
-all cells that may hold its half of the way to a similar vector, so that of two similar
-vectors one always visits the other's cell; they are compared in double precision.
+Two codebooks, one for each half of the vectors, form a grid of cells.  A vector visits the
+nearest cells in order, by how far it lies from them, up to a distance at which enough
+pairs of similar vectors meet: one of the two must visit the other's cell.  Those that meet
+are compared in double precision.
 """
 
 from __future__ import annotations
@@ -37,12 +38,15 @@ class MultiIndex:
 
     @classmethod
     def fit(cls, unit: np.ndarray, centres: int, similarity: float, seed: int = 3,
-            turns: int = 12) -> MultiIndex:
+            turns: int = 12, recall: float = 1.0) -> MultiIndex:
         """K-means on each half of a sample of unit vectors.
 
         The difference of two vectors at the wanted similarity has squared length
         ``2 - 2 * similarity``.  The squared distances of both vectors to the planes between
-        their cells add up to no more, so one of them is within half of it.
+        their cells add up to no more, so one of them is within half of it; that far no pair
+        is lost.  With a lower ``recall`` the reach is measured instead: it is what that
+        share of similar pairs needs, both of those in the sample and of pairs made up at
+        just the wanted similarity.
         """
         random, dims = np.random.default_rng(seed), unit.shape[1]
         books = []
@@ -56,22 +60,71 @@ class MultiIndex:
                     if (own == j).any():
                         book[j] = half[own == j].mean(0)
             books.append(book)
-        return cls((books[0], books[1]), 1 - similarity + 1e-9)  # room for rounding
-
-    def visits(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's own cell, and a mask of the cells it visits, its own included."""
-        half, own, far = len(self.books[0][0]), [], []
+        index = cls((books[0], books[1]), 1 - similarity + 1e-9)  # room for rounding
+        if recall < 1 and centres > 1:
+            index.reach = min(index.reach, max(
+                np.quantile(index.needed(x, y), recall) + 1e-9
+                for x, y in (_sample_pairs(unit, similarity), _made_pairs(unit, similarity, random))
+                if len(x)))
+        return index
+
+    def apart(self, unit: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each half, the own centre and the squared distances to the cells of all centres.
+
+        The distance is that to the plane halfway between the own centre and the other.
+        """
+        half, out = len(self.books[0][0]), []
         for part, book in zip((unit[:, :half], unit[:, half:]), self.books, strict=True):
             d = _distances(part, book)
             nearest, row = d.argmin(1), np.arange(len(part))
-            apart = np.sqrt(np.maximum(_distances(book, book), 1e-18))[nearest]
-            # Distance to the plane halfway between the vector's own centre and another.
-            bound = np.maximum(0, d - d[row, nearest][:, None]) / (2 * apart)
+            between = np.sqrt(np.maximum(_distances(book, book), 1e-18))[nearest]
+            bound = np.maximum(0, d - d[row, nearest][:, None]) / (2 * between)
             bound[row, nearest] = 0
-            own.append(nearest)
-            far.append(bound ** 2)
-        near = far[0][:, :, None] + far[1][:, None, :] <= self.reach
-        return own[0] * len(self.books[1]) + own[1], near.reshape(len(unit), -1)
+            out.append((nearest, bound ** 2))
+        return out
+
+    def needed(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """How far one of two vectors must look to visit the cell of the other."""
+        row, sides = np.arange(len(x)), (self.apart(x), self.apart(y))
+        there, back = (sum(far[row, other] for (_, far), (other, _) in zip(a, b, strict=True))
+                       for a, b in (sides, sides[::-1]))
+        return np.minimum(there, back)
+
+    def visits(self, unit: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each vector's own cell, and the cells it visits, its own first."""
+        (own, far), (own_too, far_too) = self.apart(unit)
+        width, cells = len(self.books[1]), []
+        for a, b in zip(far, far_too, strict=True):
+            i, j = np.flatnonzero(a <= self.reach), np.flatnonzero(b <= self.reach)
+            total = a[i][:, None] + b[j]
+            found = (i[:, None] * width + j)[total <= self.reach]
+            cells.append(found[np.argsort(total[total <= self.reach], kind="stable")])
+        return own * width + own_too, cells
+
+
+def _sample_pairs(unit: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Similar pairs of the sample, one for each vector that has a partner."""
+    left, right = [], []
+    for start in range(0, len(unit), BLOCK):
+        product = unit[start:start + BLOCK] @ unit.T
+        row = np.arange(len(product))
+        product[row, row + start] = -1
+        # The least similar partner needs the widest search.
+        partner = np.where(product >= similarity, product, 2).argmin(1)
+        found = row[product[row, partner] >= similarity]
+        left.append(found + start)
+        right.append(partner[found])
+    return unit[np.concatenate(left)], unit[np.concatenate(right)]
+
+
+def _made_pairs(unit: np.ndarray, similarity: float, random: np.random.Generator
+                ) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of the sample with others at just this similarity, in random directions."""
+    some = unit[:BLOCK]
+    turn = random.normal(size=some.shape)
+    turn -= (turn * some).sum(1)[:, None] * some
+    turn /= np.maximum(np.linalg.norm(turn, axis=1)[:, None], 1e-300)
+    return some, similarity * some + math.sqrt(1 - similarity ** 2) * turn
 
 
 def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -85,7 +138,7 @@ def _unit(vectors) -> np.ndarray:
 
 
 def near_vectors(vectors: DataFrame, similarity: float = 0.93, max_sample: int = 20_000,
-                 cell_rows: int = 4_096) -> DataFrame:
+                 cell_rows: int = 4_096, recall: float = 1.0) -> DataFrame:
     """Links vectors of equal label whose cosine is at least ``similarity``.
 
     ``vectors`` needs vec_id, embedding and label.  Returns one row per input row: vec_id,
@@ -95,7 +148,10 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.93, max_sample: int =
     Vectors of different lengths do not link.  Null ids are never the smallest.
 
     Identical vectors count as one with a weight.  The codebooks are fitted on about
-    ``max_sample`` vectors drawn by hash; every vector is indexed.  Cells are cut into
+    ``max_sample`` vectors drawn by hash; every vector is indexed, and the number of cells
+    grows with the table.  With ``recall`` 1 no link is lost; in many dimensions a vector then
+    visits most cells.  A lower one is the share of similar pairs of the sample that must
+    meet, for which few cells do.  Cells are cut into
     blocks that meet pairwise, so no task holds more than two blocks.  A block passes on
     counts and a spanning part of its links, never all pairs.
     """
@@ -127,8 +183,8 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.93, max_sample: int =
         sample = own.where(draw < max(1, int(1_000_000 * min(1.0, max_sample / total))))
         sample = [r["embedding"] for r in sample.select("embedding").collect()] \
             or [own.first()["embedding"]]
-        centres = min(16, max(1, round(math.sqrt(total / cell_rows))))
-        index = MultiIndex.fit(_unit(sample), centres, similarity)
+        centres = max(1, round(math.sqrt(total / cell_rows)))
+        index = MultiIndex.fit(_unit(sample), centres, similarity, recall=recall)
         path = f"{folder}/placed-{width}"
         _placed(own, index).write.parquet(path)
         found.append(_compared(spark.read.parquet(path), spark.read.parquet(path), similarity))
@@ -163,7 +219,7 @@ def _placed(classes: DataFrame, index: MultiIndex) -> DataFrame:
                 own, near = index.visits(_unit(part["embedding"].to_pylist()))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(own.astype(np.int32)),
-                     pa.array([np.flatnonzero(x).astype(np.int32) for x in near],
+                     pa.array([x.astype(np.int32) for x in near],
                               pa.list_(pa.int32()))],
                     [*part.schema.names, "home", "near"])
 
@@ -193,10 +249,8 @@ def _compared(placed: DataFrame, hosts: DataFrame, similarity: float) -> DataFra
             x, y = _unit(guests["embedding"]), _unit(hosts["embedding"])
             a, b = guests["node"].to_numpy(), hosts["node"].to_numpy()
             weight = hosts["weight"].to_numpy()
-            cells = int(max(guests["home"].max(), max(n.max() for n in hosts["near"]))) + 1
-            back = np.zeros((len(b), cells), bool)
-            for i, near in enumerate(hosts["near"]):
-                back[i, near] = True
+            homes, home = np.unique(guests["home"].to_numpy(), return_inverse=True)
+            back = np.array([np.isin(homes, near) for near in hosts["near"]])
             for i in range(0, len(a), 1_024):
                 hits = x[i:i + 1_024] @ y.T >= similarity
                 hits &= a[i:i + 1_024, None] != b
@@ -205,7 +259,7 @@ def _compared(placed: DataFrame, hosts: DataFrame, similarity: float) -> DataFra
                 rows = a[i:i + 1_024]
                 made += [(n, None, int(c)) for n, c in zip(rows, hits @ weight, strict=True) if c]
                 # Where the host does not visit the guest's cell, its own count is made here.
-                single = hits & ~back[:, guests["home"].to_numpy()[i:i + 1_024]].T
+                single = hits & ~back[:, home[i:i + 1_024]].T
                 other = guests["weight"].to_numpy()[i:i + 1_024] @ single
                 made += [(n, None, int(c)) for n, c in zip(b, other, strict=True) if c]
                 made += [(n, m, 0) for n, m in spanning_links(hits, rows, b)]

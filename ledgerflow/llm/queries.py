@@ -76,7 +76,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label whose cosine is at least 0.93."""
-    return near_vectors.near_vectors(table(spark, data_dir, "embeddings"))
+    return near_vectors.near_vectors(table(spark, data_dir, "embeddings"), recall=0.999)
 
 
 def token_file_contents(spark: SparkSession, data_dir: str, tokenizers: str | None = None

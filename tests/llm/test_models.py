@@ -118,9 +118,28 @@ def test_one_of_two_similar_vectors_visits_the_cell_of_the_other():
     pairs /= np.linalg.norm(pairs, axis=2, keepdims=True)
     pairs = pairs[(pairs[:, 0] * pairs[:, 1]).sum(1) >= 0.93]
     (home, near), (home_too, near_too) = index.visits(pairs[:, 0]), index.visits(pairs[:, 1])
-    row = np.arange(len(pairs))
     assert (home != home_too).sum() > 50
-    assert (near[row, home_too] | near_too[row, home]).all()
+    assert all(b in some or a in others for a, b, some, others in zip(
+        home, home_too, near, near_too, strict=True))
+
+
+def test_share_of_vectors_compared_falls_as_the_table_grows():
+    random, shares = np.random.default_rng(7), []
+    for count in (2_000, 32_000):
+        first = random.normal(size=(count // 2, 32))
+        second = first + random.normal(size=first.shape) * np.linalg.norm(first, axis=1)[:, None] * 0.06
+        vectors = np.concatenate([first, second])
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        centres = round(np.sqrt(count / 256))
+        index = near_vectors.MultiIndex.fit(vectors[::count // 2_000], centres, 0.93, recall=0.99)
+        home, near = index.visits(vectors)
+        rows = np.bincount(home, minlength=centres ** 2)
+        shares.append(np.mean([rows[cells].sum() for cells in near]) / count)
+        half = count // 2
+        pairs = [i for i in range(half) if vectors[i] @ vectors[half + i] >= 0.93]
+        met = [home[half + i] in near[i] or home[i] in near[half + i] for i in pairs]
+        assert len(pairs) > 0.5 * half and np.mean(met) >= 0.97
+    assert shares[1] < shares[0] / 2 < 0.5
 
 
 def test_budget_is_met_exactly_where_lengths_allow():

@@ -104,9 +104,9 @@ class MultiIndex:
 
 def _sample_pairs(unit: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Similar pairs of the sample, one for each vector that has a partner."""
-    left, right = [], []
-    for start in range(0, len(unit), BLOCK):
-        product = unit[start:start + BLOCK] @ unit.T
+    left, right, step = [], [], 128  # a few rows at a time, since this runs on the driver
+    for start in range(0, len(unit), step):
+        product = unit[start:start + step] @ unit.T
         row = np.arange(len(product))
         product[row, row + start] = -1
         # The least similar partner needs the widest search.

@@ -172,33 +172,37 @@ def backoff_scores(docs: DataFrame, ranks: dict[bytes, int], parts: int | None =
                 continue
             owners = np.frombuffer(row["owners"], "<u2")
             value = logs[np.searchsorted(keys, pairs)] * np.frombuffer(row["counts"], "<u4")
-            sums = np.bincount(owners, value)
-            own = np.unique(owners)
             yield pa.RecordBatch.from_pydict({
-                "slice": np.full(len(own), row["slice"]), "owner": own.astype(np.int32),
-                "score": sums[own]})
+                "slice": [row["slice"]], "scores": [np.bincount(owners, value).tobytes()]})
 
     tables = _pair_tables(packed).select("part", F.lit(None).cast("long").alias("slice"), "pairs",
                                          F.col("docs").alias("owners"), "counts")
     scored = (tables.unionByName(packed.where("part >= 0")).repartition(parts, "part")
               .sortWithinPartitions("part", F.col("slice").asc_nulls_first())
-              .mapInArrow(score, "slice long, owner int, score double")
-              .groupBy("slice", "owner").agg(F.sum("score").alias("score")))
+              .mapInArrow(score, "slice long, scores binary"))
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A slice's documents, with their scores summed over the partitions of the table."""
+        members, total = None, np.zeros(0)
         for row in (row for batch in batches for row in batch.to_pylist()):
-            ids = np.frombuffer(row["owners"], "<i8").reshape(-1, 2)
-            yield pa.RecordBatch.from_pydict({
-                "slice": np.full(len(ids), row["slice"]),
-                "owner": np.arange(len(ids), dtype=np.int32),
-                "doc_id": pa.array(ids[:, 0], mask=ids[:, 1] == 0),
-                "n_tokens": np.frombuffer(row["counts"], "<i8")})
+            if row["scores"] is None:
+                members = row
+                continue
+            scores = np.frombuffer(row["scores"])
+            if len(scores) > len(total):
+                total = np.concatenate([total, np.zeros(len(scores) - len(total))])
+            total[:len(scores)] += scores
+        ids = np.frombuffer(members["owners"], "<i8").reshape(-1, 2)
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": pa.array(ids[:, 0], mask=ids[:, 1] == 0),
+            "n_tokens": np.frombuffer(members["counts"], "<i8"),
+            "log_score": np.concatenate([total, np.zeros(len(ids) - len(total))])})
 
-    members = packed.where("part = -1").select("slice", "owners", "counts").mapInArrow(
-        listed, "slice long, owner int, doc_id long, n_tokens long")
+    members = packed.where("part = -1").select(
+        "slice", "owners", "counts", F.lit(None).cast("binary").alias("scores"))
     mean = F.col("log_score") / (F.col("n_tokens") - 1)
-    return (members.join(scored, ["slice", "owner"], "left")
-            .select("doc_id", "n_tokens", F.coalesce("score", F.lit(0.0)).alias("log_score"))
+    return (members.unionByName(scored, allowMissingColumns=True).groupBy("slice")
+            .applyInArrow(add_up, "doc_id long, n_tokens long, log_score double")
             .withColumn("perplexity", F.when(F.col("n_tokens") > 1, F.exp(-mean))))
 
 

@@ -42,11 +42,13 @@ def rank_in_order(df: DataFrame, order: list[Column], name: str = "position") ->
 
 
 def chunked_running_sum(df: DataFrame, keys: list[str], chunk: Column, order: list[Column],
-                        values: dict[str, Column]) -> DataFrame:
+                        values: dict[str, Column], maxima: dict[str, Column] | None = None
+                        ) -> DataFrame:
     """Running sums per ``keys`` in ``order``, split by ``chunk``.
 
     ``values`` maps an output column to the expression summed (NULL counts as
-    0).  ``chunk`` must be non-decreasing in ``order`` within a key (the day or
+    0).  ``maxima`` does the same for running maxima, which are NULL until there
+    is a value.  ``chunk`` must be non-decreasing in ``order`` within a key (the day or
     hour of the time that leads the order), so every row of an earlier chunk
     comes before every row of a later one.  Work is then spread over
     (key, chunk) groups instead of one task per key:
@@ -59,21 +61,28 @@ def chunked_running_sum(df: DataFrame, keys: list[str], chunk: Column, order: li
     """
     with_chunk = df.withColumn("_chunk", chunk)
     exprs = {out: F.coalesce(v, F.lit(0)) for out, v in values.items()}
+    maxima = maxima or {}
     sums = with_chunk.groupBy(*keys, "_chunk").agg(
-        *[F.sum(v).alias(f"_s_{out}") for out, v in exprs.items()])
+        *[F.sum(v).alias(f"_s_{out}") for out, v in exprs.items()],
+        *[F.max(v).alias(f"_s_{out}") for out, v in maxima.items()])
     carry_w = (Window.partitionBy(*keys).orderBy("_chunk")
                .rowsBetween(Window.unboundedPreceding, -1))
     carried = sums.select(
         *keys, "_chunk",
         *[F.coalesce(F.sum(f"_s_{out}").over(carry_w), F.lit(0)).alias(f"_c_{out}")
-          for out in exprs])
+          for out in exprs],
+        *[F.max(f"_s_{out}").over(carry_w).alias(f"_c_{out}") for out in maxima])
     inner_w = (Window.partitionBy(*keys, "_chunk").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     # Rows that a join left together by key would otherwise stay so, a hot key in one task.
     spread = with_chunk.repartition(*keys, "_chunk")
     inner = spread.select("*", *[F.sum(v).over(inner_w).alias(f"_i_{out}")
-                                     for out, v in exprs.items()])
+                                     for out, v in exprs.items()],
+                          *[F.max(v).over(inner_w).alias(f"_i_{out}") for out, v in maxima.items()])
     joined = inner.join(carried, [*keys, "_chunk"], "inner")
     for out in exprs:
         joined = joined.withColumn(out, F.col(f"_c_{out}") + F.col(f"_i_{out}"))
-    return joined.drop("_chunk", *[f"_c_{o}" for o in exprs], *[f"_i_{o}" for o in exprs])
+    for out in maxima:
+        joined = joined.withColumn(out, F.greatest(f"_c_{out}", f"_i_{out}"))
+    made = [*exprs, *maxima]
+    return joined.drop("_chunk", *[f"_c_{o}" for o in made], *[f"_i_{o}" for o in made])

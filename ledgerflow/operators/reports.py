@@ -110,7 +110,7 @@ def institution_daily_liquidity(ledger: DataFrame) -> DataFrame:
                       F.col("entries").cast("bigint").alias("entries"))
 
 
-def _per_second_running(entries: DataFrame, keys: list[str]) -> DataFrame:
+def per_second_running(entries: DataFrame, keys: list[str]) -> DataFrame:
     """Running total per key after each second that has entries.
 
     Entries of one second apply together, so they are summed first; the
@@ -126,7 +126,7 @@ def _per_second_running(entries: DataFrame, keys: list[str]) -> DataFrame:
 def intraday_liquidity_low(ledger: DataFrame) -> DataFrame:
     """Each bank's lowest running liquidity within each day, the earliest second
     it was reached, and the closing liquidity of the day."""
-    running = _per_second_running(_dated(ledger, "institution_id"), ["institution_id"])
+    running = per_second_running(_dated(ledger, "institution_id"), ["institution_id"])
     daily = running.groupBy("institution_id", utc_day("second").alias("day")).agg(
         F.min(F.struct("running", "second")).alias("_low"),
         F.max_by("running", "second").alias("closing_balance"))
@@ -139,7 +139,7 @@ def intraday_liquidity_low(ledger: DataFrame) -> DataFrame:
 def overdraft_audit(ledger: DataFrame) -> DataFrame:
     """Accounts whose running balance fell below zero after some second with
     entries: when it first did, how low it went, and where it ended."""
-    running = _per_second_running(_dated(ledger, *ACCOUNT), ACCOUNT)
+    running = per_second_running(_dated(ledger, *ACCOUNT), ACCOUNT)
     per_account = running.groupBy(*ACCOUNT).agg(
         F.min(F.when(F.col("running") < 0, F.col("second"))).alias("first_negative_at"),
         F.min("running").alias("lowest_balance"),

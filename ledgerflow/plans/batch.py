@@ -7,12 +7,13 @@ returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import (admission, audit, balances, estimates, ledger, messages,
-                                  payments, reports, settlement, tracing)
+                                  payments, privacy, reports, risk, settlement, tracing)
 from ledgerflow.schemas import SENDER
 from ledgerflow.session import work_dir
 from ledgerflow.sources import tables
@@ -372,3 +373,31 @@ def refusal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_settlement_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs, cancels, typed = _inputs(spark, data_dir)
     return settlement.daily_replay(payments.pending_payments(reqs, cancels), typed)
+
+
+# --- risk and export ------------------------------------------------------------------
+
+def payment_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a fraud model reads about each valid payment request."""
+    return risk.payment_features(_requests(spark, data_dir), typed_ledger(spark, data_dir))
+
+
+def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.pass_through_accounts(typed_ledger(spark, data_dir))
+
+
+def bank_failure_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.bank_failure_stress(typed_ledger(spark, data_dir))
+
+
+def pseudonymized_ledger_export(spark: SparkSession, data_dir: str,
+                                secret: bytes | None = None) -> DataFrame:
+    """The ledger written under pseudonyms to a folder of its own, and read back.
+
+    Without a ``secret`` one is drawn for this export and forgotten, so that it can't be
+    linked to other exports.
+    """
+    out = f"{work_dir(spark, 'export')}/ledger"
+    privacy.pseudonymize(tables.read_ledger_entries(spark, data_dir),
+                         secret or secrets.token_bytes(32)).write.parquet(out)
+    return spark.read.parquet(out)

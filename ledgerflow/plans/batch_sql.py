@@ -424,12 +424,14 @@ SELECT institution_id, user_id, net_change, note, count(*) AS copies,
 FROM ledger_entries WHERE starts_with(note, 'Sent via HUB from ')
 GROUP BY ALL HAVING count(*) > 1"""
 
-DEBIT_CREDIT_RECONCILIATION_SQL = _with(TYPED) + r""",
+# Both sides of hub payments, with the key that they share.
+SIDES = r"""
 sides AS (
   SELECT institution_id AS sender_institution_id, user_id AS sender_user_id,
          regexp_extract(note, '^sent via HUB to ([^-]*)-(.*)$', 1) AS recipient_institution_id,
          regexp_extract(note, '^sent via HUB to ([^-]*)-(.*)$', 2) AS recipient_user_id,
          CAST(-net_change AS DECIMAL(18,2)) AS amount, epoch_us(posted_at) // 1000000 AS sent_second,
+         posted_at,
          1 AS d, 0 AS c
   FROM typed WHERE regexp_matches(note, '^sent via HUB to ([^-]*)-(.*)$', 's')
   UNION ALL
@@ -437,9 +439,11 @@ sides AS (
          regexp_extract(note, '^Sent via HUB from (.*?) -- (.*) at (.*)$', 2),
          institution_id, user_id, net_change,
          CAST(floor(TRY_CAST(regexp_extract(note, '^Sent via HUB from (.*?) -- (.*) at (.*)$', 3)
-                             AS DECIMAL(38,6))) AS BIGINT),
+                             AS DECIMAL(38,6))) AS BIGINT), posted_at,
          0, 1
-  FROM typed WHERE regexp_matches(note, '^Sent via HUB from (.*?) -- (.*) at (.*)$', 's'))
+  FROM typed WHERE regexp_matches(note, '^Sent via HUB from (.*?) -- (.*) at (.*)$', 's'))"""
+
+DEBIT_CREDIT_RECONCILIATION_SQL = _with(TYPED, SIDES) + """
 SELECT sender_institution_id, sender_user_id, recipient_institution_id, recipient_user_id,
        amount, sent_second, sum(d) AS debits, sum(c) AS credits,
        CASE WHEN sum(d) > sum(c) THEN 'missing_credit' ELSE 'missing_debit' END AS issue
@@ -515,6 +519,81 @@ SELECT day, least(s, r) AS bank_a, greatest(s, r) AS bank_b,
             - coalesce(sum(amount) FILTER (WHERE s > r), 0) AS DECIMAL(28,2)) AS net
 FROM flows WHERE s <> r GROUP BY ALL"""
 
+PAYMENT_RISK_FEATURES_SQL = _with(TYPED, SIDES, REQUESTS) + """,
+sent AS (SELECT DISTINCT payment_id, epoch_us(sent_at) AS moment, sender_institution_id AS si,
+                sender_user_id AS su, recipient_institution_id AS ri, recipient_user_id AS ru, amount
+         FROM validated WHERE reject_reason IS NULL),
+paid AS (
+  SELECT moment, si, su, ri, ru, amount FROM sent
+  UNION ALL
+  SELECT sent_second * 1000000, sender_institution_id, sender_user_id, recipient_institution_id,
+         recipient_user_id, amount
+  FROM sides WHERE d = 1 AND COLUMNS(* EXCLUDE (posted_at)) IS NOT NULL),
+sender AS (
+  SELECT payment_id, count(*) FILTER (p.moment >= s.moment - 3600000000) AS sender_payments_hour,
+         coalesce(sum(p.amount) FILTER (p.moment >= s.moment - 86400000000), 0) AS sender_amount_day,
+         max(p.amount) AS sender_largest,
+         coalesce(bool_or(p.ri = s.ri AND p.ru = s.ru), false) AS known_recipient
+  FROM sent s LEFT JOIN paid p ON p.si = s.si AND p.su = s.su AND p.moment < s.moment GROUP BY payment_id),
+recipient AS (
+  SELECT payment_id, count(DISTINCT (p.si, p.su)) FILTER (p.moment IS NOT NULL) AS recipient_senders_day
+  FROM sent s LEFT JOIN paid p
+    ON p.ri = s.ri AND p.ru = s.ru AND p.moment < s.moment AND p.moment >= s.moment - 86400000000
+  GROUP BY payment_id)
+SELECT payment_id, sender_payments_hour,
+       sender_amount_day, sender_largest, known_recipient, recipient_senders_day
+FROM sender JOIN recipient USING (payment_id)"""
+
+PASS_THROUGH_ACCOUNTS_SQL = _with(TYPED) + """,
+moves AS (
+  SELECT institution_id, user_id, net_change > 0 AS is_in, abs(net_change) AS money,
+         epoch_us(posted_at) // 1000000 AS at,
+         sum(abs(net_change)) OVER (PARTITION BY institution_id, user_id, net_change > 0
+                                    ORDER BY posted_at ROWS UNBOUNDED PRECEDING) AS upto
+  FROM typed WHERE net_change <> 0 AND institution_id IS NOT NULL AND user_id IS NOT NULL
+    AND posted_at IS NOT NULL),
+met AS (
+  SELECT i.institution_id, i.user_id, o.at - i.at AS stay,
+         least(i.upto, o.upto) - greatest(i.upto - i.money, o.upto - o.money) AS money
+  FROM moves i JOIN moves o ON i.institution_id = o.institution_id AND i.user_id = o.user_id
+    AND i.is_in AND NOT o.is_in AND i.upto > o.upto - o.money AND o.upto > i.upto - i.money
+  WHERE o.at >= i.at),
+stays AS (
+  SELECT institution_id, user_id, coalesce(sum(money) FILTER (stay <= 86400), 0) AS passed_on,
+         CAST(sum(money * stay) AS DOUBLE) / CAST(sum(money) AS DOUBLE) AS mean_stay_seconds
+  FROM met GROUP BY ALL),
+totals AS (
+  SELECT institution_id, user_id, sum(money) FILTER (is_in) AS received,
+         coalesce(sum(money) FILTER (NOT is_in), 0) AS paid_out
+  FROM moves GROUP BY ALL HAVING bool_or(is_in))
+SELECT institution_id, user_id, received, paid_out, coalesce(passed_on, 0) AS passed_on,
+       CAST(coalesce(passed_on, 0) AS DOUBLE) / CAST(received AS DOUBLE) AS passed_share,
+       mean_stay_seconds
+FROM totals LEFT JOIN stays USING (institution_id, user_id)"""
+
+BANK_FAILURE_STRESS_TEST_SQL = _with(TYPED) + """,
+s AS (SELECT institution_id, posted_at, sum(coalesce(net_change, 0)) AS net
+      FROM typed WHERE institution_id IS NOT NULL AND posted_at IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(posted_at AS DATE) AS day,
+             sum(net) OVER (PARTITION BY institution_id ORDER BY posted_at) AS running FROM s),
+missed AS (
+  SELECT regexp_extract(note, '^Sent via HUB from (.*?) -- ', 1, 's') AS failed, institution_id,
+         posted_at, CAST(posted_at AS DATE) AS day, coalesce(net_change, 0) AS money
+  FROM typed WHERE regexp_matches(note, '^Sent via HUB from (.*?) -- ', 's')
+    AND institution_id IS NOT NULL AND posted_at IS NOT NULL),
+days AS (SELECT failed, institution_id, day, sum(money) AS missing FROM missed
+         WHERE failed <> institution_id GROUP BY ALL),
+less AS (SELECT failed, institution_id, posted_at, sum(money) AS money FROM missed GROUP BY ALL),
+stressed AS (
+  SELECT d.*, r.running, r.running - coalesce(sum(l.money) OVER (
+           PARTITION BY d.failed, d.institution_id, d.day ORDER BY r.posted_at), 0) AS left_over
+  FROM days d JOIN r USING (institution_id, day)
+  LEFT JOIN less l ON l.failed = d.failed AND l.institution_id = d.institution_id
+    AND l.posted_at = r.posted_at)
+SELECT failed, day, institution_id, missing, min(running), min(left_over),
+       min(left_over) < 0 AND min(running) >= 0
+FROM stressed GROUP BY failed, day, institution_id, missing"""
+
 SQL = {
     "quarantine_report": QUARANTINE_REPORT_SQL,
     "bilateral_net_positions": BILATERAL_NET_POSITIONS_SQL,
@@ -563,4 +642,7 @@ SQL = {
     "accounts_without_opening": ACCOUNTS_WITHOUT_OPENING_SQL,
     "ledger_compaction": LEDGER_COMPACTION_SQL,
     "whole_dollar_balances": WHOLE_DOLLAR_BALANCES_SQL,
+    "payment_risk_features": PAYMENT_RISK_FEATURES_SQL,
+    "pass_through_accounts": PASS_THROUGH_ACCOUNTS_SQL,
+    "bank_failure_stress_test": BANK_FAILURE_STRESS_TEST_SQL,
 }

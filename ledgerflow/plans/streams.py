@@ -20,6 +20,7 @@ from ledgerflow.sources import stores, tables, versioned
 from ledgerflow.sources.stores import LedgerStore, TopicStore
 from ledgerflow.streaming import jobs
 from ledgerflow.streaming.admission import AdmissionStore, credit_stream, start_admission
+from ledgerflow.streaming.alerts import overdue_payments, payment_progress, start_overdue_watch
 
 ONCE = {"availableNow": True}
 
@@ -193,6 +194,19 @@ def balance_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _account_result(spark, work, q, typed)
 
 
+def overdue_credit_alerts(spark: SparkSession, data_dir: str, limit: int = 600) -> DataFrame:
+    """Payments whose recipients were not credited within ``limit`` seconds, as the watch
+    over the ledger lists them."""
+    work = work_dir(spark, "overdue")
+    typed = ledger.normalize(_ledger_stream(spark, data_dir))
+    with sized(spark):
+        q = start_overdue_watch(typed, f"{work}/payments", f"{work}/checkpoint", limit, ONCE)
+    q.awaitTermination()
+    found = overdue_payments(spark, f"{work}/payments", limit)
+    return spark.createDataFrame([], payment_progress(typed, limit).drop("latest").schema) \
+        if found is None else found
+
+
 def hourly_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "hourly-volume")
     hub = stores.read_topics(spark, hub_dump(data_dir), topics=[messages.HUB_TOPIC])

@@ -3,7 +3,7 @@ has been consumed, used to test them (views named after the hub's tables)."""
 
 from ledgerflow.plans.batch_sql import (DECODED, FUNDS_CHECK_ORDERED_SQL,
                                         INSTITUTION_LIQUIDITY_SQL, LEDGER_NORMALIZE_SQL, PENDING,
-                                        REQUESTS, TYPED, USER_BALANCES_SQL, WALK, _with)
+                                        REQUESTS, SIDES, TYPED, USER_BALANCES_SQL, WALK, _with)
 
 TOPIC_STREAM_READ_SQL = """
 SELECT topic, record_partition, record_offset, make_timestamp(epoch_us(record_time))
@@ -69,6 +69,17 @@ SELECT time_bucket(INTERVAL 1 HOUR, sent_at) AS window_start,
 FROM checked_records WHERE topic = 'central_topic' AND reject_reason IS NULL
 GROUP BY ALL"""
 
+OVERDUE_CREDIT_ALERTS_SQL = _with(TYPED, SIDES) + """,
+counted AS (
+  SELECT sender_institution_id, sender_user_id, recipient_institution_id, recipient_user_id, amount,
+         sent_second, sum(d) AS debits,
+         sum(c) FILTER (epoch_us(posted_at) // 1000000 <= sent_second + 600) AS in_time, sum(c) AS credits
+  FROM sides WHERE COLUMNS(* EXCLUDE (posted_at)) IS NOT NULL GROUP BY ALL)
+SELECT * EXCLUDE (in_time, credits), coalesce(in_time, 0) AS in_time,
+       credits - coalesce(in_time, 0) AS late
+FROM counted WHERE debits > coalesce(in_time, 0)
+  AND sent_second + 600 < (SELECT max(posted_epoch) FROM ledger_entries)"""
+
 SQL = {
     "topic_stream_read": TOPIC_STREAM_READ_SQL,
     "hub_router": HUB_ROUTER_SQL,
@@ -86,4 +97,5 @@ SQL = {
     "balance_snapshot_upsert": USER_BALANCES_SQL,
     "hourly_volume_stream": HOURLY_VOLUME_STREAM_SQL,
     "stream_funds_check": FUNDS_CHECK_ORDERED_SQL,
+    "overdue_credit_alerts": OVERDUE_CREDIT_ALERTS_SQL,
 }

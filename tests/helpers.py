@@ -8,6 +8,7 @@ from decimal import Decimal
 from ledgerflow.schemas import CANCELLATION, LEDGER, PAYMENT, RAW_LEDGER
 
 T0 = dt.datetime(2026, 3, 25, 12, 0, 0)
+EPOCH = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
 
 
 def ts(seconds: float) -> dt.datetime:

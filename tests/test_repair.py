@@ -22,10 +22,9 @@ from ledgerflow.sources.keyed import KeyedTable
 from ledgerflow.sources.stores import LedgerStore, RecordsLost, TopicStore
 from ledgerflow.streaming.saved_state import monitor_lag, saved_balances
 from tests.conftest import data_dir, spark_rows
-from tests.helpers import T0, ledger_df, money, payments_df, ts
+from tests.helpers import EPOCH, T0, ledger_df, money, payments_df, ts
 
 UTC = dt.timezone.utc
-EPOCH = int(T0.replace(tzinfo=UTC).timestamp())
 
 
 def largest_set(queue, balances):

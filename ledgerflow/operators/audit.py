@@ -58,7 +58,10 @@ def payment_sides(ledger: DataFrame, network: str = "HUB") -> DataFrame:
     named = (ledger.filter(is_debit | starts_with("note", credit_prefix(network)))
              .withColumn("is_debit", is_debit)
              .withColumn("_part", F.when(is_debit, F.split(rest, "-", 2))
-                         .otherwise(F.split(rest, " -- ", 2))))
+                         .otherwise(F.split(rest, " -- ", 2)))
+             # Generated columns are not put into later expressions, each of which would
+             # parse the amount and split the note again.
+             .select(F.inline(F.array(F.struct("*")))))
     tail = F.get("_part", 1)
     sent = F.when(tail.contains(" at "), F.substring_index(tail, " at ", -1))
     user = F.when(F.col("is_debit"), tail).otherwise(

@@ -19,6 +19,7 @@ from ledgerflow.operators.ordering import chunked_running_sum
 from ledgerflow.operators.payments import distinct_requests, valid_payments
 from ledgerflow.operators.reports import per_second_running
 from ledgerflow.schemas import ACCOUNT, MONEY, PAYMENT_IDS, RECIPIENT, SENDER, TOTAL
+from ledgerflow.session import work_dir
 
 HOUR, DAY = 3_600_000_000, 86_400_000_000  # microseconds
 
@@ -59,7 +60,10 @@ def payment_features(requests: DataFrame, ledger: DataFrame, network: str = "HUB
         (F.col("sent_second") * 1_000_000).alias("at"))
     sent = distinct_requests(valid_payments(requests)).select(
         "payment_id", *PAYMENT_IDS, "amount", F.unix_micros("sent_at").alias("at"))
-    payments = _pair_times(debits.unionByName(sent))
+    # Read several times below, so notes are split only once.
+    stored = f"{work_dir(ledger.sparkSession, 'payment-features')}/payments"
+    debits.unionByName(sent).write.parquet(stored)
+    payments = _pair_times(ledger.sparkSession.read.parquet(stored))
 
     def change(side: list[str], at: Column, asks: bool = False, hour: int = 0,
                day: Column | None = None, largest: Column | None = None, senders: int = 0) -> Column:
@@ -181,18 +185,26 @@ def bank_failure_stress(ledger: DataFrame, network: str = "HUB") -> DataFrame:
         "institution_id", utc_day("second").alias("day"), "second", "running")
     prefix = credit_prefix(network)
     rest = F.substr("note", F.lit(len(prefix) + 1))
+    failed = F.substring_index(rest, " -- ", 1)
     missing = (dated.where(starts_with("note", prefix) & rest.contains(" -- "))
-               .withColumn("failed_institution_id", F.substring_index(rest, " -- ", 1))
-               .where("failed_institution_id != institution_id")
-               .groupBy("failed_institution_id", "institution_id",
-                        F.date_trunc("second", "posted_at").alias("second"))
+               .where(failed != F.col("institution_id"))
+               .groupBy("institution_id", F.date_trunc("second", "posted_at").alias("second"),
+                        failed.alias("failed"))
                .agg(F.coalesce(F.sum("net_change"), F.lit(0)).alias("missing")))
+    # Both lists are as long as the number of banks at most.
+    by_second = missing.groupBy("institution_id", "second").agg(
+        F.map_from_entries(F.collect_list(F.struct("failed", "missing"))).alias("_missing"))
+    by_day = missing.groupBy("institution_id", utc_day("second").alias("day")).agg(
+        F.collect_set("failed").alias("_failed"))
     key = ["failed_institution_id", "institution_id", "day"]
-    pairs = missing.select(*key[:2], utc_day("second").alias("day")).distinct()
     so_far = Window.partitionBy(*key).orderBy("second").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    stressed = (pairs.join(seconds, ["institution_id", "day"])
-                .join(missing, [*key[:2], "second"], "left")
+    # Each bank's day is spread out where it is worked on, and not shuffled again.
+    stressed = (seconds.join(by_second, ["institution_id", "second"], "left")
+                .join(by_day, ["institution_id", "day"]).repartition("institution_id", "day")
+                .withColumn("failed_institution_id", F.explode("_failed"))
+                .withColumn("missing", F.try_element_at("_missing", "failed_institution_id"))
+                .drop("_failed", "_missing")
                 .withColumn("stressed", F.col("running") - F.coalesce(
                     F.sum("missing").over(so_far), F.lit(0))))
     return stressed.groupBy(*key).agg(

@@ -28,6 +28,12 @@ def _hour(micros: Column | str) -> Column:
     return F.floor((F.col(micros) if isinstance(micros, str) else micros) / F.lit(HOUR))
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """The rows written to ``path`` and read back, so that all readers see the same ones."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _pair_times(payments: DataFrame) -> DataFrame:
     """Adds ``first``, the time of the first payment from this sender to this recipient, and
     ``next``, the time of the one after this.  Split by hour, as a pair may be busy."""
@@ -118,6 +124,7 @@ def pass_through_accounts(ledger: DataFrame, within: int = 86_400, busy: int = B
     Accounts with more than ``busy`` seconds of entries are cut at quantiles of their money
     into parts that are worked on separately.
     """
+    folder = work_dir(ledger.sparkSession, "pass-through")
     entries = ledger.where("net_change != 0").dropna(subset=[*ACCOUNT, "posted_at"])
     seconds = entries.groupBy(*ACCOUNT, (F.col("net_change") > 0).alias("is_in"),
                               F.unix_seconds("posted_at").alias("at")).agg(
@@ -125,10 +132,12 @@ def pass_through_accounts(ledger: DataFrame, within: int = 86_400, busy: int = B
     ends = chunked_running_sum(seconds, [*ACCOUNT, "is_in"], F.floor(F.col("at") / 86_400),
                                [F.col("at")], {"end": F.col("money")}).withColumn(
         "end", F.col("end").cast(TOTAL))
+    # The cuts are estimates that may differ when made again, so both are stored.
+    ends = _stored(ends, f"{folder}/ends")
     cuts = ends.groupBy(*ACCOUNT).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("end", [i / PARTS for i in range(1, PARTS)], 1_000).alias("_cuts"))
-    cuts = cuts.where(F.col("_n") > busy).drop("_n")
+    cuts = _stored(cuts.where(F.col("_n") > busy).drop("_n"), f"{folder}/cuts")
     parted = ends.join(cuts, ACCOUNT, "left").withColumn("part", F.coalesce(
         F.size(F.filter("_cuts", lambda cut: cut < F.col("end"))), F.lit(0))).drop("_cuts")
 
@@ -151,8 +160,9 @@ def pass_through_accounts(ledger: DataFrame, within: int = 86_400, busy: int = B
         F.last(left, True).over(onward).alias("left")).join(edges, [*ACCOUNT, "part"])
     length = F.col("end") - F.coalesce("_before", "_start")
     stay = F.coalesce("left", "_next_left") - F.coalesce("came", "_next_came")
+    # Where both directions end at the same cent, the second stretch is empty and has no stay.
     stayed = stretches.withColumn("length", length.cast(TOTAL)).withColumn(
-        "stay", F.when(stay >= 0, stay).cast("decimal(12,0)"))
+        "stay", F.when((stay >= 0) & (F.col("length") > 0), stay).cast("decimal(12,0)"))
 
     def total(value: Column) -> Column:
         return F.coalesce(F.sum(value), F.lit(0)).cast(TOTAL)

@@ -54,6 +54,14 @@ def test_money_is_followed_cent_by_cent(spark):
     assert risk.pass_through_accounts(entries.limit(0)).count() == 0
 
 
+def test_money_paid_out_before_it_came_has_no_stay(spark):
+    # 5 came in after 5 had left, and then more left: no cent has a stay.
+    entries = ledger_df(spark, [("1", "a", -5, 0, ""), ("1", "a", 5, 10, ""), ("1", "a", -3, 20, "")])
+    for busy in (0, 100_000):
+        row, = risk.pass_through_accounts(entries, busy=busy).collect()
+        assert row[2:] == (money(5), money(8), money(0), 0.0, None)
+
+
 def test_later_payments_change_no_features(spark):
     rng = random.Random(5)
     rows = [(i, rng.randrange(0, 200_000, 1_800), "1", rng.choice("abc"), "1", rng.choice("abc"),

@@ -2,8 +2,8 @@
 passes through, and banks that depend on another one.
 
 Sliding windows are written as running sums: a payment adds its amount when it is made and
-takes it off again when it leaves the window.  Running sums can be split by time, so neither
-a busy account nor a long window makes one large task.
+takes it off again when it leaves the window.  The sums are made for spans of two days, each
+of which also gets the payments of the day before it, so a busy account is spread over tasks.
 """
 
 from __future__ import annotations
@@ -22,10 +22,7 @@ from ledgerflow.schemas import ACCOUNT, MONEY, PAYMENT_IDS, RECIPIENT, SENDER, T
 from ledgerflow.session import work_dir
 
 HOUR, DAY = 3_600_000_000, 86_400_000_000  # microseconds
-
-
-def _hour(micros: Column | str) -> Column:
-    return F.floor((F.col(micros) if isinstance(micros, str) else micros) / F.lit(HOUR))
+SPAN = 2 * DAY
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
@@ -34,18 +31,39 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _pair_times(payments: DataFrame) -> DataFrame:
-    """Adds ``first``, the time of the first payment from this sender to this recipient, and
-    ``next``, the time of the one after this.  Split by hour, as a pair may be busy."""
-    hours = payments.withColumn("_hour", _hour("at"))
-    pair = Window.partitionBy(*PAYMENT_IDS).orderBy("_hour")
-    starts = hours.groupBy(*PAYMENT_IDS, "_hour").agg(F.min("at").alias("_start")).select(
-        *PAYMENT_IDS, "_hour", F.first("_start").over(pair).alias("first"),
-        F.lead("_start").over(pair).alias("_later"))
-    within = Window.partitionBy(*PAYMENT_IDS, "_hour").orderBy("at")
-    return (hours.withColumn("_next", F.lead("at").over(within))
-            .join(starts, [*PAYMENT_IDS, "_hour"])
-            .withColumn("next", F.coalesce("_next", "_later")).drop("_hour", "_next", "_later"))
+def _span(micros: Column) -> Column:
+    return F.floor(micros / F.lit(SPAN))
+
+
+def _by_span(payments: DataFrame, side: list[str], *columns: str) -> DataFrame:
+    """Payments dealt out by account and span: each to its own span, and also to the next one
+    if that begins within a day.  ``asks`` tells which are requests of the span itself."""
+    at = F.col("at")
+    spans = payments.select(*side, *columns, "at", "payment_id", F.explode(
+        F.sequence(_span(at), _span(at + DAY))).alias("span"))
+    return spans.withColumn("asks", F.col("payment_id").isNotNull() & (F.col("span") == _span(at))) \
+        .repartition(*side, "span")
+
+
+def _seen(dealt: DataFrame, side: list[str], changes: list[dict[str, Column]],
+          **seen: Column) -> DataFrame:
+    """What each request sees of the ``changes`` made before it on its ``side``.
+
+    Every payment makes all changes, each a time ``at`` and what it adds.  A request comes
+    before all changes of its own time, so that it sees earlier ones only.
+    """
+    def row(change: dict[str, Column], payment_id: Column) -> Column:
+        return F.struct(payment_id.alias("payment_id"), *[v.alias(k) for k, v in change.items()])
+
+    made = F.array(*[row(c, F.lit(None).cast("long")) for c in changes])
+    empty = {k: F.lit(None) for k in changes[0]} | {"at": F.col("at")}
+    asked = F.array(row(empty, F.col("payment_id")))
+    rows = dealt.select(*side, "span", F.inline(
+        F.when(F.col("asks"), F.concat(made, asked)).otherwise(made)))
+    so_far = Window.partitionBy(*side, "span").orderBy("at", F.col("payment_id").isNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return rows.select(*side, "span", "payment_id", *[v.over(so_far).alias(k) for k, v in seen.items()]) \
+        .where("payment_id IS NOT NULL")
 
 
 def payment_features(requests: DataFrame, ledger: DataFrame, network: str = "HUB") -> DataFrame:
@@ -67,45 +85,41 @@ def payment_features(requests: DataFrame, ledger: DataFrame, network: str = "HUB
     sent = distinct_requests(valid_payments(requests)).select(
         "payment_id", *PAYMENT_IDS, "amount", F.unix_micros("sent_at").alias("at"))
     # Read several times below, so notes are split only once.
-    stored = f"{work_dir(ledger.sparkSession, 'payment-features')}/payments"
-    debits.unionByName(sent).write.parquet(stored)
-    payments = _pair_times(ledger.sparkSession.read.parquet(stored))
-
-    def change(side: list[str], at: Column, asks: bool = False, hour: int = 0,
-               day: Column | None = None, largest: Column | None = None, senders: int = 0) -> Column:
-        return F.struct(
-            F.lit(side is SENDER).alias("sends"), F.col(side[0]).alias("institution_id"),
-            F.col(side[1]).alias("user_id"), at.alias("at"),
-            F.when(F.lit(asks), F.col("payment_id")).alias("payment_id"),
-            F.when(F.lit(asks), F.col("first") < F.col("at")).alias("known"),
-            F.lit(hour).alias("hour"), (F.lit(0) if day is None else day).cast(MONEY).alias("day"),
-            (F.lit(None) if largest is None else largest).cast(MONEY).alias("largest"),
-            F.lit(senders).alias("senders"))
-
-    at, amount = F.col("at"), F.col("amount")
-    changes = F.array(
-        change(SENDER, at, hour=1, day=amount, largest=amount),
-        change(SENDER, at + HOUR, hour=-1), change(SENDER, at + DAY, day=-amount),
-        change(RECIPIENT, at, senders=1),
-        change(RECIPIENT, F.least(at + DAY, "next"), senders=-1))
-    asked = F.array(change(SENDER, at, asks=True), change(RECIPIENT, at, asks=True))
-    rows = payments.select(F.inline(
-        F.when(F.col("payment_id").isNull(), changes).otherwise(F.concat(changes, asked))))
-    # A request comes before all changes of its own time, so that it sees earlier ones only.
-    running = chunked_running_sum(
-        rows, ["sends", *ACCOUNT], _hour("at"), [F.col("at"), F.col("payment_id").isNull()],
-        {"_hour": F.col("hour"), "_day": F.col("day"), "_senders": F.col("senders")},
-        {"_largest": F.col("largest")})
-
-    def of(sends: bool, column: str) -> Column:
-        return F.max(F.when(F.col("sends") == sends, F.col(column)))
-
-    return running.where("payment_id IS NOT NULL").groupBy("payment_id").agg(
-        of(True, "_hour").cast("long").alias("sender_payments_hour"),
-        of(True, "_day").cast(TOTAL).alias("sender_amount_day"),
-        of(True, "_largest").alias("sender_largest"),
-        of(True, "known").alias("known_recipient"),
-        of(False, "_senders").cast("long").alias("recipient_senders_day"))
+    payments = _stored(debits.unionByName(sent),
+                       f"{work_dir(ledger.sparkSession, 'payment-features')}/payments")
+    at, amount, none = F.col("at"), F.col("amount"), F.lit(None)
+
+    sending = _seen(
+        _by_span(payments, SENDER, "amount"), SENDER,
+        [{"at": at, "hour": F.lit(1), "day": amount.cast(TOTAL), "largest": amount},
+         {"at": at + HOUR, "hour": F.lit(-1), "day": none, "largest": none},
+         {"at": at + DAY, "hour": none, "day": -amount.cast(TOTAL), "largest": none}],
+        sender_payments_hour=F.sum("hour"), sender_amount_day=F.sum("day"), _largest=F.max("largest"))
+    earlier = Window.partitionBy(*SENDER).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    largest = payments.groupBy(*SENDER, _span(at).alias("span")).agg(
+        F.max("amount").alias("_most")).select(
+        *SENDER, "span", F.max("_most").over(earlier).alias("_before"))
+    sending = sending.join(largest, [*SENDER, "span"]).withColumn(
+        "sender_largest", F.greatest("_largest", "_before"))
+
+    pair = Window.partitionBy(*RECIPIENT, "span", *SENDER).orderBy("at")
+    receiving = _seen(
+        _by_span(payments, RECIPIENT, *SENDER).withColumn("next", F.lead("at").over(pair)), RECIPIENT,
+        [{"at": at, "senders": F.lit(1)}, {"at": F.least(at + DAY, "next"), "senders": F.lit(-1)}],
+        recipient_senders_day=F.sum("senders"))
+
+    first = payments.groupBy(*PAYMENT_IDS).agg(F.min("at").alias("first"))
+    known = payments.where("payment_id IS NOT NULL").join(first, PAYMENT_IDS).select(
+        "payment_id", (F.col("first") < at).alias("known_recipient"))
+
+    features = {"sender_payments_hour": "long", "sender_amount_day": TOTAL, "sender_largest": MONEY,
+                "known_recipient": "boolean", "recipient_senders_day": "long"}
+    seen = sending.select("payment_id", *list(features)[:3])
+    for more in (known, receiving.select("payment_id", "recipient_senders_day")):
+        seen = seen.join(more, "payment_id")
+    return seen.select("payment_id", *[
+        (F.col(k) if k in ("sender_largest", "known_recipient") else F.coalesce(k, F.lit(0)))
+        .cast(kind).alias(k) for k, kind in features.items()])
 
 
 #: Parts into which the money of a busy account is cut, and the entries that make it busy.

@@ -42,3 +42,22 @@ def cancellations_df(spark, ids):
 
 def opening(bank, user, amount):
     return (bank, user, amount, -3600, "opening balance")
+
+
+def rows_by_operator(df, operator, metric):
+    """Collects ``df``; returns its rows and the sum of a metric over the plan's operators of
+    that name.  Adaptive execution is off meanwhile, so that the plan is the one that ran."""
+    spark, adaptive = df.sparkSession, "spark.sql.adaptive.enabled"
+    before = spark.conf.get(adaptive)
+    spark.conf.set(adaptive, "false")
+    try:
+        rows, total = df.collect(), 0
+        left = [df._jdf.queryExecution().executedPlan()]
+        while left:
+            node = left.pop()
+            if node.nodeName() == operator:
+                total += node.metrics().apply(metric).value()
+            left += [node.children().apply(i) for i in range(node.children().size())]
+        return rows, total
+    finally:
+        spark.conf.set(adaptive, before)

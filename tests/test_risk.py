@@ -15,7 +15,8 @@ from ledgerflow.schemas import RAW_LEDGER
 from ledgerflow.sources import tables
 from ledgerflow.streaming.alerts import overdue_payments, start_overdue_watch
 from tests.conftest import data_dir, spark_rows
-from tests.helpers import EPOCH, ledger_df, money, payments_df, raw_ledger_df
+from tests.helpers import (EPOCH, ledger_df, money, payments_df, raw_ledger_df,
+                           rows_by_operator)
 
 SECRET = b"made up for this test"
 
@@ -85,6 +86,28 @@ def test_later_payments_change_no_features(spark):
         len({r[3] for r in before if r[5] == recipient and r[1] >= at - 86_400}))
 
 
+def test_features_of_many_days_move_each_payment_few_times(spark):
+    rng, day = random.Random(6), 86_400
+    sent = [(i, rng.randrange(0, 7 * day, 1_800), "1", rng.choice("abc"), "1", rng.choice("abcd"),
+             rng.randint(0, 9)) for i in range(200)]
+    debits = [("1", rng.choice("abc"), -rng.randint(0, 12), rng.randrange(0, 7 * day, 1_800),
+               f"{ledger.debit_prefix()}1-{rng.choice('abcd')}") for _ in range(200)]
+    paid = [(at, s, r, a) for _, at, _, s, _, r, a in sent] + [
+        (at, s, note[-1], -a) for _, s, a, at, note in debits]
+    rows, moved = rows_by_operator(
+        risk.payment_features(payments_df(spark, sent), ledger_df(spark, debits)),
+        "Exchange", "shuffleRecordsWritten")
+    got = {r.payment_id: tuple(r)[1:] for r in rows}
+    for pay, at, _, sender, _, recipient, _ in sent:
+        before = [p for p in paid if p[0] < at]
+        own = [p for p in before if p[1] == sender]
+        assert got[pay] == (
+            sum(p[0] >= at - 3_600 for p in own), money(sum(p[3] for p in own if p[0] >= at - day)),
+            money(max((p[3] for p in own), default=None)), any(p[2] == recipient for p in own),
+            len({p[1] for p in before if p[2] == recipient and p[0] >= at - day}))
+    assert moved < 10 * len(paid)
+
+
 def test_export_keeps_balances_and_matches(spark):
     raw = tables.read_ledger_entries(spark, data_dir("sf0.001"))
     copy = batch.pseudonymized_ledger_export(spark, data_dir("sf0.001"), SECRET)

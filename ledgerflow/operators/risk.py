@@ -201,8 +201,10 @@ def bank_failure_stress(ledger: DataFrame, network: str = "HUB") -> DataFrame:
     tells whether that alone takes it below zero.  A failed bank is looked at for one day at
     a time: earlier days, and what others pay to it, stay as they were.
 
-    Entries are first summed by second, so what is joined is bounded by the seconds of a day
-    and the banks that pay each other, however many payments there are.
+    Entries are first summed by second.  While no missing credit is negative, what is missing
+    only grows, so the lowest stressed liquidity follows from the lowest actual one from each
+    missing credit on.  A day is cut where a negative credit is missing, and each part looked
+    at in this way.  The work grows with the credits, not with the banks that may fail.
     """
     dated = ledger.where("institution_id IS NOT NULL AND posted_at IS NOT NULL")
     seconds = per_second_running(dated, ["institution_id"]).select(
@@ -221,18 +223,23 @@ def bank_failure_stress(ledger: DataFrame, network: str = "HUB") -> DataFrame:
     by_day = missing.groupBy("institution_id", utc_day("second").alias("day")).agg(
         F.collect_set("failed").alias("_failed"))
     key = ["failed_institution_id", "institution_id", "day"]
-    so_far = Window.partitionBy(*key).orderBy("second").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    day = Window.partitionBy("institution_id", "day").orderBy("second")
+    onward = Window.partitionBy("institution_id", "day", "_part").orderBy(F.desc("second"))
     # Each bank's day is spread out where it is worked on, and not shuffled again.
-    stressed = (seconds.join(by_second, ["institution_id", "second"], "left")
-                .join(by_day, ["institution_id", "day"]).repartition("institution_id", "day")
-                .withColumn("failed_institution_id", F.explode("_failed"))
+    parts = (seconds.join(by_second, ["institution_id", "second"], "left")
+             .join(by_day, ["institution_id", "day"]).repartition("institution_id", "day")
+             .withColumn("_cut", (F.row_number().over(day) == 1) | F.coalesce(
+                 F.exists(F.map_values("_missing"), lambda m: m < 0), F.lit(False)))
+             .withColumn("_part", F.count(F.when(F.col("_cut"), 1)).over(day))
+             .withColumn("low", F.min("running").over(onward)))
+    # A part begins with a row for each failed bank; after that only missing credits count.
+    stressed = (parts.withColumn("failed_institution_id", F.explode(
+                    F.when(F.col("_cut"), F.col("_failed")).otherwise(F.map_keys("_missing"))))
                 .withColumn("missing", F.try_element_at("_missing", "failed_institution_id"))
-                .drop("_failed", "_missing")
-                .withColumn("stressed", F.col("running") - F.coalesce(
-                    F.sum("missing").over(so_far), F.lit(0))))
+                .withColumn("stressed", F.col("low") - F.coalesce(
+                    F.sum("missing").over(Window.partitionBy(*key).orderBy("second")), F.lit(0))))
     return stressed.groupBy(*key).agg(
-        F.sum("missing").cast(TOTAL).alias("missing"), F.min("running").cast(TOTAL).alias("low_actual"),
+        F.sum("missing").cast(TOTAL).alias("missing"), F.min("low").cast(TOTAL).alias("low_actual"),
         F.min("stressed").cast(TOTAL).alias("low_stressed")).select(
         "failed_institution_id", "day", "institution_id", "missing", "low_actual", "low_stressed",
         ((F.col("low_stressed") < 0) & (F.col("low_actual") >= 0)).alias("runs_short"))

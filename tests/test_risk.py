@@ -108,6 +108,27 @@ def test_features_of_many_days_move_each_payment_few_times(spark):
     assert moved < 10 * len(paid)
 
 
+def test_stress_work_does_not_grow_with_the_banks(spark):
+    rng, banks = random.Random(7), [str(b) for b in range(30)]
+    entries = [("x", "u", rng.randint(-60, 40), t, "") for t in range(0, 4_000, 7)]
+    # Made up for this test: some credits take money away.
+    entries += [("x", "u", rng.choice([1, 5, 50, 50, 50, -9] if bank == "3" else [1, 5, 50]),
+                 rng.randrange(4_000), f"{ledger.credit_prefix()}{bank} -- v at {EPOCH}.5")
+                for bank in banks for _ in range(8)]
+    rows, made = rows_by_operator(risk.bank_failure_stress(ledger_df(spark, entries)),
+                                  "Generate", "numOutputRows")
+    seconds = sorted({e[3] for e in entries})
+
+    def low(without=None):
+        lost = f"{ledger.credit_prefix()}{without} -- "
+        kept = [e for e in entries if not e[4].startswith(lost)]
+        return min(sum(e[2] for e in kept if e[3] <= s) for s in seconds)
+
+    assert {r.failed_institution_id: (r.low_actual, r.low_stressed) for r in rows} == {
+        b: (money(low()), money(low(b))) for b in banks}
+    assert made < len(entries)
+
+
 def test_export_keeps_balances_and_matches(spark):
     raw = tables.read_ledger_entries(spark, data_dir("sf0.001"))
     copy = batch.pseudonymized_ledger_export(spark, data_dir("sf0.001"), SECRET)

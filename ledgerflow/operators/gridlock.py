@@ -41,9 +41,9 @@ def settle_together(queue: DataFrame, balances: DataFrame) -> DataFrame:
     start = balances.select(*[F.col(a).alias(s) for a, s in zip(ACCOUNT, SENDER)],
                             F.col("balance").alias("_start"))
     ranked = chunked_running_sum(rows, SENDER, F.date_trunc("hour", "sent_at"),
-                                 [F.col("sent_at"), F.col("payment_id")], {"_total": F.col("_moved")})
-    (ranked.join(start, SENDER, "left").fillna(0, ["_start"])
-     .write.parquet(f"{folder}/queue"))
+                                 [F.col("sent_at"), F.col("payment_id")], {"_total": F.col("_moved")},
+                                 per_key=start)
+    ranked.fillna(0, ["_start"]).write.parquet(f"{folder}/queue")
     held = spark.read.parquet(f"{folder}/queue")
     settled, before = held, held.count()
     for number in count():

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from ledgerflow.operators import admission, estimates, messages, ordering
 from ledgerflow.plans import batch
-from ledgerflow.schemas import PAYMENT
+from ledgerflow.schemas import PAYMENT, SENDER
 from tests.conftest import data_dir
 from tests.helpers import ledger_df, opening, payments_df
 
@@ -239,3 +239,27 @@ def test_audit_sample_is_the_k_smallest_keys_of_each_bank(spark):
         want |= {pid for _, pid in keys[:max(1, math.ceil(len(keys) / 100))]}
     got = {r.payment_id for r in batch.audit_sample(spark, path, seed=9).collect()}
     assert got == want
+
+
+def test_a_sender_is_judged_in_one_task_when_joins_change_at_run_time(spark, tmp_path):
+    payments = spark.range(8_000, numPartitions=4).select(
+        F.lit("1").alias("sender_institution_id"), (F.col("id") % 5).cast("string").alias("sender_user_id"),
+        F.timestamp_seconds("id").alias("sent_at"), F.col("id").alias("payment_id"),
+        F.lit(1).cast("long").alias("amount_cents"))
+    payments.write.parquet(str(tmp_path / "payments"))
+    payments = spark.read.parquet(str(tmp_path / "payments"))
+    balances = payments.groupBy(*SENDER).agg(
+        F.lit("100").alias("balance_cents"), F.min("amount_cents").alias("smallest"))
+    # The join is planned as a sorted one; its small side is broadcast once its size is known.
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "100k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        judged = admission._fold(payments.join(balances, SENDER), None).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert {r.payment_id for r in judged if r.status == admission.ACCEPTED} == set(range(500))

@@ -9,12 +9,14 @@ boundary quick to find.
 from __future__ import annotations
 
 import json
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ from ledgerflow.udf import ship_by_value
 MAGIC = b"TOKENS01"
 #: Every so many boundaries the place of its upper part is kept.
 SAMPLED = 256
+#: Stands between ids that are joined.
+NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 class EliasFano:
@@ -132,12 +136,13 @@ def word_rules(tokenizer_json: str) -> str:
 class WordCache:
     """Encodes texts with the tokenizers library, each distinct word once.
 
-    Text is cut at spaces and line feeds.  The tokenizer must ignore case, drop white space
-    and treat what stands between it by itself, as word-end vocabularies do; the joined ids
-    are then those of the whole text.  Words of ASCII letters are learned in lower case, once
-    for all their forms; others are left as written, since an accent may belong to a capital.
-    New words go to the library as short texts with a mark between them, which costs less
-    than a call for each and less than long texts.
+    Text is cut at ASCII white space.  The tokenizer must ignore case, drop white space, keep
+    letters apart from the signs behind them and treat each by itself, as word-end vocabularies
+    do; the joined ids are then those of the whole text.  ASCII words are learned in lower case,
+    once for all their forms, and apart from signs at their end; others are left as written,
+    since an accent may belong to a capital.  Plain letters go straight to the library's model,
+    as there is nothing to even out or cut.  Other new words go through all its steps as short
+    texts with a mark between them, which costs less than a call for each and less than long texts.
     """
 
     REMEMBERED = 600_000
@@ -147,43 +152,55 @@ class WordCache:
         self.kind, self.width = f"<u{width}", width
         self.tokenizer = Tokenizer.from_str(rules)
         self.tokenizer.encode_special_tokens = True
-        self.normalizer = self.tokenizer.normalizer
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.known: dict[str, bytes] = {}
         #: A character that is a token of its own wherever it stands alone.
-        self.mark = next(c for c in "|~^`" if len(self._ids(c)) == 1).encode()
-        self.mark_id = int(self._ids(self.mark.decode())[0])
+        self.mark = next(c for c in "|~^`" if len(self._ids(c)) == 1)
+        self.mark_id = int(self._ids(self.mark)[0])
 
     def _ids(self, text: str) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found[0].ids, self.kind)
 
-    def _learn(self, words: set[bytes]) -> None:
-        marked = [w for w in words if self.mark in w]
-        self.known.update((w, self._ids(w.decode()).tobytes()) for w in marked)
-        words.difference_update(marked)
-        forms = {w: w.lower() for w in words if w.isascii()}
-        words.difference_update(forms)
-        plain = list(set(forms.values()).difference(self.known))
-        between = b" " + self.mark + b" "
-        # Words in lower-case ASCII are normal already.
-        for normalizer, group in ((None, plain), (self.normalizer, list(words))):
-            self.tokenizer.normalizer = normalizer
-            for start in range(0, len(group), self.TOGETHER):
-                some = group[start:start + self.TOGETHER]
-                ids = self._ids((between.join(some) + between).decode())
-                ends = (np.flatnonzero(ids == self.mark_id) * self.width).tolist()
-                begins = [0, *[end + self.width for end in ends]]
-                raw = ids.tobytes()
-                self.known.update(zip(some, [raw[a:b] for a, b in zip(begins, ends, strict=False)],
-                                      strict=True))
-        self.known.update((w, self.known[low]) for w, low in forms.items())
-
-    def encode(self, batch: list[str]) -> list[bytes]:
-        words = [text.encode().replace(b"\n", b" ").split(b" ") for text in batch]
+    def _learn(self, words: list[str]) -> None:
+        others = []
+        for word in words:
+            if word.isascii() and word.isalpha():
+                self.known[word] = b"".join([token.id.to_bytes(self.width, "little")
+                                             for token in self.model.tokenize(word)])
+            elif self.mark in word:
+                self.known[word] = self._ids(word).tobytes()
+            else:
+                others.append(word)
+        between = f" {self.mark} "
+        for start in range(0, len(others), self.TOGETHER):
+            some = others[start:start + self.TOGETHER]
+            ids = self._ids(between.join(some) + between)
+            ends = (np.flatnonzero(ids == self.mark_id) * self.width).tolist()
+            begins = [0, *[end + self.width for end in ends]]
+            raw = ids.tobytes()
+            self.known.update(zip(some, [raw[a:b] for a, b in zip(begins, ends, strict=False)],
+                                  strict=True))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
+        letters = pc.ascii_rtrim(words, characters=string.punctuation)
+        plain = pc.ascii_is_alpha(letters)
+        signs = pc.if_else(plain, pc.ascii_ltrim(words, characters=string.ascii_lowercase), "")
+        parts = pa.concat_arrays([pc.if_else(plain, letters, words), signs]).dictionary_encode()
+        distinct = parts.dictionary.to_pylist()
         if len(self.known) > self.REMEMBERED:
             self.known = {}
-        self._learn(set().union(*words).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        self._learn([part for part in distinct if part not in self.known])
+        ids = pa.array([self.known[part] for part in distinct], pa.large_binary())
+        ids = ids.take(parts.indices)
+        return pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], NOTHING)
+
+    def encode(self, batch: list[str]) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(batch, pa.string()))
+        found = words.values.dictionary_encode()
+        ids = self._encode_words(found.dictionary).take(found.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), NOTHING).to_pylist()
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str) -> DataFrame:
@@ -202,7 +219,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordCache(rules.value, width)
         doc_ids, lengths, ids = [], [], []
-        for part in (p for batch in batches for p in slices(batch, "text", 2 << 20)):
+        for part in (p for batch in batches for p in slices(batch, "text")):
             encoded = [x + ending for x in words.encode(texts(part, "text"))]
             doc_ids += part["doc_id"].to_pylist()
             lengths += [len(x) // width for x in encoded]

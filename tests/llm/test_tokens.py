@@ -105,3 +105,15 @@ def test_words_give_the_ids_that_the_library_gives_whole_texts():
         text = "".join(draw.choice(letters) for _ in range(draw.randint(0, 14)))
         found = np.frombuffer(words.encode([text])[0], "<u2").tolist()
         assert found == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_a_word_is_encoded_once_for_all_capitals_and_signs_behind_it():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        rules = f.read()
+    words = token_files.WordCache(token_files.word_rules(rules), 2)
+    names, signs = ["amber", "birch", "cedar", "don", "elms"], ["", ",", ".", "'", "...", "?!", "_|"]
+    text = " ".join(form + sign for name in names for form in (name, name.title(), name.upper())
+                    for sign in signs)
+    found = np.frombuffer(words.encode([text])[0], "<u2").tolist()
+    assert found == Tokenizer.from_str(rules).encode(text, add_special_tokens=False).ids
+    assert len(words.known) == len(names) + len(signs)
